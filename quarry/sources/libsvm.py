@@ -43,7 +43,7 @@ def _classify(lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
         ok = tok.rlike(r"^[0-9]+:") & (idx > 0) & (idx <= _MAX_INDEX) & val.isNotNull()
         return F.struct(F.when(ok, idx.cast("int")).alias("idx"), F.when(ok, val).alias("val"))
 
-    pairs = F.transform(F.slice("t", 2, F.size("t") - 1), pair)
+    pairs = F.transform(F.slice("t", 2, F.greatest(F.size("t") - 1, F.lit(0))), pair)
     with_pairs = toks.select(
         "line_id", "line", decimal_value(F.col("t")[0]).alias("label"), pairs.alias("pairs")
     ).select(
