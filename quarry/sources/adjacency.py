@@ -32,7 +32,7 @@ def parse_adjacency(lines: DataFrame, id_col: str = "line_id", text_col: str = "
     ).withColumn("valid", F.forall("ids", lambda v: v.isNotNull()))
     rows = ids.filter("valid").select(
         "line_id",
-        F.col("ids")[0].alias("src"),
+        F.get("ids", 0).alias("src"),
         F.slice("ids", 2, F.greatest(F.size("ids") - 1, F.lit(0))).alias("neighbors"),
     )
     rejected = ids.filter(~F.col("valid")).select("line_id", "line")

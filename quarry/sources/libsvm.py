@@ -35,7 +35,7 @@ def _classify(lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.col(id_col).alias("line_id"),
         F.col(text_col).alias("line"),
         token_runs(text_col, SVM_SEPARATORS).alias("t"),
-    ).filter((F.size("t") > 0) & ~F.col("t")[0].startswith("#"))
+    ).filter((F.size("t") > 0) & ~F.get("t", 0).startswith("#"))
 
     def pair(tok):
         idx = int64_value(F.regexp_extract(tok, r"^([0-9]+):", 1))
@@ -45,7 +45,7 @@ def _classify(lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     pairs = F.transform(F.slice("t", 2, F.greatest(F.size("t") - 1, F.lit(0))), pair)
     with_pairs = toks.select(
-        "line_id", "line", decimal_value(F.col("t")[0]).alias("label"), pairs.alias("pairs")
+        "line_id", "line", decimal_value(F.get("t", 0)).alias("label"), pairs.alias("pairs")
     ).select(
         "line_id",
         "line",
