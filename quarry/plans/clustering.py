@@ -314,3 +314,26 @@ SELECT cluster, CAST(count(*) AS BIGINT) AS points FROM fa GROUP BY cluster"""
 
 CLUSTER_LABEL_AGREEMENT_SQL = _assignment_sql() + """
 SELECT cluster, label, CAST(count(*) AS BIGINT) AS points FROM pts JOIN fa USING (line_id) GROUP BY cluster, label"""
+
+SCORE_POINTS_WITH_SAVED_MODEL_SQL = _assignment_sql() + "\nSELECT line_id, cluster FROM fa"
+
+# The model's centres are the means of the assignment before the last one.
+_CENTRES_CTE = f""",
+ctr AS (SELECT CAST(cluster AS INTEGER) AS cluster, d, avg(v) AS c FROM a JOIN x USING (line_id)
+        WHERE step = {MAX_ITER - 1} GROUP BY cluster, d),
+dist AS (SELECT line_id, cluster, sum((v - c) * (v - c)) AS sq FROM fa JOIN x USING (line_id)
+         JOIN ctr USING (cluster, d) GROUP BY line_id, cluster)"""
+
+CLUSTER_CENTERS_SQL = _assignment_sql() + _CENTRES_CTE + """
+SELECT cluster, CAST(d AS INTEGER) AS dim, c AS value FROM ctr"""
+
+CLUSTERING_COST_SQL = _assignment_sql() + _CENTRES_CTE + """
+SELECT sum(sq) AS wssse FROM dist"""
+
+FARTHEST_POINTS_SQL = _assignment_sql() + _CENTRES_CTE + """
+SELECT line_id, cluster, sqrt(sq) AS distance FROM dist ORDER BY distance DESC, line_id LIMIT 20"""
+
+FIT_CLUSTER_MODEL_SQL = _assignment_sql() + _CENTRES_CTE + """
+SELECT cluster, CAST((SELECT count(*) FROM fa WHERE fa.cluster = g.cluster) AS BIGINT) AS size,
+       list(c ORDER BY d) AS center
+FROM ctr g GROUP BY cluster"""

@@ -136,6 +136,10 @@ def in_link_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.in_link_index(g.transitions(adjacency(spark, data_dir).rows))
 
 
+IN_LINK_INDEX_SQL = _with(ADJACENCY_CTE) + """
+SELECT dst, list({'src': src, 'p': p} ORDER BY src, p) AS in_links FROM t GROUP BY dst"""
+
+
 def in_links_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-link index unnested back into ``src, dst, p`` rows."""
     return g.flatten_in_links(in_link_index(spark, data_dir))

@@ -146,6 +146,13 @@ def normalized_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_counts(count_words(corpus(spark, data_dir)))
 
 
+NORMALIZED_WORD_COUNTS_SQL = f"""
+SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt FROM (
+  SELECT regexp_replace(lower(nfc_normalize(word)), '^\\pP+|\\pP+$', '', 'g') AS word, cnt FROM ({WORD_COUNT_SQL}))
+WHERE length(word) > 0 GROUP BY word
+"""
+
+
 # --- per-file profiles ------------------------------------------------------------
 
 def word_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

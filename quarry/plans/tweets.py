@@ -250,10 +250,18 @@ def late_tweets_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_TWEETS_PER_DAY_SQL = _with("""
 SELECT CAST(created_at AS DATE) AS day, CAST(count(DISTINCT record_id) AS BIGINT) AS records,
-       CAST(count(DISTINCT record_id) FILTER (WHERE received_at > created_at + INTERVAL 1 HOUR) AS BIGINT) AS late_records
+       CAST(count(DISTINCT record_id) FILTER (WHERE epoch_us(received_at) - epoch_us(created_at) > 3600000000)
+            AS BIGINT) AS late_records
 FROM p WHERE created_at IS NOT NULL GROUP BY 1""")
 
 
+HOURLY_TWEETS_PER_STATE_SQL = _with("""
+SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS window_start, state,
+       CAST(count(DISTINCT record_id) AS BIGINT) AS cnt
+FROM ws WHERE created_at IS NOT NULL AND epoch_us(received_at) - epoch_us(created_at) <= 48 * 3600000000
+GROUP BY 1, 2""")
+
+
 def tweet_payload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row validation summary of the raw feed."""
     raw = read_tweets(spark, table_path(data_dir, "tweets"))
@@ -284,7 +292,7 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM tweets) AS total_rows,
        (SELECT CAST(count(*) AS BIGINT) FROM p WHERE geo IS NOT NULL
           AND geo NOT IN (SELECT city FROM city_states WHERE city IS NOT NULL)) AS unmatched_geo,
        (SELECT CAST(count(*) AS BIGINT) FROM p WHERE created_at IS NULL) AS missing_created_at,
-       (SELECT CAST(count(*) AS BIGINT) FROM p WHERE received_at > created_at + INTERVAL 1 HOUR) AS late_rows""")
+       (SELECT CAST(count(*) AS BIGINT) FROM p WHERE epoch_us(received_at) - epoch_us(created_at) > 3600000000) AS late_rows""")
 
 
 # --- estimates --------------------------------------------------------------------

@@ -85,6 +85,9 @@ class FileSystem:
     def exists(self, p: str) -> bool:
         return bool(self._fs.exists(self._path(p)))
 
+    def is_file(self, p: str) -> bool:
+        return self.exists(p) and bool(self._fs.getFileStatus(self._path(p)).isFile())
+
     def mkdirs(self, p: str) -> None:
         self._fs.mkdirs(self._path(p))
 

@@ -1,0 +1,109 @@
+"""A folder-backed table of unique keys, kept current by batched merges.
+
+Layout under ``root``::
+
+    v=<n>/          Parquet snapshot of version n
+    _log/<n>.json   commit record of version n (batch id and every applied id)
+
+A merge writes the next snapshot in full, then commits it by creating its log
+record under a temporary name and renaming it into place. Readers only follow
+committed records, so they never see a half-applied batch; a snapshot left
+behind by an interrupted merge is simply never referenced. Every merge records
+its batch id, and merging an id that is already applied does nothing, which
+makes a replayed streaming batch harmless.
+
+Cost: each merge rewrites the table (one full outer join of the table with the
+batch on the key). Keys with nulls merge null-safely, so a null key is one row.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quarry.runtime import FileSystem
+
+ADD = "add"
+REPLACE = "replace"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.values = [f.name for f in schema.fields if f.name not in self.keys]
+        self.fs = FileSystem(spark, self.root)
+
+    # -- reading ---------------------------------------------------------------
+
+    def _log_dir(self) -> str:
+        return f"{self.root}/_log"
+
+    def version(self) -> int:
+        """Highest committed version; 0 for an empty table."""
+        versions = [int(n[:-5]) for n in self.fs.list_names(self._log_dir()) if n.endswith(".json") and n[:-5].isdigit()]
+        return max(versions, default=0)
+
+    def _record(self, version: int) -> dict:
+        return self.fs.read_json(f"{self._log_dir()}/{version:08d}.json")
+
+    def applied(self) -> set[str]:
+        v = self.version()
+        return set(self._record(v)["applied"]) if v else set()
+
+    def read(self) -> DataFrame:
+        """The committed table."""
+        v = self.version()
+        if v == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
+
+    # -- writing ---------------------------------------------------------------
+
+    def merge(self, batch: DataFrame, batch_id: str | int, how: str = ADD) -> bool:
+        """Merge ``batch`` into the table; returns False if the id was applied before.
+
+        ``how="add"`` adds the batch's values to existing keys (the batch is
+        summed per key first); ``how="replace"`` overwrites them with the
+        batch's values. New keys are inserted either way.
+        """
+        batch_id = str(batch_id)
+        version = self.version()
+        applied = set(self._record(version)["applied"]) if version else set()
+        if batch_id in applied:
+            return False
+        if how == ADD:
+            incoming = batch.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
+        elif how == REPLACE:
+            incoming = batch.select(*self.keys, *self.values)
+        else:
+            raise ValueError(f"unknown merge mode {how!r}")
+        current = self.read().alias("cur")
+        new = incoming.withColumn("_from_batch", F.lit(True)).alias("new")
+        on = None
+        for k in self.keys:
+            cond = F.col(f"cur.{k}").eqNullSafe(F.col(f"new.{k}"))
+            on = cond if on is None else on & cond
+        joined = current.join(new, on, "full_outer")
+        from_batch = F.col("new._from_batch").isNotNull()
+        cols = [F.when(from_batch, F.col(f"new.{k}")).otherwise(F.col(f"cur.{k}")).alias(k) for k in self.keys]
+        for v in self.values:
+            cur_v, new_v = F.col(f"cur.{v}"), F.col(f"new.{v}")
+            if how == ADD:
+                cols.append((F.coalesce(cur_v, F.lit(0)) + F.coalesce(new_v, F.lit(0))).alias(v))
+            else:
+                cols.append(F.coalesce(new_v, cur_v).alias(v))
+        merged = joined.select(*cols).select(
+            *[F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        )
+        nxt = version + 1
+        merged.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
+        self.fs.mkdirs(self._log_dir())
+        record = {"version": nxt, "batch": batch_id, "applied": sorted(applied | {batch_id})}
+        self.fs.write_text_atomically(f"{self._log_dir()}/{nxt:08d}.json", json.dumps(record))
+        return True
