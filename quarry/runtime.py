@@ -12,7 +12,8 @@ import json
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -58,6 +59,19 @@ def ensure_parallelism(df: DataFrame) -> DataFrame:
     return df
 
 
+def with_fields_once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """Append computed columns that are evaluated exactly once per row.
+
+    A later filter on these columns would otherwise be rewritten in terms of
+    their expressions and pushed below earlier operators, including the
+    repartition of :func:`ensure_parallelism`, repeating costly expressions
+    (regular expressions over long lines) in a single scan task. Producing
+    them in a generator keeps them where they are written.
+    """
+    packed = F.struct(*[col.alias(name) for name, col in fields.items()])
+    return df.select(*df.columns, F.inline(F.array(packed)))
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

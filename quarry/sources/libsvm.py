@@ -5,6 +5,11 @@ Tokens are separated by runs of space, tab and CR. Lines without a token and
 number and every further token is ``index:value`` with a positive index, indices
 strictly ascending and a finite decimal value. File indices are 1-based; the
 dense array is 0-based, with 0 where an index is absent.
+
+Well-formed ``index:value`` tokens are pulled out with one flat pattern and
+counted against the line's tokens; indices and values are then checked with
+native array functions, so no per-token lambda runs and no pattern's matching
+depth grows with the number of tokens.
 """
 
 from __future__ import annotations
@@ -14,14 +19,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import decimal_value, int64_value
+from quarry.functions.numbers import decimal_value
 from quarry.functions.text import token_runs
-from quarry.sources.common import Parsed
+from quarry.runtime import with_fields_once
 
 # Separators of LIBSVM tokens: space, tab, CR.
 SVM_SEPARATORS = " \t\r"
 
-_MAX_INDEX = 2**31 - 1
+_DEC = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# One whole index:value token (at most 9 significant index digits).
+_PAIR = rf"(?<![^ \t\r])0*([0-9]{{1,9}}):({_DEC})(?![^ \t\r])"
 
 
 class ParsedPoints(NamedTuple):
@@ -31,36 +38,31 @@ class ParsedPoints(NamedTuple):
 
 
 def _classify(lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    toks = lines.select(
-        F.col(id_col).alias("line_id"),
-        F.col(text_col).alias("line"),
-        token_runs(text_col, SVM_SEPARATORS).alias("t"),
-    ).filter((F.size("t") > 0) & ~F.get("t", 0).startswith("#"))
-
-    def pair(tok):
-        idx = int64_value(F.regexp_extract(tok, r"^([0-9]+):", 1))
-        val = decimal_value(F.regexp_extract(tok, r"^[0-9]+:(.*)$", 1))
-        ok = tok.rlike(r"^[0-9]+:") & (idx > 0) & (idx <= _MAX_INDEX) & val.isNotNull()
-        return F.struct(F.when(ok, idx.cast("int")).alias("idx"), F.when(ok, val).alias("val"))
-
-    pairs = F.transform(F.slice("t", 2, F.greatest(F.size("t") - 1, F.lit(0))), pair)
-    with_pairs = toks.select(
-        "line_id", "line", decimal_value(F.get("t", 0)).alias("label"), pairs.alias("pairs")
-    ).select(
-        "line_id",
-        "line",
-        "label",
-        F.col("pairs.idx").alias("idx"),
-        F.col("pairs.val").alias("val"),
+    base = lines.select(F.col(id_col).alias("line_id"), F.col(text_col).alias("line"))
+    line = F.col("line")
+    staged = with_fields_once(base, {"t": token_runs(line, SVM_SEPARATORS)}).filter(
+        (F.size("t") > 0) & ~F.get("t", 0).startswith("#")
     )
-    idx = F.col("idx")
+    parts = with_fields_once(
+        staged.select("line_id", "line", "t"),
+        {
+            "n_tokens": F.size("t"),
+            "label": decimal_value(F.get("t", 0)),
+            "idx": F.regexp_extract_all(line, F.lit(_PAIR), 1).cast("array<int>"),
+            "val": F.regexp_extract_all(line, F.lit(_PAIR), 2).cast("array<double>"),
+        },
+    ).drop("t")
+    inf = float("inf")
     valid = (
-        F.col("label").isNotNull()
-        & F.forall(idx, lambda i: i.isNotNull())
-        & (F.array_sort(idx) == idx)
-        & (F.size(F.array_distinct(idx)) == F.size(idx))
+        (F.size("idx") == F.col("n_tokens") - 1)
+        & F.col("label").isNotNull()
+        & F.coalesce(F.array_min("idx") > 0, F.lit(True))
+        & (F.sort_array("idx") == F.col("idx"))
+        & (F.size(F.array_distinct("idx")) == F.size("idx"))
+        & ~F.array_contains("val", inf)
+        & ~F.array_contains("val", -inf)
     )
-    return with_pairs.withColumn("valid", valid)
+    return parts.withColumn("valid", valid)
 
 
 def parse_libsvm(
@@ -84,14 +86,15 @@ def parse_libsvm(
         dimension = int(num_features)
         within = F.coalesce(F.array_max("idx"), F.lit(0)) <= dimension
     keep = F.col("valid") & within
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(dimension)) if dimension > 0 else F.array().cast("array<int>"),
-        lambda i: F.coalesce(F.try_element_at(F.map_from_arrays("idx", "val"), i), F.lit(0.0)),
-    )
+    if dimension > 0:
+        dense = F.transform(
+            F.sequence(F.lit(1), F.lit(dimension)),
+            lambda i: F.when(
+                F.array_contains("idx", i), F.element_at("val", F.array_position("idx", i).cast("int"))
+            ).otherwise(F.lit(0.0)),
+        )
+    else:
+        dense = F.array().cast("array<double>")
     rows = classified.filter(keep).select("line_id", "label", dense.alias("features"))
     rejected = classified.filter(~keep).select("line_id", "line")
     return ParsedPoints(rows, rejected, dimension)
-
-
-def as_parsed(points: ParsedPoints) -> Parsed:
-    return Parsed(points.rows, points.rejected)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.runtime import with_fields_once
 from quarry.sources.common import Parsed
 
 TWEET_FIELDS = ["user", "geo", "tweet", "created_at"]
@@ -69,14 +70,8 @@ def parse_tweets(tweets: DataFrame, payload_col: str = "payload") -> Parsed:
     payload = F.col(payload_col)
     j = F.from_json(payload, PAYLOAD_SCHEMA, JSON_OPTIONS)
     carried = [c for c in tweets.columns if c != payload_col]
-    parsed = tweets.select(
-        *carried,
-        payload,
-        j.alias("j"),
-    ).withColumn(
-        "is_object",
-        F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull() & payload.rlike(OBJECT_SHAPE),
-    )
+    is_object = j.isNotNull() & j.getField(_CORRUPT).isNull() & payload.rlike(OBJECT_SHAPE)
+    parsed = with_fields_once(tweets.select(*carried, payload), {"j": j, "is_object": is_object})
     rows = parsed.filter("is_object").select(
         *carried,
         *[F.col(f"j.{name}").alias(name) for name in TWEET_FIELDS if name != "created_at"],
