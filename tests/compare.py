@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 
 def _norm(v, digits):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.asDict().items()))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
