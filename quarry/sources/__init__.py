@@ -7,6 +7,7 @@ with their id and text so they can be written aside for review.
 
 from quarry.sources.adjacency import parse_adjacency, read_adjacency_text
 from quarry.sources.common import Parsed, read_text_lines
+from quarry.sources.json_records import read_json
 from quarry.sources.libsvm import parse_libsvm
 from quarry.sources.ranks import parse_rank_lines
 from quarry.sources.tweets import CITY_SCHEMA, TWEET_FIELDS, parse_tweets, read_city_states, read_tweets
@@ -21,6 +22,7 @@ __all__ = [
     "parse_tweets",
     "read_adjacency_text",
     "read_city_states",
+    "read_json",
     "read_text_lines",
     "read_tweets",
 ]
