@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import blank_line, whitespace_tokens
 from quarry.operators import sketches
+from quarry.operators.text import top_words as rank_words
 from quarry.operators.text import (
     SPACE,
     by_count_then_word,
@@ -22,7 +23,6 @@ from quarry.operators.text import (
     normalized_word_counts as normalize_counts,
     tfidf_top_terms,
     tokens,
-    top_words,
     top_words_per_group,
     word_counts,
 )
@@ -95,6 +95,14 @@ GROUP BY word
 """
 
 
+def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 most frequent whitespace tokens of the corpus; ties by word ascending."""
+    return rank_words(count_words(corpus(spark, data_dir)), TOP_K)
+
+
+TOP_WORDS_SQL = WORD_COUNT_SQL.strip() + "\nORDER BY cnt DESC, word LIMIT 30"
+
+
 def word_counts_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of single-space pieces (empty pieces included): ``word, cnt``."""
     return word_counts(tokens(corpus(spark, data_dir), keep=(), mode=SPACE))
@@ -111,12 +119,12 @@ GROUP BY word
 def top_k_words_space_job(spark: SparkSession, input_path: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` most frequent single-space pieces of text files."""
     lines = ensure_parallelism(read_text_lines(spark, input_path))
-    return top_words(word_counts(tokens(lines, keep=(), mode=SPACE)), k)
+    return rank_words(word_counts(tokens(lines, keep=(), mode=SPACE)), k)
 
 
 def top_k_words_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 most frequent single-space pieces; ties by word ascending."""
-    return top_words(word_counts_space(spark, data_dir), TOP_K)
+    return rank_words(word_counts_space(spark, data_dir), TOP_K)
 
 
 TOP_K_WORDS_SPACE_SQL = WORD_COUNTS_SPACE_SQL.strip() + "\nORDER BY cnt DESC, word LIMIT 30"

@@ -18,6 +18,7 @@ CASES = [
     ("word_count_tsv", text.word_count_tsv, text.WORD_COUNT_SQL),
     ("word_counts_space", text.word_counts_space, text.WORD_COUNTS_SPACE_SQL),
     ("top_k_words_space", text.top_k_words_space, text.TOP_K_WORDS_SPACE_SQL),
+    ("top_words", text.top_words, text.TOP_WORDS_SQL),
     ("top_k_words_file", text.top_k_words_file, text.TOP_K_WORDS_SPACE_SQL),
     ("normalized_word_counts", text.normalized_word_counts, text.NORMALIZED_WORD_COUNTS_SQL),
     ("word_counts_per_file", text.word_counts_per_file, text.WORD_COUNTS_PER_FILE_SQL),
