@@ -23,6 +23,7 @@ from quarry.operators import graph as g
 from quarry.operators.ranking import top_k, top_k_with_position
 from quarry.plans.iteration import (
     RankSnapshots,
+    SourcePartitionedEdges,
     pagerank,
     pagerank_to_convergence,
     prepare_weights,
@@ -352,7 +353,7 @@ FROM t JOIN seeds ON src = node_id GROUP BY dst"""
 
 # --- full runs --------------------------------------------------------------------
 
-def _weights(trans: DataFrame) -> DataFrame:
+def _weights(trans: DataFrame) -> SourcePartitionedEdges:
     return prepare_weights(g.rank_weights(trans))
 
 
@@ -527,7 +528,7 @@ def _seeded_history(spark: SparkSession, trans: DataFrame, seed: DataFrame, outp
     ranks = seed
     for i in range(iterations):
         n = ranks.count()
-        nxt = g.rank_step(weights, ranks, n)
+        nxt = weights.step(ranks, n)
         folder = f"{root}/Iteration{i}"
         write_rank_folder(nxt, folder)
         ranks = _read_rank_folder(spark, folder)

@@ -5,11 +5,11 @@ reliable checkpoint or as a written table in a shared folder. That keeps the
 plan small at step 30 as at step 1, and a lost executor costs at most a few
 steps of recomputation.
 
-The collapsed edge table is hash-partitioned by source and cached once. The
-cache keeps that partitioning, so the join of every step finds the edges
-already placed by source and shuffles only the rank vector and the per-target
-partial sums, never the edges. If an executor and its cached blocks are lost,
-Spark rebuilds those blocks from the input files.
+The collapsed edge table is hash-partitioned by source and cached once (hub
+sources split over several partitions). The cache keeps that partitioning, so
+the join of every step finds the edges already in place and shuffles only the
+rank vector and the per-target partial sums, never the edges. If an executor
+and its cached blocks are lost, Spark rebuilds those blocks from the input.
 
 Rank vectors are cut from their lineage every ``checkpoint_interval`` steps
 (and after the last step): a short chain of steps is cheaper to run as one job
@@ -22,27 +22,74 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import DAMPING, l1_change, rank_step
+from quarry.operators.graph import DAMPING, damped, l1_change
 from quarry.runtime import FileSystem, cut_lineage
 
 CHECKPOINT_INTERVAL = 3
 
 
-def prepare_weights(weights: DataFrame) -> DataFrame:
-    """Hash-partition collapsed edges by source and cache them (memory, then disk).
+class SourcePartitionedEdges:
+    """Collapsed edges ``src, dst, w`` cached by source, with hub sources split.
+
+    The edges are hash-partitioned by ``(src, salt)`` and cached; the cache keeps
+    that partitioning, so a step's join finds them in place and shuffles only
+    the rank vector. ``salt`` is 0 except for hub sources: a source holding more
+    than one partition's share of all edges has its edges spread over several
+    salts (by a hash of the target), and its rank row is repeated once per salt.
+    At most one source per partition can exceed that share, so the hub list is
+    bounded by the partition count and is broadcast.
+    """
+
+    def __init__(self, weights: DataFrame, partitions: int | None = None):
+        spark = weights.sparkSession
+        parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        per_source = weights.groupBy("src").agg(F.count("*").alias("edges"))
+        total = per_source.agg(F.sum("edges")).first()[0] or 0
+        share = max(1, -(-total // parts))
+        self.hubs = (
+            per_source.filter(F.col("edges") > share)
+            .select("src", F.ceil(F.col("edges") / share).cast("int").alias("salts"))
+            .persist()
+        )
+        self.hub_count = self.hubs.count()
+        salt = F.when(F.col("salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("salts")))
+        salted = weights.join(F.broadcast(self.hubs), "src", "left").select(
+            "src", salt.cast("int").alias("salt"), "dst", "w"
+        )
+        self.edges = salted.repartition(parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+        self.edges.count()
+
+    def step(self, ranks: DataFrame, n, damping: float = DAMPING) -> DataFrame:
+        """One damped step; see :func:`quarry.operators.graph.rank_step`."""
+        r = ranks.select(F.col("node_id").alias("src"), "rank").join(F.broadcast(self.hubs), "src", "left")
+        r = r.select(
+            "src",
+            "rank",
+            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
+        )
+        mass = (
+            self.edges.join(r, ["src", "salt"])
+            .groupBy(F.col("dst").alias("node_id"))
+            .agg(F.sum(F.col("w") * F.col("rank")).alias("mass"))
+        )
+        return mass.select("node_id", damped(F.col("mass"), n, damping).alias("rank"))
+
+    def unpersist(self) -> None:
+        self.edges.unpersist()
+        self.hubs.unpersist()
+
+
+def prepare_weights(weights: DataFrame, partitions: int | None = None) -> SourcePartitionedEdges:
+    """Cache collapsed edges for repeated ranking steps.
 
     Call ``unpersist()`` on the result once the ranks computed from it have
     been materialised.
     """
-    spark = weights.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cached = weights.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    return cached
+    return SourcePartitionedEdges(weights, partitions)
 
 
 def pagerank(
-    weights: DataFrame,
+    weights: SourcePartitionedEdges,
     start: DataFrame,
     n: int | None,
     iterations: int = 30,
@@ -63,7 +110,7 @@ def pagerank(
     last = first_step + iterations - 1
     for step_no in range(first_step, last + 1):
         size = n if n is not None else ranks.count()
-        ranks = rank_step(weights, ranks, size, damping)
+        ranks = weights.step(ranks, size, damping)
         if store is not None:
             ranks = store.write(step_no, ranks)
         elif n is None or step_no == last or (step_no - first_step + 1) % checkpoint_interval == 0:
@@ -114,7 +161,7 @@ class RankSnapshots:
 
 
 def resumable_pagerank(
-    weights: DataFrame,
+    weights: SourcePartitionedEdges,
     start: DataFrame,
     n: int,
     store: RankSnapshots,
@@ -138,7 +185,7 @@ def resumable_pagerank(
 
 
 def pagerank_to_convergence(
-    weights: DataFrame,
+    weights: SourcePartitionedEdges,
     start: DataFrame,
     n: int,
     tolerance: float = 1e-10,
@@ -160,7 +207,7 @@ def pagerank_to_convergence(
         if lazy > 0:
             ranks = pagerank(weights, ranks, n, lazy, damping, checkpoint_interval=lazy)
             steps += lazy
-        nxt = cut_lineage(rank_step(weights, ranks, n, damping))
+        nxt = cut_lineage(weights.step(ranks, n, damping))
         steps += 1
         change = l1_change(ranks, nxt).first()["l1_change"] or 0.0
         ranks = nxt

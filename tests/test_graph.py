@@ -145,6 +145,27 @@ def test_resume_after_a_stop_and_a_half_written_step(spark, tmp_out):
         assert again[k] == resumed[k]
 
 
+def test_hub_sources_are_split_without_changing_ranks(spark):
+    # One source links to most nodes; it must be spread over several salts.
+    lines = ["1 " + " ".join(str(i) for i in range(2, 400)), "2 1 3", "3 1", "4 1 2 3"]
+    adj = adjacency(spark, lines).rows
+    trans = g.transitions(adj)
+    start, n = g.uniform_start(adj)
+    salted = prepare_weights(g.rank_weights(trans), partitions=8)
+    assert salted.hub_count == 1
+    assert salted.edges.select("salt").distinct().count() > 1
+    got = ranks_of(pagerank(salted, start, n, 4))
+    plain = g.rank_weights(trans)
+    ranks = start
+    for _ in range(4):
+        ranks = g.rank_step(plain, ranks, n)
+    expected = ranks_of(ranks)
+    salted.unpersist()
+    assert got.keys() == expected.keys()
+    for k in expected:
+        assert got[k] == pytest.approx(expected[k], rel=1e-12)
+
+
 def test_convergence_reaches_the_fixed_point(spark):
     adj = adjacency(spark, FIVE).rows
     start, n = g.uniform_start(adj)

@@ -69,7 +69,7 @@ def test_rank_step_moves_ranks_not_edges(spark, sf_small):
     weights = prepare_weights(g.rank_weights(g.transitions(adj)))
     ranks = cut_lineage(start)
     with conf(spark, **{"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = without_cached_builds(plan_of(g.rank_step(weights, ranks, n)))
+        plan = without_cached_builds(plan_of(weights.step(ranks, n)))
     weights.unpersist()
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 2
