@@ -31,13 +31,14 @@ CHECKPOINT_INTERVAL = 3
 class SourcePartitionedEdges:
     """Collapsed edges ``src, dst, w`` cached by source, with hub sources split.
 
-    The edges are hash-partitioned by ``(src, salt)`` and cached; the cache keeps
-    that partitioning, so a step's join finds them in place and shuffles only
-    the rank vector. ``salt`` is 0 except for hub sources: a source holding more
-    than one partition's share of all edges has its edges spread over several
-    salts (by a hash of the target), and its rank row is repeated once per salt.
-    At most one source per partition can exceed that share, so the hub list is
-    bounded by the partition count and is broadcast.
+    The edges are hash-partitioned by source and cached; the cache keeps that
+    partitioning, so a step's join finds them in place and shuffles only the
+    rank vector. A hub source, holding more than one partition's share of all
+    edges, would make one partition hold all of its edges; when the graph has
+    hubs the edges are partitioned by ``(src, salt)`` instead, a hub's edges
+    spread over several salts by a hash of the target and its rank row repeated
+    once per salt. At most one source per partition can exceed that share, so
+    the hub list is bounded by the partition count and is broadcast.
     """
 
     def __init__(self, weights: DataFrame, partitions: int | None = None):
@@ -52,23 +53,30 @@ class SourcePartitionedEdges:
             .persist()
         )
         self.hub_count = self.hubs.count()
-        salt = F.when(F.col("salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("salts")))
-        salted = weights.join(F.broadcast(self.hubs), "src", "left").select(
-            "src", salt.cast("int").alias("salt"), "dst", "w"
-        )
-        self.edges = salted.repartition(parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+        if self.hub_count:
+            salt = F.when(F.col("salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("salts")))
+            salted = weights.join(F.broadcast(self.hubs), "src", "left").select(
+                "src", salt.cast("int").alias("salt"), "dst", "w"
+            )
+            self.edges = salted.repartition(parts, "src", "salt")
+        else:
+            self.edges = weights.select("src", "dst", "w").repartition(parts, "src")
+        self.edges = self.edges.persist(StorageLevel.MEMORY_AND_DISK)
         self.edges.count()
 
     def step(self, ranks: DataFrame, n, damping: float = DAMPING) -> DataFrame:
         """One damped step; see :func:`quarry.operators.graph.rank_step`."""
-        r = ranks.select(F.col("node_id").alias("src"), "rank").join(F.broadcast(self.hubs), "src", "left")
-        r = r.select(
-            "src",
-            "rank",
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
-        )
+        r = ranks.select(F.col("node_id").alias("src"), "rank")
+        keys = ["src"]
+        if self.hub_count:
+            r = r.join(F.broadcast(self.hubs), "src", "left").select(
+                "src",
+                "rank",
+                F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
+            )
+            keys = ["src", "salt"]
         mass = (
-            self.edges.join(r, ["src", "salt"])
+            self.edges.join(r, keys)
             .groupBy(F.col("dst").alias("node_id"))
             .agg(F.sum(F.col("w") * F.col("rank")).alias("mass"))
         )
