@@ -29,7 +29,7 @@ from quarry.plans.iteration import (
     prepare_weights,
     resumable_pagerank,
 )
-from quarry.runtime import FileSystem, ensure_parallelism, read_table, work_path
+from quarry.runtime import cut_lineage, ensure_parallelism, read_table, work_path
 from quarry.sinks.text import write_adjacency, write_rank_folder
 from quarry.sources.adjacency import parse_adjacency, read_adjacency_text
 from quarry.sources.common import Parsed, read_text_lines
@@ -357,10 +357,16 @@ def _weights(trans: DataFrame) -> SourcePartitionedEdges:
     return prepare_weights(g.rank_weights(trans))
 
 
+def _ranking_inputs(spark: SparkSession, data_dir: str):
+    """Cached edges of the link graph and the uniform start taken from them."""
+    weights = _weights(g.transitions(adjacency(spark, data_dir).rows))
+    start, n = weights.uniform_start()
+    return weights, start, n
+
+
 def pagerank_uniform_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty damped steps from ``1/N`` on every target: ``node_id, rank``."""
-    _adj, trans, start, n = _uniform(spark, data_dir)
-    weights = _weights(trans)
+    weights, start, n = _ranking_inputs(spark, data_dir)
     ranks = pagerank(weights, start, n, ITERATIONS)
     weights.unpersist()
     return ranks
@@ -382,8 +388,7 @@ PAGERANK_UNIFORM_START_SQL = pagerank_sql()
 
 def pagerank_constant_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty damped steps with every target starting at 0.2: ``node_id, rank``."""
-    _adj, trans, start, n = _uniform(spark, data_dir)
-    weights = _weights(trans)
+    weights, start, n = _ranking_inputs(spark, data_dir)
     ranks = pagerank(weights, start.select("node_id", F.lit(CONSTANT_START).alias("rank")), n, ITERATIONS)
     weights.unpersist()
     return ranks
@@ -410,9 +415,8 @@ def pagerank_history_job(spark: SparkSession, data_dir: str, output_path: str, i
     Iteration 0 holds the vector after the first step. Every folder is a
     complete Parquet table of ``node_id, rank`` that can seed another run.
     """
-    _adj, trans, start, n = _uniform(spark, data_dir)
+    weights, start, n = _ranking_inputs(spark, data_dir)
     store = RankSnapshots(spark, output_path, column="iteration", offset=-1)
-    weights = _weights(trans)
     pagerank(weights, start, n, iterations, store=store)
     weights.unpersist()
     return store.all_steps().select("iteration", "node_id", "rank")
@@ -448,9 +452,9 @@ FROM ({PAGERANK_HISTORY_SQL}) GROUP BY iteration"""
 
 def rank_changes_per_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest and summed absolute rank change of each step: ``step, max_change, l1_change``."""
-    _adj, trans, start, n = _uniform(spark, data_dir)
+    weights, start, n = _ranking_inputs(spark, data_dir)
+    start = cut_lineage(start)
     store = RankSnapshots(spark, work_path(spark, "rank-changes"), column="step")
-    weights = _weights(trans)
     pagerank(weights, start, n, ITERATIONS, store=store)
     weights.unpersist()
     vectors = store.all_steps().unionByName(start.withColumn("step", F.lit(0)))
@@ -483,9 +487,8 @@ def pagerank_restart_job(
     spark: SparkSession, data_dir: str, output_path: str, iterations: int = ITERATIONS, stop_after: int | None = None
 ) -> DataFrame:
     """Thirty-step uniform PageRank that resumes from the steps saved in ``output_path``."""
-    _adj, trans, start, n = _uniform(spark, data_dir)
+    weights, start, n = _ranking_inputs(spark, data_dir)
     store = RankSnapshots(spark, output_path, column="step")
-    weights = _weights(trans)
     ranks = resumable_pagerank(weights, start, n, store, iterations, stop_after=stop_after)
     weights.unpersist()
     return ranks
@@ -500,8 +503,7 @@ def pagerank_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uniform-start PageRank stepped until the L1 change is below 1e-10 (at most 500 steps)."""
-    _adj, trans, start, n = _uniform(spark, data_dir)
-    weights = _weights(trans)
+    weights, start, n = _ranking_inputs(spark, data_dir)
     ranks, _steps = pagerank_to_convergence(weights, start, n)
     weights.unpersist()
     return ranks
@@ -567,7 +569,3 @@ r(step, node_id, rank, n) AS (
            0.85e0 * sum(p * rank) + (1 - 0.85e0) / any_value(n) AS rank
     FROM r JOIN t ON src = node_id WHERE step < {ITERATIONS} GROUP BY step, dst))
 SELECT CAST(step - 1 AS INTEGER) AS iteration, node_id, rank FROM r WHERE step >= 1"""
-
-
-def file_system(spark: SparkSession, path: str) -> FileSystem:
-    return FileSystem(spark, path)

@@ -44,6 +44,7 @@ class SourcePartitionedEdges:
     def __init__(self, weights: DataFrame, partitions: int | None = None):
         spark = weights.sparkSession
         parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        weights = weights.select("src", "dst", "w").persist(StorageLevel.MEMORY_AND_DISK)
         per_source = weights.groupBy("src").agg(F.count("*").alias("edges"))
         total = per_source.agg(F.sum("edges")).first()[0] or 0
         share = max(1, -(-total // parts))
@@ -63,6 +64,13 @@ class SourcePartitionedEdges:
             self.edges = weights.select("src", "dst", "w").repartition(parts, "src")
         self.edges = self.edges.persist(StorageLevel.MEMORY_AND_DISK)
         self.edges.count()
+        weights.unpersist()
+
+    def uniform_start(self) -> tuple[DataFrame, int]:
+        """Every distinct edge target at ``1 / N``, N being the number of targets."""
+        targets = self.edges.select(F.col("dst").alias("node_id")).distinct()
+        n = targets.count()
+        return targets.select("node_id", F.lit(1.0 / n if n else 0.0).alias("rank")), n
 
     def step(self, ranks: DataFrame, n, damping: float = DAMPING) -> DataFrame:
         """One damped step; see :func:`quarry.operators.graph.rank_step`."""
