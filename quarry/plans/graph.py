@@ -25,6 +25,7 @@ from quarry.plans.iteration import (
     RankSnapshots,
     SourcePartitionedEdges,
     pagerank,
+    pagerank_from,
     pagerank_to_convergence,
     prepare_weights,
     resumable_pagerank,
@@ -527,13 +528,13 @@ def pagerank_seeded_history_job(
 def _seeded_history(spark: SparkSession, trans: DataFrame, seed: DataFrame, output_path: str, iterations: int) -> DataFrame:
     weights = _weights(trans)
     root = output_path.rstrip("/")
-    ranks = seed
-    for i in range(iterations):
-        n = ranks.count()
-        nxt = weights.step(ranks, n)
+
+    def write_iteration(i: int, ranks: DataFrame) -> DataFrame:
         folder = f"{root}/Iteration{i}"
-        write_rank_folder(nxt, folder)
-        ranks = _read_rank_folder(spark, folder)
+        write_rank_folder(ranks, folder)
+        return _read_rank_folder(spark, folder)
+
+    pagerank_from(weights, seed, iterations, on_step=write_iteration)
     weights.unpersist()
     vectors = [
         _read_rank_folder(spark, f"{root}/Iteration{i}").withColumn("iteration", F.lit(i))

@@ -176,6 +176,26 @@ class RankSnapshots:
         return self.spark.read.schema(f"node_id bigint, rank double, {self.column} int").parquet(self.root)
 
 
+def pagerank_from(
+    weights: SourcePartitionedEdges,
+    ranks: DataFrame,
+    iterations: int,
+    damping: float = DAMPING,
+    on_step=None,
+) -> DataFrame:
+    """Run ``iterations`` steps from a supplied vector, recounting N every step.
+
+    The vector is used as given (not normalised) and N is the number of ranked
+    nodes before each step, so a run can start or resume from any stored
+    vector. ``on_step(i, vector)`` may persist each step (``i`` from 0) and
+    return the vector to continue from; by default each step is checkpointed.
+    """
+    for i in range(iterations):
+        nxt = weights.step(ranks, ranks.count(), damping)
+        ranks = on_step(i, nxt) if on_step is not None else cut_lineage(nxt)
+    return ranks
+
+
 def resumable_pagerank(
     weights: SourcePartitionedEdges,
     start: DataFrame,

@@ -9,6 +9,7 @@ from quarry.operators import graph as g
 from quarry.plans.iteration import (
     RankSnapshots,
     pagerank,
+    pagerank_from,
     pagerank_to_convergence,
     prepare_weights,
     resumable_pagerank,
@@ -177,3 +178,31 @@ def test_convergence_reaches_the_fixed_point(spark):
     assert steps < 300
     for k, v in limit.items():
         assert got[k] == pytest.approx(v, rel=1e-6)
+
+
+def test_rank_is_conserved_on_a_closed_graph(spark):
+    ring = [f"{i} {(i + 1) % 12} {(i * 5) % 12}" for i in range(12)]
+    got = run(spark, ring, 10)
+    assert len(got) == 12
+    assert sum(got.values()) == pytest.approx(1.0, abs=1e-12)
+
+
+def test_steps_resumed_from_a_stored_vector_match_one_run(spark):
+    adj = adjacency(spark, FIVE + ["6 1 2"]).rows
+    weights = prepare_weights(g.rank_weights(g.transitions(adj)))
+    seed = spark.createDataFrame([(i, 0.1 * i) for i in range(1, 7)], "node_id bigint, rank double")
+    straight = ranks_of(pagerank_from(weights, seed, 7))
+    first = pagerank_from(weights, seed, 3)
+    resumed = ranks_of(pagerank_from(weights, first, 4))
+    weights.unpersist()
+    assert straight.keys() == resumed.keys()
+    for k in straight:
+        assert resumed[k] == pytest.approx(straight[k], abs=1e-15)
+
+
+def test_repartitioning_the_input_changes_nothing(spark):
+    lines = FIVE + ["6 1 2 3", "7 7 1"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
+    one = {(r.src, r.dst, r.p) for r in g.transitions(parse_adjacency(df.coalesce(1)).rows).collect()}
+    many = {(r.src, r.dst, r.p) for r in g.transitions(parse_adjacency(df.repartition(5)).rows).collect()}
+    assert one == many
