@@ -130,12 +130,15 @@ def run_state_count_stream(
     cities_path: str,
     paths: StreamPaths,
     max_files_per_trigger: int | None = None,
+    redelivery_horizon: str | None = None,
 ) -> KeyedTable:
     """Distinct records per state over a stream of raw tweets into ``state_counts``.
 
     Payloads that are not JSON objects go to ``rejected_payloads``. Record ids
     seen in any earlier batch are dropped by Spark's streaming de-duplication,
-    whose state lives in the checkpoint.
+    whose state lives in the checkpoint. By default every seen id is kept, which
+    is exact whatever the redelivery delay; ``redelivery_horizon`` (such as
+    ``"4 days"``) bounds that state to ids received within the horizon.
     """
     lookup = _lookup(spark, cities_path)
     table = KeyedTable(spark, paths.table("state_counts"), STATE_COUNT_SCHEMA, ["state"])
@@ -147,7 +150,15 @@ def run_state_count_stream(
         joined = batch.join(lookup, batch["geo"] == lookup["city"])
         table.merge(joined.groupBy("state").agg(F.count("*").alias("cnt")), batch_id, ADD)
 
-    first_seen = parsed.rows.select("record_id", "geo").dropDuplicates(["record_id"])
+    if redelivery_horizon is None:
+        first_seen = parsed.rows.select("record_id", "geo").dropDuplicates(["record_id"])
+    else:
+        first_seen = (
+            parsed.rows.select("record_id", "geo", "received_at")
+            .withWatermark("received_at", redelivery_horizon)
+            .dropDuplicatesWithinWatermark(["record_id"])
+            .select("record_id", "geo")
+        )
     counts = (
         first_seen.writeStream.foreachBatch(publish)
         .option("checkpointLocation", paths.checkpoint("state_counts"))

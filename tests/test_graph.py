@@ -206,3 +206,17 @@ def test_repartitioning_the_input_changes_nothing(spark):
     one = {(r.src, r.dst, r.p) for r in g.transitions(parse_adjacency(df.coalesce(1)).rows).collect()}
     many = {(r.src, r.dst, r.p) for r in g.transitions(parse_adjacency(df.repartition(5)).rows).collect()}
     assert one == many
+
+
+def test_a_stored_iteration_seeds_the_rest_of_the_run(spark, tmp_out):
+    adj = adjacency(spark, FIVE + ["6 1 2"]).rows
+    start, n = g.uniform_start(adj)
+    weights = prepare_weights(g.rank_weights(g.transitions(adj)))
+    store = RankSnapshots(spark, f"{tmp_out}/history", column="iteration", offset=-1)
+    straight = ranks_of(pagerank(weights, start, n, 8, store=store))
+    stored = spark.read.parquet(f"{tmp_out}/history/iteration=3")
+    resumed = ranks_of(pagerank(weights, stored, n, 4))
+    weights.unpersist()
+    assert resumed.keys() == straight.keys()
+    for k in straight:
+        assert resumed[k] == pytest.approx(straight[k], abs=1e-15)

@@ -88,6 +88,19 @@ def test_state_counts_count_a_redelivered_record_once(spark, tmp_out):
     assert [r.record_id for r in rejected] == [3]
 
 
+def test_state_counts_with_a_redelivery_horizon(spark, tmp_out):
+    schema = "record_id bigint, received_at timestamp, payload string"
+    src = f"{tmp_out}/tweets"
+    cities = f"{tmp_out}/cities"
+    spark.createDataFrame([("A", "S")], "city string, state string").write.parquet(cities)
+    write_parts(spark, src, [[tweet(1, "A"), tweet(2, "A")], [tweet(1, "A"), tweet(3, "A")]], schema)
+    paths = StreamPaths(f"{tmp_out}/stream")
+    table = run_state_count_stream(
+        spark, f"{src}/*", cities, paths, max_files_per_trigger=1, redelivery_horizon="4 days"
+    )
+    assert dict(table_rows(table)) == {"S": 3}
+
+
 def test_hourly_counts_set_late_records_aside(spark, tmp_out):
     schema = "record_id bigint, received_at timestamp, payload string"
     src = f"{tmp_out}/tweets"
