@@ -24,7 +24,7 @@ from quarry.operators.relational import bounded_broadcast
 from quarry.operators.text import tokens, word_counts
 from quarry.runtime import FileSystem, table_path, work_path
 from quarry.sources.tweets import TWEETS_SCHEMA, hours_between, parse_tweets, read_city_states
-from quarry.streaming.keyed_table import ADD, KeyedTable
+from quarry.streaming.keyed_table import KeyedTable
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
 STATE_COUNT_SCHEMA = T.StructType([T.StructField("state", T.StringType()), T.StructField("cnt", T.LongType())])
@@ -85,7 +85,7 @@ def run_word_count_stream(
     table = KeyedTable(spark, paths.table("word_counts"), WORD_COUNT_SCHEMA, ["word"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.merge(word_counts(tokens(batch, keep=())), batch_id, ADD)
+        table.merge(word_counts(tokens(batch, keep=())), batch_id)
 
     lines = read_stream(spark, source, schema, max_files_per_trigger).select("line")
     query = (
@@ -148,7 +148,7 @@ def run_state_count_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         joined = batch.join(lookup, batch["geo"] == lookup["city"])
-        table.merge(joined.groupBy("state").agg(F.count("*").alias("cnt")), batch_id, ADD)
+        table.merge(joined.groupBy("state").agg(F.count("*").alias("cnt")), batch_id)
 
     if redelivery_horizon is None:
         first_seen = parsed.rows.select("record_id", "geo").dropDuplicates(["record_id"])
@@ -214,7 +214,7 @@ def run_hourly_stream(
         hourly = joined.groupBy(F.window("created_at", "1 hour").start.alias("window_start"), "state").agg(
             F.count("*").alias("cnt")
         )
-        table.merge(hourly, batch_id, ADD)
+        table.merge(hourly, batch_id)
 
     on_time = (
         rows.filter(~late)

@@ -2,18 +2,23 @@
 
 Layout under ``root``::
 
-    v=<n>/          Parquet snapshot of version n
-    _log/<n>.json   commit record of version n (batch id and every applied id)
-
-A merge writes the next snapshot in full, then commits it by creating its log
-record under a temporary name and renaming it into place. Readers only follow
-committed records, so they never see a half-applied batch; a snapshot left
-behind by an interrupted merge is simply never referenced. Every merge records
-its batch id, and merging an id that is already applied does nothing, which
-makes a replayed streaming batch harmless.
-
-Cost: each merge rewrites the table (one full outer join of the table with the
-batch on the key). Keys with nulls merge null-safely, so a null key is one row.
+    base=<n>/       Parquet snapshot folded up to version n (one row per key)
+    d=<n>/          the aggregated rows of the batch that made version n
+    _log/<n>.json   commit record of version n: its base, its deltas, applied ids
+
+A merge writes only its batch's aggregated rows (``d=<n>``) and commits them by
+creating the log record under a temporary name and renaming it into place, so
+its cost follows the batch, not the table. Readers fold the base and the
+committed deltas with one aggregation by key. Every ``compact_every`` merges
+the deltas are folded into a new base instead, which keeps reads short.
+Folders without a commit record (an interrupted merge) are never read, so
+readers never see a half-applied batch. Every merge records its batch id, and
+merging an id that is already applied does nothing, which makes a replayed
+streaming batch harmless.
+
+``mode="add"`` sums values per key across batches; ``mode="replace"`` keeps
+the value of the latest batch that carried the key. Null keys are grouped like
+any other key.
 """
 
 from __future__ import annotations
@@ -29,81 +34,103 @@ from quarry.runtime import FileSystem
 ADD = "add"
 REPLACE = "replace"
 
+_VERSION = "_version"
+
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        keys: list[str],
+        mode: str = ADD,
+        compact_every: int = 8,
+    ):
+        if mode not in (ADD, REPLACE):
+            raise ValueError(f"unknown merge mode {mode!r}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.values = [f.name for f in schema.fields if f.name not in self.keys]
+        self.mode = mode
+        self.compact_every = max(1, compact_every)
         self.fs = FileSystem(spark, self.root)
 
-    # -- reading ---------------------------------------------------------------
+    # -- commit records ----------------------------------------------------------
 
     def _log_dir(self) -> str:
         return f"{self.root}/_log"
 
     def version(self) -> int:
         """Highest committed version; 0 for an empty table."""
-        versions = [int(n[:-5]) for n in self.fs.list_names(self._log_dir()) if n.endswith(".json") and n[:-5].isdigit()]
+        names = self.fs.list_names(self._log_dir())
+        versions = [int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()]
         return max(versions, default=0)
 
-    def _record(self, version: int) -> dict:
-        return self.fs.read_json(f"{self._log_dir()}/{version:08d}.json")
+    def _state(self) -> dict:
+        v = self.version()
+        if v == 0:
+            return {"version": 0, "base": None, "deltas": [], "applied": []}
+        return self.fs.read_json(f"{self._log_dir()}/{v:08d}.json")
 
     def applied(self) -> set[str]:
-        v = self.version()
-        return set(self._record(v)["applied"]) if v else set()
+        return set(self._state()["applied"])
+
+    # -- reading -----------------------------------------------------------------
+
+    def _parts(self, state: dict) -> list[tuple[int, str]]:
+        parts = [(state["base"], f"{self.root}/base={state['base']}")] if state["base"] else []
+        return parts + [(d, f"{self.root}/d={d}") for d in state["deltas"]]
+
+    def _fold(self, frames: list[DataFrame]) -> DataFrame:
+        stacked = frames[0]
+        for f in frames[1:]:
+            stacked = stacked.unionByName(f)
+        if self.mode == ADD:
+            aggs = [F.sum(v).alias(v) for v in self.values]
+        else:
+            aggs = [F.max_by(v, _VERSION).alias(v) for v in self.values]
+        folded = stacked.groupBy(*self.keys).agg(*aggs)
+        return folded.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
+    def _frames(self, parts: list[tuple[int, str]]) -> list[DataFrame]:
+        return [
+            self.spark.read.schema(self.schema).parquet(path).withColumn(_VERSION, F.lit(v))
+            for v, path in parts
+        ]
 
     def read(self) -> DataFrame:
-        """The committed table."""
-        v = self.version()
-        if v == 0:
+        """The committed table, one row per key."""
+        state = self._state()
+        parts = self._parts(state)
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
-
-    # -- writing ---------------------------------------------------------------
+        if len(parts) == 1 and state["base"]:
+            return self.spark.read.schema(self.schema).parquet(parts[0][1])
+        return self._fold(self._frames(parts))
 
-    def merge(self, batch: DataFrame, batch_id: str | int, how: str = ADD) -> bool:
-        """Merge ``batch`` into the table; returns False if the id was applied before.
+    # -- writing -----------------------------------------------------------------
 
-        ``how="add"`` adds the batch's values to existing keys (the batch is
-        summed per key first); ``how="replace"`` overwrites them with the
-        batch's values. New keys are inserted either way.
-        """
+    def merge(self, batch: DataFrame, batch_id: str | int) -> bool:
+        """Merge ``batch`` into the table; returns False if the id was applied before."""
         batch_id = str(batch_id)
-        version = self.version()
-        applied = set(self._record(version)["applied"]) if version else set()
+        state = self._state()
+        applied = set(state["applied"])
         if batch_id in applied:
             return False
-        if how == ADD:
-            incoming = batch.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
-        elif how == REPLACE:
-            incoming = batch.select(*self.keys, *self.values)
+        nxt = state["version"] + 1
+        incoming = self._fold([batch.select(*self.keys, *self.values).withColumn(_VERSION, F.lit(nxt))])
+        if len(state["deltas"]) + 1 >= self.compact_every:
+            frames = self._frames(self._parts(state)) + [incoming.withColumn(_VERSION, F.lit(nxt))]
+            self._fold(frames).write.mode("overwrite").parquet(f"{self.root}/base={nxt}")
+            record = {"version": nxt, "base": nxt, "deltas": []}
         else:
-            raise ValueError(f"unknown merge mode {how!r}")
-        current = self.read().alias("cur")
-        new = incoming.withColumn("_from_batch", F.lit(True)).alias("new")
-        on = None
-        for k in self.keys:
-            cond = F.col(f"cur.{k}").eqNullSafe(F.col(f"new.{k}"))
-            on = cond if on is None else on & cond
-        joined = current.join(new, on, "full_outer")
-        from_batch = F.col("new._from_batch").isNotNull()
-        cols = [F.when(from_batch, F.col(f"new.{k}")).otherwise(F.col(f"cur.{k}")).alias(k) for k in self.keys]
-        for v in self.values:
-            cur_v, new_v = F.col(f"cur.{v}"), F.col(f"new.{v}")
-            if how == ADD:
-                cols.append((F.coalesce(cur_v, F.lit(0)) + F.coalesce(new_v, F.lit(0))).alias(v))
-            else:
-                cols.append(F.coalesce(new_v, cur_v).alias(v))
-        merged = joined.select(*cols).select(
-            *[F.col(f.name).cast(f.dataType) for f in self.schema.fields]
-        )
-        nxt = version + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
+            incoming.write.mode("overwrite").parquet(f"{self.root}/d={nxt}")
+            record = {"version": nxt, "base": state["base"], "deltas": state["deltas"] + [nxt]}
+        record["batch"] = batch_id
+        record["applied"] = sorted(applied | {batch_id})
         self.fs.mkdirs(self._log_dir())
-        record = {"version": nxt, "batch": batch_id, "applied": sorted(applied | {batch_id})}
         self.fs.write_text_atomically(f"{self._log_dir()}/{nxt:08d}.json", json.dumps(record))
         return True

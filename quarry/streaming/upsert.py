@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.text import tokens, word_counts
 from quarry.streaming.feeds import WORD_COUNT_SCHEMA
-from quarry.streaming.keyed_table import ADD, KeyedTable
+from quarry.streaming.keyed_table import KeyedTable
 
 
 def word_count_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -21,4 +21,4 @@ def word_count_table(spark: SparkSession, root: str) -> KeyedTable:
 
 def merge_word_counts(table: KeyedTable, lines: DataFrame, batch_id: str) -> bool:
     """Add the whitespace-token counts of ``lines`` to ``table``; False if already applied."""
-    return table.merge(word_counts(tokens(lines, keep=())), batch_id, ADD)
+    return table.merge(word_counts(tokens(lines, keep=())), batch_id)

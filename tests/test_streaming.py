@@ -29,10 +29,19 @@ def test_merge_adds_inserts_and_ignores_a_replayed_batch(spark, tmp_out):
 
 
 def test_replace_mode_overwrites_values(spark, tmp_out):
-    table = KeyedTable(spark, f"{tmp_out}/t", SCHEMA, ["k"])
-    table.merge(spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA), "x", REPLACE)
-    table.merge(spark.createDataFrame([("a", 7)], SCHEMA), "y", REPLACE)
-    assert table_rows(table) == [("a", 7), ("b", 2)]
+    table = KeyedTable(spark, f"{tmp_out}/t", SCHEMA, ["k"], mode=REPLACE, compact_every=3)
+    for i, rows in enumerate([[("a", 1), ("b", 2)], [("a", 7)], [("c", 3)], [("b", 9)]]):
+        table.merge(spark.createDataFrame(rows, SCHEMA), i)
+        assert table.read().count() == len({r[0] for r in table_rows(table)})
+    assert table_rows(table) == [("a", 7), ("b", 9), ("c", 3)]
+
+
+def test_compaction_keeps_the_sums(spark, tmp_out):
+    table = KeyedTable(spark, f"{tmp_out}/t", SCHEMA, ["k"], compact_every=2)
+    for i in range(5):
+        table.merge(spark.createDataFrame([("a", 1), (f"k{i}", i)], SCHEMA), i)
+    assert dict(table_rows(table)) == {"a": 5, "k0": 0, "k1": 1, "k2": 2, "k3": 3, "k4": 4}
+    assert table._state()["base"] is not None
 
 
 def test_upsert_in_any_batch_order(spark, tmp_out):
