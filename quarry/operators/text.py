@@ -81,8 +81,9 @@ def tfidf_top_terms(word_counts_per_file: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` terms per file by ``tf * ln(F / df)``.
 
     ``F`` is the number of files with a token and ``df`` the number of files
-    containing the word. ``F`` is a scalar subquery, so the plan stays lazy and
-    no value goes through the Python driver.
+    containing the word. ``F`` is a scalar subquery, so no value goes through
+    the Python driver. The counts feed three branches; pass them materialised
+    (for example checkpointed) so the tokens are not counted three times.
     """
     wc = word_counts_per_file
     n_files = wc.agg(F.count_distinct("source_file")).scalar()

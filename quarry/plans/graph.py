@@ -208,24 +208,33 @@ FROM adj GROUP BY src"""
 
 
 def link_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row validation summary of the adjacency text."""
+    """One-row validation summary of the adjacency text, from one pass over it.
+
+    Identical valid lines are grouped first (partial aggregation), then per
+    source, so repeated lines and split sources come out of the same pass as
+    the line counts.
+    """
     lines = read_table(spark, data_dir, "link_lines")
-    parsed = adjacency(spark, data_dir)
-    rows = parsed.rows
-    total = lines.agg(F.count("*")).scalar()
-    invalid = parsed.rejected.agg(F.count("*")).scalar()
-    valid = rows.agg(F.count("*")).scalar()
-    repeated = (
-        rows.groupBy("src", "neighbors").agg((F.count("*") - 1).alias("extra")).agg(F.sum("extra")).scalar()
+    checked = adjacency(spark, data_dir).checked
+    same_text = checked.groupBy("valid", "src", "neighbors").agg(F.count("*").alias("k"))
+    per_source = same_text.groupBy("valid", "src").agg(
+        F.sum("k").alias("lines"), F.sum(F.col("k") - 1).alias("extra")
+    )
+    valid = F.col("valid")
+    summary = per_source.agg(
+        F.coalesce(F.sum(F.when(valid, F.col("lines"))), F.lit(0)).alias("valid_lines"),
+        F.coalesce(F.sum(F.when(~valid, F.col("lines"))), F.lit(0)).alias("invalid_lines"),
+        F.coalesce(F.sum(F.when(valid, F.col("extra"))), F.lit(0)).alias("repeated_lines"),
+        F.count_if(valid & (F.col("lines") >= 2)).alias("split_sources"),
     )
-    split = rows.groupBy("src").agg(F.count("*").alias("k")).filter("k >= 2").agg(F.count("*")).scalar()
-    return lines.sparkSession.range(1).select(
+    total = lines.agg(F.count("*")).scalar()
+    return summary.select(
         total.alias("total_lines"),
-        (total - invalid - valid).alias("blank_lines"),
-        invalid.alias("invalid_lines"),
-        valid.alias("valid_lines"),
-        F.coalesce(repeated, F.lit(0)).cast("bigint").alias("repeated_lines"),
-        split.alias("split_sources"),
+        (total - F.col("valid_lines") - F.col("invalid_lines")).alias("blank_lines"),
+        F.col("invalid_lines").cast("bigint"),
+        F.col("valid_lines").cast("bigint"),
+        F.col("repeated_lines").cast("bigint"),
+        F.col("split_sources").cast("bigint"),
     )
 
 
@@ -242,17 +251,30 @@ FROM tot, nonblank, v, rep, sp"""
 
 
 def node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Node counts the PageRank variants use, in one row."""
+    """Node counts the PageRank variants use, in one row.
+
+    Every valid line contributes its source once and each target once; one
+    aggregation per node then yields the role counts and the line count.
+    """
     adj = adjacency(spark, data_dir).rows
-    targets = g.distinct_targets(adj)
-    sources = adj.select(F.col("src").alias("node_id")).distinct()
-    return spark.range(1).select(
-        targets.agg(F.count("*")).scalar().alias("distinct_targets"),
-        sources.agg(F.count("*")).scalar().alias("distinct_sources"),
-        targets.union(sources).distinct().agg(F.count("*")).scalar().alias("distinct_nodes"),
-        adj.agg(F.count("*")).scalar().alias("adjacency_lines"),
-        seeds(spark, data_dir).rows.agg(F.count("*")).scalar().alias("seed_ids"),
+    roles = adj.select(
+        F.explode(
+            F.concat(
+                F.array(F.struct(F.col("src").alias("node_id"), F.lit(1).alias("as_source"), F.lit(0).alias("as_target"))),
+                F.transform("neighbors", lambda d: F.struct(d.alias("node_id"), F.lit(0).alias("as_source"), F.lit(1).alias("as_target"))),
+            )
+        ).alias("r")
+    ).select("r.*")
+    per_node = roles.groupBy("node_id").agg(
+        F.sum("as_source").alias("source_lines"), F.max("as_target").alias("is_target")
+    )
+    counts = per_node.agg(
+        F.count_if(F.col("is_target") == 1).alias("distinct_targets"),
+        F.count_if(F.col("source_lines") > 0).alias("distinct_sources"),
+        F.count("*").alias("distinct_nodes"),
+        F.coalesce(F.sum("source_lines"), F.lit(0)).cast("bigint").alias("adjacency_lines"),
     )
+    return counts.select("*", seeds(spark, data_dir).rows.agg(F.count("*")).scalar().alias("seed_ids"))
 
 
 NODE_COUNTS_SQL = _with(ADJACENCY_CTE, SEEDS_CTE) + """

@@ -26,7 +26,7 @@ from quarry.operators.text import (
     top_words_per_group,
     word_counts,
 )
-from quarry.runtime import ensure_parallelism, read_table, work_path
+from quarry.runtime import cut_lineage, ensure_parallelism, read_table, work_path
 from quarry.sinks.text import read_key_values, read_tuples, write_key_values, write_tuples
 from quarry.sources.common import read_text_lines
 
@@ -203,8 +203,12 @@ GROUP BY f.source_file
 
 
 def tfidf_top_terms_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five terms of each file with the highest ``tf * ln(F / df)``."""
-    return tfidf_top_terms(word_counts_per_file(spark, data_dir), 5)
+    """The five terms of each file with the highest ``tf * ln(F / df)``.
+
+    The per-file counts are checkpointed once and read by the term, document
+    frequency and file-count branches.
+    """
+    return tfidf_top_terms(cut_lineage(word_counts_per_file(spark, data_dir)), 5)
 
 
 TFIDF_TOP_TERMS_PER_FILE_SQL = f"""

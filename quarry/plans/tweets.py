@@ -263,24 +263,22 @@ GROUP BY 1, 2""")
 
 
 def tweet_payload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row validation summary of the raw feed."""
-    raw = read_tweets(spark, table_path(data_dir, "tweets"))
-    parsed = parsed_tweets(spark, data_dir)
-    rows = parsed.rows
-    known = bounded_broadcast(city_states(spark, data_dir).select(F.col("city").alias("geo")).filter("geo IS NOT NULL"))
-    late = hours_between("received_at", "created_at") > LATE_AFTER_HOURS
-    total = raw.agg(F.count("*")).scalar()
-    parsed_rows = rows.agg(F.count("*")).scalar()
-    return spark.range(1).select(
-        total.alias("total_rows"),
-        raw.agg(F.count_distinct("record_id")).scalar().alias("distinct_records"),
-        (total - parsed_rows).alias("invalid_payloads"),
-        rows.agg(F.count_if(F.col("geo").isNull())).scalar().alias("missing_geo"),
-        rows.filter(F.col("geo").isNotNull()).join(known, "geo", "left_anti").agg(F.count("*")).scalar().alias(
-            "unmatched_geo"
-        ),
-        rows.agg(F.count_if(F.col("created_at").isNull())).scalar().alias("missing_created_at"),
-        rows.agg(F.count_if(F.coalesce(late, F.lit(False)))).scalar().alias("late_rows"),
+    """One-row validation summary of the raw feed, from a single pass over it."""
+    checked = parsed_tweets(spark, data_dir).checked
+    known = bounded_broadcast(
+        city_states(spark, data_dir).filter(F.col("city").isNotNull()).select(F.col("city").alias("geo")).distinct()
+    ).withColumn("known_city", F.lit(True))
+    flagged = checked.join(known, "geo", "left")
+    ok = F.col("is_object")
+    late = F.coalesce(hours_between("received_at", "created_at") > LATE_AFTER_HOURS, F.lit(False))
+    return flagged.agg(
+        F.count("*").alias("total_rows"),
+        F.count_distinct("record_id").alias("distinct_records"),
+        F.count_if(~ok).alias("invalid_payloads"),
+        F.count_if(ok & F.col("geo").isNull()).alias("missing_geo"),
+        F.count_if(ok & F.col("geo").isNotNull() & F.col("known_city").isNull()).alias("unmatched_geo"),
+        F.count_if(ok & F.col("created_at").isNull()).alias("missing_created_at"),
+        F.count_if(ok & late).alias("late_rows"),
     )
 
 

@@ -46,7 +46,13 @@ def parse_adjacency(lines: DataFrame, id_col: str = "line_id", text_col: str = "
         F.slice(ids, 2, F.greatest(F.size(ids) - 1, F.lit(0))).alias("neighbors"),
     )
     rejected = checked.filter(~F.col("valid")).select("line_id", "line")
-    return Parsed(rows, rejected)
+    flagged = checked.select(
+        "line_id",
+        "valid",
+        F.when(F.col("valid"), F.get(ids, 0)).alias("src"),
+        F.when(F.col("valid"), F.slice(ids, 2, F.greatest(F.size(ids) - 1, F.lit(0)))).alias("neighbors"),
+    )
+    return Parsed(rows, rejected, flagged)
 
 
 def read_adjacency_text(spark: SparkSession, path: str) -> Parsed:

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 
 class Parsed(NamedTuple):
-    """Typed rows of a reader and the rows it set aside."""
+    """Typed rows of a reader and the rows it set aside.
+
+    ``checked``, when a reader provides it, holds every input row with the
+    reader's intermediate fields and validity flag, for one-pass summaries.
+    """
 
     rows: DataFrame
     rejected: DataFrame
+    checked: DataFrame | None = None
 
     def write_rejected(self, path: str) -> None:
         """Write the rejected rows as Parquet for review."""

@@ -78,7 +78,13 @@ def parse_tweets(tweets: DataFrame, payload_col: str = "payload") -> Parsed:
         F.try_to_timestamp(F.col("j.created_at"), F.lit(CREATED_AT_FORMAT)).alias("created_at"),
     )
     rejected = parsed.filter(~F.col("is_object")).select(*carried, payload)
-    return Parsed(rows, rejected)
+    checked = parsed.select(
+        *carried,
+        "is_object",
+        *[F.col(f"j.{name}").alias(name) for name in TWEET_FIELDS if name != "created_at"],
+        F.try_to_timestamp(F.col("j.created_at"), F.lit(CREATED_AT_FORMAT)).alias("created_at"),
+    )
+    return Parsed(rows, rejected, checked)
 
 
 def utc_day(ts: F.Column | str) -> F.Column:
