@@ -16,18 +16,16 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def without_cached_builds(plan: str) -> str:
-    """Drop the plans that built cached relations; they ran once, at cache time."""
-    kept, skip_deeper_than = [], None
-    for line in plan.splitlines():
-        depth = len(line) - len(line.lstrip(" :+-"))
-        if skip_deeper_than is not None and depth > skip_deeper_than:
-            continue
-        skip_deeper_than = None
-        kept.append(line)
-        if "InMemoryRelation" in line:
-            skip_deeper_than = depth
-    return "\n".join(kept)
+def plan_nodes(df) -> list[str]:
+    """One-line descriptions of the executed plan's nodes, cached relations as leaves."""
+    out = []
+    stack = [df._jdf.queryExecution().executedPlan()]
+    while stack:
+        node = stack.pop()
+        out.append(node.simpleString(100))
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return out
 
 
 @contextlib.contextmanager
@@ -69,12 +67,12 @@ def test_rank_step_moves_ranks_not_edges(spark, sf_small):
     weights = prepare_weights(g.rank_weights(g.transitions(adj)))
     ranks = cut_lineage(start)
     with conf(spark, **{"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = without_cached_builds(plan_of(weights.step(ranks, n)))
+        nodes = plan_nodes(weights.step(ranks, n))
     weights.unpersist()
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    exchanges = [line for line in nodes if line.startswith("Exchange")]
     assert len(exchanges) == 2
     assert any("dst" in line for line in exchanges)
-    assert "InMemoryTableScan" in plan
+    assert any(line.startswith("InMemoryTableScan") for line in nodes)
 
 
 def test_parsers_run_after_the_spread_of_a_single_split(spark, sf_small):
