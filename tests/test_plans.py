@@ -93,3 +93,10 @@ def test_checkpointed_vectors_keep_plans_short(spark, sf_small):
         after_3._jdf.queryExecution().analyzed().toString()
     )
     assert after_12.agg(F.count("*")).first()[0] > 0
+
+
+def test_global_top_k_avoids_a_full_sort(spark, sf_small):
+    with conf(spark, **{"spark.sql.adaptive.enabled": "false"}):
+        nodes = plan_nodes(text.top_k_words_space(spark, sf_small))
+    assert any(n.startswith("TakeOrderedAndProject") for n in nodes)
+    assert not any("rangepartitioning" in n for n in nodes)
