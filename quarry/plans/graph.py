@@ -460,6 +460,23 @@ def pagerank_history_sql(start_rank: str = "1e0 / n.n", steps: int = ITERATIONS)
 PAGERANK_HISTORY_SQL = pagerank_history_sql()
 
 
+def pagerank_resumed_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty uniform steps run as two jobs that meet in a stored history folder.
+
+    The first job stores fifteen steps as history; the second reads the
+    vector of iteration 14 back from its folder and takes the last fifteen
+    steps. The result equals the uninterrupted thirty-step run.
+    """
+    out = work_path(spark, "pagerank-resumed")
+    half = ITERATIONS // 2
+    pagerank_history_job(spark, data_dir, out, iterations=half)
+    stored = spark.read.schema("node_id bigint, rank double").parquet(f"{out}/iteration={half - 1}")
+    weights, _start, n = _ranking_inputs(spark, data_dir)
+    ranks = pagerank(weights, stored, n, ITERATIONS - half)
+    weights.unpersist()
+    return ranks
+
+
 def pagerank_total_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked nodes and total rank after each step: ``step, nodes, total_rank``."""
     hist = pagerank_history(spark, data_dir)

@@ -52,6 +52,7 @@ CASES = [
     ("pagerank_total_mass", graph.pagerank_total_mass, graph.PAGERANK_TOTAL_MASS_SQL),
     ("rank_changes_per_iteration", graph.rank_changes_per_iteration, graph.RANK_CHANGES_PER_ITERATION_SQL),
     ("pagerank_restart", graph.pagerank_restart, graph.PAGERANK_UNIFORM_START_SQL),
+    ("pagerank_resumed_from_history", graph.pagerank_resumed_from_history, graph.PAGERANK_UNIFORM_START_SQL),
     ("pagerank_seeded_history", graph.pagerank_seeded_history, graph.PAGERANK_SEEDED_HISTORY_SQL),
     ("tweet_json_parse", tweets.tweet_json_parse, tweets.TWEET_JSON_PARSE_SQL),
     ("tweets_with_state", tweets.tweets_with_state, tweets.TWEETS_WITH_STATE_SQL),
