@@ -8,8 +8,10 @@ meets white space are encoded whole.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
+import re
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -21,6 +23,12 @@ REMEMBERED = 700_000
 #: Longer words, as in texts without spaces, are forgotten after use.
 LONG = 100
 START = "\ud800"
+#: A word of Latin letters, which no tokenizer of these kinds cuts, and a mark after it.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-įĲ-ɏ]+)([.,]?)")
+#: The characters that stand for single bytes in byte-level vocabularies: printable ones for themselves.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+BYTE_CHARACTERS = {b: chr(256 + i) for i, b in enumerate(_OTHERS)}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -49,13 +57,31 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._by_word = _cuts_at_spaces(json.loads(definition))
+        parts = json.loads(definition)
+        self._by_word = _cuts_at_spaces(parts)
+        self._lower = parts["normalizer"] is not None
+        # The vocabulary alone, for words that need no cutting.
+        self._bare = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
         self._ids: dict[str, bytes | None] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words; those of plain words come from the vocabulary alone."""
+        plain = [w for w in words if PLAIN.fullmatch(w)]
+        bare = [w for w in {w.rstrip(".,") for w in plain} if w not in self._ids]
+        before = "" if self._lower else BYTE_CHARACTERS[ord(" ")]
+        spelled = [before + _spelled(w.lower() if self._lower else w) for w in bare]
+        self._ids.update(zip(bare, self._encode(spelled, self._bare), strict=True))
+        marks = dict(zip(".,", self._encode([".", ","]), strict=True))
+        self._ids.update((w, self._ids[w[:-1]] + marks[w[-1]]) for w in plain if w[-1] in marks)
+        rest = list(words.difference(plain))
+        whole = [w[1:] if w[:1] == START else w if w[:1] == "\n" else " " + w for w in rest]
+        self._ids.update(zip(rest, self._encode(whole), strict=True))
+        self._ids.update((w, None) for w in rest if _meets_space(w))
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text; none for null and empty texts."""
         texts = [t or "" for t in texts]
@@ -65,11 +91,11 @@ class TextEncoder:
         split = [(START + t).replace("\n", " \n").split(" ") for t in texts]
         if len(self._ids) > REMEMBERED:
             self._ids.clear()
-        new = list(set().union(*split) - self._ids.keys())
+        new = {w for w in set().union(*split) if w not in self._ids}
         if new:
-            plain = [w[1:] if w[:1] == START else w if w[:1] == "\n" else " " + w for w in new]
-            self._ids.update(zip(new, self._encode(plain), strict=True))
-            self._ids.update((w, None) for w in new if _meets_space(w))
+            gc.disable()  # else it walks the whole memory again and again while that grows
+            self._learn(new)
+            gc.enable()
         out = []
         for text, words in zip(texts, split, strict=True):
             try:
@@ -82,6 +108,11 @@ class TextEncoder:
         return out
 
 
+def _spelled(word: str) -> str:
+    """A word as its bytes' characters in the vocabulary."""
+    return word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+
+
 def _meets_space(word: str) -> bool:
     """Whether white space at an end of the word may belong to a longer run of it."""
     core = word[1:] if word[:1] in (START, "\n") else word

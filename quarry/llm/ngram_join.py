@@ -3,16 +3,19 @@
 Two sets whose similarity reaches the threshold differ in at most k shingles, k
 following from their sizes. Sizes fall into bands that grow by the threshold, so
 similar sets lie in one band or in neighbouring ones, and each set is signed once
-for each of the two. For a band, the space of shingle hashes is cut into
-k + 1 + spare parts. A difference spoils one part at most, so at least spare + 1
-parts hold the same shingles in both sets, and the signature of such a part is
-shared. Parts without shingles would be shared by nearly all sets; they are not
-signed. That is safe while a set has no more than ``spare`` of them; sets with
-more get one extra signature in common.
-
-The enumeration leaves one part out of k + 1 + spare at the level of single
-parts: enumerating larger subsets makes more signatures and, as every candidate
-is verified, the same result.
+for each of the two. For a band, the space of shingle hashes is cut into n parts,
+n being larger than k. A difference spoils one part at most, so n - k parts or
+more hold the same shingles in both sets, and each of them gives both the same
+signature.
+
+Parts with few shingles would be alike in many sets that merely share a phrase.
+Each set therefore leaves out its thin parts, those with fewer than m shingles, m
+being as large as it can be with fewer than n - k parts left out. If two similar
+sets choose different values, the larger one leaves at least one common part,
+which the other signs as well. So no similar pair is lost.
+
+The enumeration is that of single parts: enumerating subsets of several makes more
+signatures and, as every candidate is verified, the same result.
 """
 
 from __future__ import annotations
@@ -35,24 +38,26 @@ class PartitionSigner:
             bounds.append(max(bounds[-1] + 1, 100 * bounds[-1] // percent))
         self._bounds = np.array(bounds)
 
-    def parts(self, band: int) -> tuple[int, int]:
-        """Number of parts of a band, and how many of them may be empty."""
-        most = 2 * (100 - self._percent) * int(self._bounds[band]) // (100 + self._percent)
-        spare = 1 + most // 40
-        return most + 1 + spare, spare
+    def differences(self, smaller: int, larger: int) -> int:
+        """Most shingles in which two similar sets of these sizes differ."""
+        return (100 - self._percent) * (smaller + larger) // (100 + self._percent)
 
     def __call__(self, own: np.ndarray) -> np.ndarray:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own), dtype=np.uint64)])
         band = int(np.searchsorted(self._bounds, len(own)))
         out = []
         for b in (band, band + 1):
-            n, spare = self.parts(b)
+            largest = int(self._bounds[b])
+            n = 2 + 7 * self.differences(largest, largest) // 5
             cuts = np.arange(1, n, dtype=np.uint64) * np.uint64((1 << 64) // n)
             ends = np.concatenate([[0], np.searchsorted(own, cuts), [len(own)]])
-            filled = np.flatnonzero(ends[1:] > ends[:-1])
-            part = sums[ends[filled + 1]] - sums[ends[filled]]
-            out.append(mix(part + mix(filled.astype(np.uint64) + np.uint64(b << 40))))
-            if n - len(filled) > spare:
+            held = np.diff(ends)
+            left_out = n - 1 - self.differences(len(own), min(largest, 100 * len(own) // self._percent))
+            least = int(np.partition(held, left_out)[left_out])
+            signed = np.flatnonzero(held >= max(1, least))
+            part = sums[ends[signed + 1]] - sums[ends[signed]]
+            out.append(mix(part + mix(signed.astype(np.uint64) + np.uint64(b << 40))))
+            if not least:  # all common parts may be empty
                 out.append(mix(np.array([(b << 40) + (1 << 39)], np.uint64)))
         return np.concatenate(out)
 
