@@ -104,16 +104,14 @@ def contributions(trans: DataFrame, ranks: DataFrame) -> DataFrame:
 def strict_contributions(trans: DataFrame, ranks: DataFrame) -> DataFrame:
     """As :func:`contributions`, but an edge whose source has no rank is an error.
 
-    The check rides on the same join: a left join marks unranked sources, and
-    evaluating such a row raises an error naming the source id.
+    The sources are checked before anything is returned, so the error comes up
+    whatever is later read from the result. It names one such source.
     """
-    r = ranks.select(F.col("node_id").alias("src"), F.col("rank"), F.lit(True).alias("_ranked"))
-    joined = trans.join(r, "src", "left")
-    contribution = F.when(
-        F.col("_ranked").isNull(),
-        F.raise_error(F.concat(F.lit("edge source "), F.col("src").cast("string"), F.lit(" has no seed rank"))),
-    ).otherwise(F.col("p") * F.col("rank"))
-    return joined.select("line_id", "pos", "src", "dst", contribution.cast("double").alias("contribution"))
+    ranked = ranks.select(F.col("node_id").alias("src"))
+    missing = trans.select("src").distinct().join(ranked, "src", "left_anti").first()
+    if missing:
+        raise ValueError(f"edge source {missing['src']} has no seed rank")
+    return contributions(trans, ranks)
 
 
 def incoming_mass(contrib: DataFrame) -> DataFrame:
@@ -122,8 +120,8 @@ def incoming_mass(contrib: DataFrame) -> DataFrame:
 
 
 def damped(mass: Column, n: Column | float, damping: float = DAMPING) -> Column:
-    """``damping * mass + (1 - damping) / n``."""
-    teleport = F.lit(1.0 - damping) / (n if isinstance(n, Column) else F.lit(float(n)))
+    """``damping * mass + (1 - damping) / n``; an empty vector (n = 0) has no mass to damp."""
+    teleport = F.lit(1.0 - damping) / (n if isinstance(n, Column) else F.lit(float(n or 1)))
     return F.lit(damping) * mass + teleport
 
 

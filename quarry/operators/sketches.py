@@ -2,29 +2,24 @@
 
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``), a fixed-size
   register array per group whatever the group's size.
-* Heavy hitters use the Misra-Gries frequent-items summary. Each task folds its
-  Arrow batches into a summary of at most ``capacity`` counters; summaries are
-  mergeable, so the per-task summaries are summed with one small shuffle. Every
-  estimate undercounts by at most ``total / (capacity + 1)``.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), which tracks
+  a fixed number of words per task and merges the tasks' sketches.
 * Quantiles use Spark's Greenwald-Khanna based ``percentile_approx``, which
   returns values seen in the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.runtime import ship_package
-
 # Relative standard deviation of the HyperLogLog++ distinct-count estimates.
 DISTINCT_RSD = 0.01
 
-# Misra-Gries counters kept per task; the count error is at most total / (capacity + 1).
-HEAVY_HITTER_CAPACITY = 4000
+# Words tracked per sketch.
+HEAVY_HITTER_CAPACITY = 10_000
 
 
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], value: str, name: str, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -32,34 +27,16 @@ def approx_distinct_by(df: DataFrame, keys: Sequence[str], value: str, name: str
     return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias(name))
 
 
-def _misra_gries(capacity: int):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["word"].value_counts()
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame(
-            {"word": summary.index.astype(object), "cnt": summary.to_numpy(dtype="int64")}
-        )
-
-    return fold
-
-
 def heavy_hitters(words: DataFrame, k: int, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
     """The ``k`` words with the highest estimated counts: ``word, cnt``.
 
     One pass over ``words`` (a ``word`` column); memory per task is bounded by
-    ``capacity`` counters plus one Arrow batch.
+    ``capacity`` counters.
     """
     if capacity < k:
         raise ValueError("capacity must be at least k")
-    ship_package(words.sparkSession)
-    summaries = words.select("word").mapInPandas(_misra_gries(capacity), "word string, cnt bigint")
-    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"))
-    return merged.orderBy(F.col("cnt").desc(), F.col("word").asc()).limit(k)
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(capacity)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").cast("bigint").alias("cnt"))
 
 
 def approx_quantiles(df: DataFrame, value: str, quantiles: Sequence[float], accuracy: int = 10_000) -> DataFrame:

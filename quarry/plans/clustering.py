@@ -244,23 +244,6 @@ def bisecting_cluster_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- DuckDB reference SQL -----------------------------------------------------------
 
-def java_random_doubles(seed: int, n: int) -> list[float]:
-    """The first ``n`` ``nextDouble()`` values of ``java.util.Random(seed)``.
-
-    Spark seeds the first bisecting split with this generator; the reference
-    SQL below uses the values to reproduce that split.
-    """
-    mask = (1 << 48) - 1
-    state = (seed ^ 0x5DEECE66D) & mask
-
-    def bits(k: int) -> int:
-        nonlocal state
-        state = (state * 0x5DEECE66D + 0xB) & mask
-        return state >> (48 - k)
-
-    return [((bits(26) << 27) + bits(27)) / float(1 << 53) for _ in range(n)]
-
-
 # DuckDB: valid LIBSVM points as dense arrays (``pts``) and the dimension (``dim``).
 LIBSVM_CTE = r"""
 st AS (SELECT line_id, regexp_extract_all(line, '[^ \t\r]+') AS t FROM svm_lines),
@@ -287,53 +270,3 @@ cells AS (SELECT CAST(unnest(range(len(features))) AS INTEGER) AS dim, unnest(fe
 SELECT dim, CAST(count(*) FILTER (WHERE value <> 0) AS BIGINT) AS present, avg(value) AS mean,
        stddev_samp(value) AS stddev
 FROM cells GROUP BY dim"""
-
-
-def _assignment_sql(seed: int = SEED, dimension: int = 6) -> str:
-    noise = ", ".join(repr(v) for v in java_random_doubles(seed, dimension))
-    return "WITH RECURSIVE " + LIBSVM_CTE.strip() + f""",
-x AS (SELECT line_id, unnest(range(len(features))) AS d, unnest(features) AS v FROM pts),
-u AS (SELECT unnest(range({dimension})) AS d, unnest([{noise}]::DOUBLE[]) AS u),
-m AS (SELECT d, avg(v) AS m FROM x GROUP BY d),
-a(step, line_id, cluster) AS (
-  SELECT 0, line_id, CAST(sum((v - m.m) * u.u) > 0 AS INTEGER) FROM x JOIN m USING (d) JOIN u USING (d) GROUP BY line_id
-  UNION ALL
-  SELECT step + 1, line_id, arg_min(cluster, dist) FROM (
-    SELECT step, x.line_id, cluster, sum((v - c) * (v - c)) AS dist
-    FROM (SELECT step, cluster, d, avg(v) AS c FROM a JOIN x USING (line_id) WHERE step < {MAX_ITER} GROUP BY ALL)
-    JOIN x USING (d) GROUP BY ALL)
-  GROUP BY step, line_id),
-fa AS (SELECT line_id, CAST(cluster AS INTEGER) AS cluster FROM a WHERE step = {MAX_ITER})"""
-
-
-CLUSTER_ASSIGNMENTS_SQL = _assignment_sql() + """
-SELECT line_id, label, cluster FROM pts JOIN fa USING (line_id)"""
-
-CLUSTER_SIZES_SQL = _assignment_sql() + """
-SELECT cluster, CAST(count(*) AS BIGINT) AS points FROM fa GROUP BY cluster"""
-
-CLUSTER_LABEL_AGREEMENT_SQL = _assignment_sql() + """
-SELECT cluster, label, CAST(count(*) AS BIGINT) AS points FROM pts JOIN fa USING (line_id) GROUP BY cluster, label"""
-
-SCORE_POINTS_WITH_SAVED_MODEL_SQL = _assignment_sql() + "\nSELECT line_id, cluster FROM fa"
-
-# The model's centres are the means of the assignment before the last one.
-_CENTRES_CTE = f""",
-ctr AS (SELECT CAST(cluster AS INTEGER) AS cluster, d, avg(v) AS c FROM a JOIN x USING (line_id)
-        WHERE step = {MAX_ITER - 1} GROUP BY cluster, d),
-dist AS (SELECT line_id, cluster, sum((v - c) * (v - c)) AS sq FROM fa JOIN x USING (line_id)
-         JOIN ctr USING (cluster, d) GROUP BY line_id, cluster)"""
-
-CLUSTER_CENTERS_SQL = _assignment_sql() + _CENTRES_CTE + """
-SELECT cluster, CAST(d AS INTEGER) AS dim, c AS value FROM ctr"""
-
-CLUSTERING_COST_SQL = _assignment_sql() + _CENTRES_CTE + """
-SELECT sum(sq) AS wssse FROM dist"""
-
-FARTHEST_POINTS_SQL = _assignment_sql() + _CENTRES_CTE + """
-SELECT line_id, cluster, sqrt(sq) AS distance FROM dist ORDER BY distance DESC, line_id LIMIT 20"""
-
-FIT_CLUSTER_MODEL_SQL = _assignment_sql() + _CENTRES_CTE + """
-SELECT cluster, CAST((SELECT count(*) FROM fa WHERE fa.cluster = g.cluster) AS BIGINT) AS size,
-       list(c ORDER BY d) AS center
-FROM ctr g GROUP BY cluster"""

@@ -31,7 +31,7 @@ from quarry.plans.iteration import (
     resumable_pagerank,
 )
 from quarry.runtime import cut_lineage, ensure_parallelism, read_table, work_path
-from quarry.sinks.text import write_adjacency, write_rank_folder
+from quarry.sinks.text import read_number_tuples, write_adjacency, write_rank_folder, write_tuples
 from quarry.sources.adjacency import parse_adjacency, read_adjacency_text
 from quarry.sources.common import Parsed, read_text_lines
 from quarry.sources.ranks import classify_rank_lines, parse_rank_lines
@@ -143,8 +143,11 @@ SELECT dst, list({'src': src, 'p': p} ORDER BY src, p) AS in_links FROM t GROUP
 
 
 def in_links_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The in-link index unnested back into ``src, dst, p`` rows."""
-    return g.flatten_in_links(in_link_index(spark, data_dir))
+    """The elements of the in-link index as ``src, dst, p`` rows.
+
+    They are the weighted edges themselves, so no target's list is built.
+    """
+    return g.transitions(adjacency(spark, data_dir).rows).select("src", "dst", "p")
 
 
 IN_LINKS_FLATTENED_SQL = _with(ADJACENCY_CTE) + "\nSELECT src, dst, p FROM t"
@@ -432,6 +435,21 @@ SELECT CAST(row_number() OVER (ORDER BY rank DESC, node_id) AS INTEGER) AS posit
 FROM ({PAGERANK_UNIFORM_START_SQL}) ORDER BY rank DESC, node_id LIMIT 100"""
 
 
+def pagerank_tuple_file_job(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
+    """Write the final uniform-start ranks as one text file of ``(id, rank)`` lines, ascending by id.
+
+    Returns ``node_id, rank`` read back from the file. One file means that its
+    writer passes every line on; the ranks themselves are sorted in parallel.
+    """
+    write_tuples(pagerank_uniform_start(spark, data_dir), output_path, [F.col("node_id").asc()], "node_id", "rank", single_file=True)
+    return read_number_tuples(spark, output_path).toDF("node_id", "rank")
+
+
+def pagerank_tuple_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirty-step ranks delivered as a tuple file and read back: ``node_id, rank``."""
+    return pagerank_tuple_file_job(spark, data_dir, work_path(spark, "pagerank-tuples"))
+
+
 def pagerank_history_job(spark: SparkSession, data_dir: str, output_path: str, iterations: int = ITERATIONS) -> DataFrame:
     """Uniform-start PageRank writing each step's vector to ``iteration=<i>``.
 
@@ -442,7 +460,7 @@ def pagerank_history_job(spark: SparkSession, data_dir: str, output_path: str, i
     store = RankSnapshots(spark, output_path, column="iteration", offset=-1)
     pagerank(weights, start, n, iterations, store=store)
     weights.unpersist()
-    return store.all_steps().select("iteration", "node_id", "rank")
+    return store.steps(iterations).select("iteration", "node_id", "rank")
 
 
 def pagerank_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -497,7 +515,7 @@ def rank_changes_per_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     store = RankSnapshots(spark, work_path(spark, "rank-changes"), column="step")
     pagerank(weights, start, n, ITERATIONS, store=store)
     weights.unpersist()
-    vectors = store.all_steps().unionByName(start.withColumn("step", F.lit(0)))
+    vectors = store.steps(ITERATIONS).unionByName(start.withColumn("step", F.lit(0)))
     before = vectors.filter(F.col("step") < ITERATIONS).select(
         (F.col("step") + 1).alias("step"), "node_id", F.col("rank").alias("r0")
     )

@@ -172,8 +172,13 @@ class RankSnapshots:
             done = step_no
         return done
 
-    def all_steps(self) -> DataFrame:
-        return self.spark.read.schema(f"node_id bigint, rank double, {self.column} int").parquet(self.root)
+    def steps(self, last: int) -> DataFrame:
+        """Steps 1 to ``last``; older runs may have left more in the same folder."""
+        schema = f"node_id bigint, rank double, {self.column} int"
+        if last < 1:
+            return self.spark.createDataFrame([], schema)
+        folders = [self.folder(step_no) for step_no in range(1, last + 1)]
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
 
 
 def pagerank_from(

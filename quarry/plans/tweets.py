@@ -23,6 +23,7 @@ from quarry.operators.relational import bounded_broadcast, lookup_join, preview
 from quarry.operators.text import top_words_per_group, word_counts
 from quarry.runtime import ensure_parallelism, table_path, work_path
 from quarry.sources.common import Parsed
+from quarry.sources.json_records import read_json
 from quarry.sources.tweets import hours_between, parse_tweets, read_city_states, read_tweets, utc_day
 
 LATE_AFTER_HOURS = 1.0
@@ -105,6 +106,17 @@ def tweets_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 TWEETS_PER_STATE_SQL = _with("SELECT state, CAST(count(*) AS BIGINT) AS cnt FROM ws GROUP BY state")
 
 
+def tweets_per_state_from_json(spark: SparkSession, tweets_path: str, cities_path: str) -> DataFrame:
+    """Tweets per state from JSON files, each holding one top-level array of objects.
+
+    The arrays may stand on one line or be spread over several. Columns and join
+    rules are those of :func:`tweets_per_state`.
+    """
+    tweets = read_json(spark, tweets_path, "geo string", multi_line=True)
+    cities = read_json(spark, cities_path, "city string, state string", multi_line=True)
+    return with_state(tweets, cities).groupBy("state").agg(F.count("*").alias("cnt"))
+
+
 def tweets_per_state_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records per state: ``state, cnt``."""
     joined = with_state(parsed_tweets(spark, data_dir).rows, city_states(spark, data_dir))
@@ -203,9 +215,9 @@ WHERE position <= 5""")
 
 
 def _record_hashtags(parsed: DataFrame) -> DataFrame:
-    return distinct_records(parsed).select(
-        "record_id", "created_at", F.explode(hashtags(whitespace_tokens("tweet"))).alias("hashtag")
-    )
+    """Hashtags of each record once; copies are dropped after the texts have been."""
+    tags = parsed.select("record_id", "created_at", hashtags(whitespace_tokens("tweet")).alias("tags"))
+    return distinct_records(tags.filter(F.size("tags") > 0)).select("record_id", "created_at", F.explode("tags").alias("hashtag"))
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,7 +316,7 @@ def approx_distinct_users_per_state(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_tweet_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of tweet length in code points."""
-    rows = distinct_records(parsed_tweets(spark, data_dir).rows).filter(F.col("tweet").isNotNull())
-    lengths = rows.select(F.length("tweet").alias("length"))
+    rows = parsed_tweets(spark, data_dir).rows.filter(F.col("tweet").isNotNull())
+    lengths = distinct_records(rows.select("record_id", F.length("tweet").alias("length")))
     q = sketches.approx_quantiles(lengths, "length", [0.5, 0.9, 0.99])
     return q.select(F.col("quantile").cast("double"), F.col("length").cast("int"))

@@ -105,6 +105,10 @@ class FileSystem:
     def mkdirs(self, p: str) -> None:
         self._fs.mkdirs(self._path(p))
 
+    def delete(self, p: str) -> None:
+        """Remove a file or folder; callers pass only what they made themselves."""
+        self._fs.delete(self._path(p), True)
+
     def list_names(self, p: str) -> list[str]:
         if not self.exists(p):
             return []

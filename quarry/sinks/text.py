@@ -52,19 +52,24 @@ def _quote(col: Column) -> Column:
     return F.concat(F.lit("'"), escaped, F.lit("'"))
 
 
-def tuple_line(word: str = "word", cnt: str = "cnt") -> Column:
-    """``('word', count)``: quotes, backslashes, tabs and line breaks are escaped."""
-    return F.concat(F.lit("("), _quote(F.col(word)), F.lit(", "), F.col(cnt).cast("string"), F.lit(")"))
+def tuple_line(word: str = "word", cnt: str = "cnt", quoted: bool = True) -> Column:
+    """``('word', count)``, or ``(id, value)`` if not ``quoted``.
+
+    In quoted words, quotes, backslashes, tabs and line breaks are escaped.
+    """
+    key = _quote(F.col(word)) if quoted else F.col(word).cast("string")
+    return F.concat(F.lit("("), key, F.lit(", "), F.col(cnt).cast("string"), F.lit(")"))
 
 
 def write_tuples(df: DataFrame, path: str, order: list[Column], word: str = "word", cnt: str = "cnt",
                  single_file: bool = False) -> None:
-    """Write ``('word', count)`` lines in ``order``.
+    """Write ``('word', count)`` lines in ``order``; keys that are numbers stand without quotes.
 
     ``single_file`` gathers the lines into one part file; use it only for a
     bounded result such as a top-k list.
     """
-    lines = df.orderBy(*order).select(tuple_line(word, cnt).alias("value"))
+    quoted = df.schema[word].dataType == T.StringType()
+    lines = df.orderBy(*order).select(tuple_line(word, cnt, quoted).alias("value"))
     if single_file:
         lines = lines.coalesce(1)
     lines.write.mode("overwrite").text(path)
@@ -89,6 +94,12 @@ def read_tuples(spark: SparkSession, path: str) -> DataFrame:
     return raw.select("_order", _parse_tuple_lines("value").alias("t")).orderBy("_order").select("t.word", "t.cnt")
 
 
+def read_number_tuples(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``(id, value)`` lines back as ``key bigint, value double``."""
+    parts = F.split(F.regexp_replace("value", r"[()\s]", ""), ",")
+    return spark.read.text(path).select(parts[0].cast("bigint").alias("key"), parts[1].cast("double").alias("value"))
+
+
 def write_adjacency(df: DataFrame, path: str, src: str = "src", neighbors: str = "neighbors") -> None:
     """Write one ``src dst1 dst2 ...`` line per row."""
     line = F.concat_ws(" ", F.col(src).cast("string"), F.array_join(F.col(neighbors).cast("array<string>"), " "))

@@ -27,8 +27,8 @@ from quarry.runtime import with_fields_once
 SVM_SEPARATORS = " \t\r"
 
 _DEC = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-# One whole index:value token (at most 9 significant index digits).
-_PAIR = rf"(?<![^ \t\r])0*([0-9]{{1,9}}):({_DEC})(?![^ \t\r])"
+# One whole index:value token; 18 digits always fit a 64-bit index.
+_PAIR = rf"(?<![^ \t\r])0*([0-9]{{1,18}}):({_DEC})(?![^ \t\r])"
 
 
 class ParsedPoints(NamedTuple):
@@ -48,7 +48,7 @@ def _classify(lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
         {
             "n_tokens": F.size("t"),
             "label": decimal_value(F.get("t", 0)),
-            "idx": F.regexp_extract_all(line, F.lit(_PAIR), 1).cast("array<int>"),
+            "idx": F.regexp_extract_all(line, F.lit(_PAIR), 1).cast("array<bigint>"),
             "val": F.regexp_extract_all(line, F.lit(_PAIR), 2).cast("array<double>"),
         },
     ).drop("t")
@@ -87,12 +87,11 @@ def parse_libsvm(
         within = F.coalesce(F.array_max("idx"), F.lit(0)) <= dimension
     keep = F.col("valid") & within
     if dimension > 0:
-        dense = F.transform(
-            F.sequence(F.lit(1), F.lit(dimension)),
-            lambda i: F.when(
-                F.array_contains("idx", i), F.element_at("val", F.array_position("idx", i).cast("int"))
-            ).otherwise(F.lit(0.0)),
-        )
+        zeros = lambda n: F.array_repeat(F.lit(0.0), n.cast("int"))
+        before = lambda i: F.coalesce(F.get("idx", i - 1), F.lit(0))
+        filled = F.transform("idx", lambda x, i: F.concat(zeros(x - before(i) - 1), F.array(F.get("val", i))))
+        rest = zeros(F.lit(dimension) - F.coalesce(F.array_max("idx"), F.lit(0)))
+        dense = F.flatten(F.concat(filled, F.array(rest)))
     else:
         dense = F.array().cast("array<double>")
     rows = classified.filter(keep).select("line_id", "label", dense.alias("features"))

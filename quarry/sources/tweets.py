@@ -42,13 +42,14 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 # A JSON object and nothing after it, apart from JSON whitespace.
 OBJECT_SHAPE = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
 
 # ISO-8601 timestamp with a zone designator such as Z.
-CREATED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
+CREATED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def read_tweets(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +71,9 @@ def parse_tweets(tweets: DataFrame, payload_col: str = "payload") -> Parsed:
     payload = F.col(payload_col)
     j = F.from_json(payload, PAYLOAD_SCHEMA, JSON_OPTIONS)
     carried = [c for c in tweets.columns if c != payload_col]
-    is_object = j.isNotNull() & j.getField(_CORRUPT).isNull() & payload.rlike(OBJECT_SHAPE)
+    # In an array with one more element, anything after the object would add to the count or break it.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2, F.lit(False))
+    is_object = j.isNotNull() & j.getField(_CORRUPT).isNull() & payload.rlike(OBJECT_SHAPE) & alone
     parsed = with_fields_once(tweets.select(*carried, payload), {"j": j, "is_object": is_object})
     rows = parsed.filter("is_object").select(
         *carried,

@@ -7,8 +7,10 @@ its running result into a :class:`KeyedTable` after every micro-batch from
 batch id, and the table ignores an id it has already applied, so rows are
 counted exactly once across stops and restarts.
 
-Aggregation happens per micro-batch and is merged into the table, so the
-only streaming state is the record de-duplication of the tweet jobs.
+Aggregation happens per micro-batch and is merged into the table, so the streams
+hold no state. The tweet jobs must count a redelivered record once, however late
+and in whatever order it comes: their stored table has a row per record, and the
+counts are taken from it.
 """
 
 from __future__ import annotations
@@ -27,14 +29,15 @@ from quarry.sources.tweets import TWEETS_SCHEMA, hours_between, parse_tweets, re
 from quarry.streaming.keyed_table import KeyedTable
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
-STATE_COUNT_SCHEMA = T.StructType([T.StructField("state", T.StringType()), T.StructField("cnt", T.LongType())])
-HOURLY_SCHEMA = T.StructType(
+# One row per record and state that it counts for.
+STATE_RECORDS = T.StructType(
     [
-        T.StructField("window_start", T.TimestampType()),
         T.StructField("state", T.StringType()),
-        T.StructField("cnt", T.LongType()),
+        T.StructField("record_id", T.LongType()),
+        T.StructField("deliveries", T.LongType()),
     ]
 )
+HOURLY_RECORDS = T.StructType([T.StructField("window_start", T.TimestampType()), *STATE_RECORDS.fields])
 
 # Records received more than this long after they were written are late.
 LATE_HOURS = 48
@@ -130,53 +133,37 @@ def run_state_count_stream(
     cities_path: str,
     paths: StreamPaths,
     max_files_per_trigger: int | None = None,
-    redelivery_horizon: str | None = None,
-) -> KeyedTable:
-    """Distinct records per state over a stream of raw tweets into ``state_counts``.
+) -> DataFrame:
+    """Distinct records per state over a stream of raw tweets: ``state, cnt``.
 
-    Payloads that are not JSON objects go to ``rejected_payloads``. Record ids
-    seen in any earlier batch are dropped by Spark's streaming de-duplication,
-    whose state lives in the checkpoint. By default every seen id is kept, which
-    is exact whatever the redelivery delay; ``redelivery_horizon`` (such as
-    ``"4 days"``) bounds that state to ids received within the horizon.
+    Payloads that are not JSON objects go to ``rejected_payloads``, the records
+    that count to ``state_records``.
     """
     lookup = _lookup(spark, cities_path)
-    table = KeyedTable(spark, paths.table("state_counts"), STATE_COUNT_SCHEMA, ["state"])
+    table = KeyedTable(spark, paths.table("state_records"), STATE_RECORDS, ["state", "record_id"])
     raw = read_stream(spark, tweets_source, TWEETS_SCHEMA, max_files_per_trigger)
     parsed = parse_tweets(raw)
     rejected = _quarantine_stream(parsed.rejected, paths)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         joined = batch.join(lookup, batch["geo"] == lookup["city"])
-        table.merge(joined.groupBy("state").agg(F.count("*").alias("cnt")), batch_id)
-
-    if redelivery_horizon is None:
-        first_seen = parsed.rows.select("record_id", "geo").dropDuplicates(["record_id"])
-    else:
-        first_seen = (
-            parsed.rows.select("record_id", "geo", "received_at")
-            .withWatermark("received_at", redelivery_horizon)
-            .dropDuplicatesWithinWatermark(["record_id"])
-            .select("record_id", "geo")
-        )
+        table.merge(joined.select("state", "record_id", F.lit(1).alias("deliveries")), batch_id)
+
     counts = (
-        first_seen.writeStream.foreachBatch(publish)
+        parsed.rows.select("record_id", "geo").writeStream.foreachBatch(publish)
         .option("checkpointLocation", paths.checkpoint("state_counts"))
         .trigger(availableNow=True)
         .start()
     )
     _run(counts)
     _run(rejected)
-    return table
+    return table.read().groupBy("state").agg(F.count("*").alias("cnt"))
 
 
 def streaming_tweets_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live distinct-record counts per state over the tweet feed: ``state, cnt``."""
     paths = StreamPaths(work_path(spark, "stream-tweets-per-state"))
-    table = run_state_count_stream(
-        spark, table_path(data_dir, "tweets"), table_path(data_dir, "city_states"), paths
-    )
-    return table.read()
+    return run_state_count_stream(spark, table_path(data_dir, "tweets"), table_path(data_dir, "city_states"), paths)
 
 
 # --- hourly windows ---------------------------------------------------------------
@@ -187,15 +174,15 @@ def run_hourly_stream(
     cities_path: str,
     paths: StreamPaths,
     max_files_per_trigger: int | None = None,
-) -> KeyedTable:
-    """Distinct records per state and UTC hour of ``created_at`` into ``hourly_counts``.
+) -> DataFrame:
+    """Distinct records per state and UTC hour of ``created_at``: ``window_start, state, cnt``.
 
     Records received more than 48 hours after ``created_at`` are written to
-    the ``late_records`` side table and left out of the counts. De-duplication
-    state is bounded by a 48-hour event-time watermark on ``created_at``.
+    the ``late_records`` side table and left out of the counts. Every other
+    record counts, in whatever order and batch it arrives.
     """
     lookup = _lookup(spark, cities_path)
-    table = KeyedTable(spark, paths.table("hourly_counts"), HOURLY_SCHEMA, ["window_start", "state"])
+    table = KeyedTable(spark, paths.table("hourly_records"), HOURLY_RECORDS, ["window_start", "state", "record_id"])
     raw = read_stream(spark, tweets_source, TWEETS_SCHEMA, max_files_per_trigger)
     rows = parse_tweets(raw).rows.filter(F.col("created_at").isNotNull())
     late = hours_between("received_at", "created_at") > LATE_HOURS
@@ -211,30 +198,23 @@ def run_hourly_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         joined = batch.join(lookup, batch["geo"] == lookup["city"])
-        hourly = joined.groupBy(F.window("created_at", "1 hour").start.alias("window_start"), "state").agg(
-            F.count("*").alias("cnt")
-        )
-        table.merge(hourly, batch_id)
+        hour = F.window("created_at", "1 hour").start.alias("window_start")
+        table.merge(joined.select(hour, "state", "record_id", F.lit(1).alias("deliveries")), batch_id)
 
-    on_time = (
+    counts = (
         rows.filter(~late)
         .select("record_id", "geo", "created_at")
-        .withWatermark("created_at", f"{LATE_HOURS} hours")
-        .dropDuplicates(["record_id", "created_at"])
-    )
-    counts = (
-        on_time.writeStream.foreachBatch(publish)
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", paths.checkpoint("hourly_counts"))
         .trigger(availableNow=True)
         .start()
     )
     _run(counts)
     _run(late_query)
-    return table
+    return table.read().groupBy("window_start", "state").agg(F.count("*").alias("cnt"))
 
 
 def hourly_tweets_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly distinct-record counts per state over the streamed feed."""
     paths = StreamPaths(work_path(spark, "stream-hourly"))
-    table = run_hourly_stream(spark, table_path(data_dir, "tweets"), table_path(data_dir, "city_states"), paths)
-    return table.read()
+    return run_hourly_stream(spark, table_path(data_dir, "tweets"), table_path(data_dir, "city_states"), paths)

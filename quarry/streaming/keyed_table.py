@@ -1,29 +1,29 @@
-"""A folder-backed table of unique keys, kept current by batched merges.
+"""A folder-backed table of unique keys whose values add up over batches.
 
 Layout under ``root``::
 
-    base=<n>/       Parquet snapshot folded up to version n (one row per key)
-    d=<n>/          the aggregated rows of the batch that made version n
-    _log/<n>.json   commit record of version n: its base, its deltas, applied ids
-
-A merge writes only its batch's aggregated rows (``d=<n>``) and commits them by
-creating the log record under a temporary name and renaming it into place, so
-its cost follows the batch, not the table. Readers fold the base and the
-committed deltas with one aggregation by key. Every ``compact_every`` merges
-the deltas are folded into a new base instead, which keeps reads short.
-Folders without a commit record (an interrupted merge) are never read, so
-readers never see a half-applied batch. Every merge records its batch id, and
-merging an id that is already applied does nothing, which makes a replayed
-streaming batch harmless.
-
-``mode="add"`` sums values per key across batches; ``mode="replace"`` keeps
-the value of the latest batch that carried the key. Null keys are grouped like
-any other key.
+    base-<id>/      Parquet snapshot, one row per key
+    delta-<id>/     the aggregated rows of one batch
+    _log/<n>.json   commit record of version n: its base, its deltas, applied batches
+
+A merge writes only its batch's aggregated rows, in a folder that no other writer
+uses, and commits them by creating the log record under a temporary name and
+renaming it into place. If another writer committed that version first, the merge
+fails and the table is as that writer left it. Readers fold the base and the
+committed deltas with one aggregation by key. Every ``compact_every`` merges the
+deltas are folded into a new base instead, which keeps reads short. Readers never
+see a half-applied batch.
+
+Merging a batch that is already applied does nothing, which makes a replayed
+streaming batch harmless. Streams number their batches in ascending order, so of
+numbered batches only the highest is recorded; named batches may come in any order
+and are recorded each. Null keys are grouped like any other key.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +31,6 @@ from pyspark.sql import types as T
 
 from quarry.runtime import FileSystem
 
-ADD = "add"
-REPLACE = "replace"
-
-_VERSION = "_version"
-
 
 class KeyedTable:
     def __init__(
@@ -44,19 +39,17 @@ class KeyedTable:
         root: str,
         schema: T.StructType,
         keys: list[str],
-        mode: str = ADD,
         compact_every: int = 8,
     ):
-        if mode not in (ADD, REPLACE):
-            raise ValueError(f"unknown merge mode {mode!r}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.values = [f.name for f in schema.fields if f.name not in self.keys]
-        self.mode = mode
         self.compact_every = max(1, compact_every)
         self.fs = FileSystem(spark, self.root)
+        self._made: set[str] = set()
+        self._folded: list[str] = []
 
     # -- commit records ----------------------------------------------------------
 
@@ -72,65 +65,65 @@ class KeyedTable:
     def _state(self) -> dict:
         v = self.version()
         if v == 0:
-            return {"version": 0, "base": None, "deltas": [], "applied": []}
+            return {"version": 0, "base": None, "deltas": [], "through": -1, "named": []}
         return self.fs.read_json(f"{self._log_dir()}/{v:08d}.json")
 
-    def applied(self) -> set[str]:
-        return set(self._state()["applied"])
-
     # -- reading -----------------------------------------------------------------
 
-    def _parts(self, state: dict) -> list[tuple[int, str]]:
-        parts = [(state["base"], f"{self.root}/base={state['base']}")] if state["base"] else []
-        return parts + [(d, f"{self.root}/d={d}") for d in state["deltas"]]
-
     def _fold(self, frames: list[DataFrame]) -> DataFrame:
         stacked = frames[0]
         for f in frames[1:]:
             stacked = stacked.unionByName(f)
-        if self.mode == ADD:
-            aggs = [F.sum(v).alias(v) for v in self.values]
-        else:
-            aggs = [F.max_by(v, _VERSION).alias(v) for v in self.values]
-        folded = stacked.groupBy(*self.keys).agg(*aggs)
+        folded = stacked.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
         return folded.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
-    def _frames(self, parts: list[tuple[int, str]]) -> list[DataFrame]:
-        return [
-            self.spark.read.schema(self.schema).parquet(path).withColumn(_VERSION, F.lit(v))
-            for v, path in parts
-        ]
+    def _frames(self, state: dict) -> list[DataFrame]:
+        names = [state["base"]] * bool(state["base"]) + state["deltas"]
+        return [self.spark.read.schema(self.schema).parquet(f"{self.root}/{name}") for name in names]
 
     def read(self) -> DataFrame:
         """The committed table, one row per key."""
         state = self._state()
-        parts = self._parts(state)
-        if not parts:
+        frames = self._frames(state)
+        if not frames:
             return self.spark.createDataFrame([], self.schema)
-        if len(parts) == 1 and state["base"]:
-            return self.spark.read.schema(self.schema).parquet(parts[0][1])
-        return self._fold(self._frames(parts))
+        return self._fold(frames) if state["deltas"] else frames[0]
 
     # -- writing -----------------------------------------------------------------
 
     def merge(self, batch: DataFrame, batch_id: str | int) -> bool:
         """Merge ``batch`` into the table; returns False if the id was applied before."""
-        batch_id = str(batch_id)
         state = self._state()
-        applied = set(state["applied"])
-        if batch_id in applied:
+        numbered = isinstance(batch_id, int)
+        if batch_id <= state["through"] if numbered else batch_id in state["named"]:
             return False
-        nxt = state["version"] + 1
-        incoming = self._fold([batch.select(*self.keys, *self.values).withColumn(_VERSION, F.lit(nxt))])
-        if len(state["deltas"]) + 1 >= self.compact_every:
-            frames = self._frames(self._parts(state)) + [incoming.withColumn(_VERSION, F.lit(nxt))]
-            self._fold(frames).write.mode("overwrite").parquet(f"{self.root}/base={nxt}")
-            record = {"version": nxt, "base": nxt, "deltas": []}
+        record = state | {"version": state["version"] + 1}
+        if numbered:
+            record["through"] = batch_id
+        else:
+            record["named"] = [*state["named"], batch_id]
+        frames = [batch.select(*self.keys, *self.values)]
+        compact = len(state["deltas"]) + 1 >= self.compact_every
+        name = f"{'base' if compact else 'delta'}-{uuid.uuid4().hex}"
+        if compact:
+            frames += self._frames(state)
+            record |= {"base": name, "deltas": []}
         else:
-            incoming.write.mode("overwrite").parquet(f"{self.root}/d={nxt}")
-            record = {"version": nxt, "base": state["base"], "deltas": state["deltas"] + [nxt]}
-        record["batch"] = batch_id
-        record["applied"] = sorted(applied | {batch_id})
+            record["deltas"] = [*state["deltas"], name]
+        self._fold(frames).write.parquet(f"{self.root}/{name}")
         self.fs.mkdirs(self._log_dir())
-        self.fs.write_text_atomically(f"{self._log_dir()}/{nxt:08d}.json", json.dumps(record))
+        self.fs.write_text_atomically(f"{self._log_dir()}/{record['version']:08d}.json", json.dumps(record))
+        self._made.add(name)
+        if compact:
+            self._remove_folded([state["base"], *state["deltas"]])
         return True
+
+    def _remove_folded(self, names: list[str | None]) -> None:
+        """Remove what the last but one base replaced, so that running readers keep their folders.
+
+        Only folders that this object wrote are removed.
+        """
+        for name in self._folded:
+            self.fs.delete(f"{self.root}/{name}")
+            self._made.discard(name)
+        self._folded = [name for name in names if name in self._made]

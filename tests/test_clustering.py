@@ -90,3 +90,24 @@ def test_feature_means_match_python(spark):
     means = {r.dim: r.m for r in cells.groupBy("dim").agg(F.avg("v").alias("m")).collect()}
     xs = [float(line.split()[1].split(":")[1]) for line in lines]
     assert means[0] == pytest.approx(sum(xs) / len(xs))
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_clusters_agree_with_the_labels(spark, request, folder):
+    """The labels mark two compact clouds, so clusters, sizes, centres and cost follow from them."""
+    data = request.getfixturevalue(folder)
+    rows = C.cluster_assignments(spark, data).collect()
+    pts = {r.line_id: (r.label, r.features) for r in C.libsvm_parse(spark, data).collect()}
+    agree = sum((r.label == 1) == (r.cluster == rows[0].cluster) for r in rows) / len(rows)
+    assert max(agree, 1 - agree) >= 0.99
+    by_label = {}
+    for label, features in pts.values():
+        by_label.setdefault(label, []).append(features)
+    means = {label: [sum(d) / len(d) for d in zip(*own)] for label, own in by_label.items()}
+    cost = sum((x - m) ** 2 for label, own in by_label.items() for f in own for x, m in zip(f, means[label]))
+    assert C.clustering_cost(spark, data).first().wssse == pytest.approx(cost, rel=0.02)
+    centres = {}
+    for r in C.cluster_centers(spark, data).collect():
+        centres.setdefault(r.cluster, {})[r.dim] = r.value
+    for mean in means.values():
+        assert any(all(abs(c[d] - m) <= 0.05 for d, m in enumerate(mean)) for c in centres.values())

@@ -14,6 +14,7 @@ from quarry.plans.iteration import (
     prepare_weights,
     resumable_pagerank,
 )
+from quarry.sinks.text import read_number_tuples, write_tuples
 from quarry.sources.adjacency import parse_adjacency
 from quarry.sources.ranks import parse_rank_lines
 
@@ -120,11 +121,32 @@ def test_strict_contributions_name_the_unseeded_source(spark):
     trans = g.transitions(adjacency(spark, ["1 2", "2 1", "7 1"]).rows)
     seeds = spark.createDataFrame([(1, 0.5), (2, 0.5)], "node_id bigint, rank double")
     with pytest.raises(Exception, match="edge source 7 has no seed rank"):
-        g.strict_contributions(trans, seeds).collect()
+        g.strict_contributions(trans, seeds)
     ok = g.strict_contributions(g.transitions(adjacency(spark, ["1 2", "2 1"]).rows), seeds)
     assert ok.count() == 2
 
 
+def test_a_step_over_an_empty_vector_is_empty(spark):
+    weights = g.rank_weights(g.transitions(adjacency(spark, ["1 2"]).rows))
+    empty = spark.createDataFrame([], "node_id bigint, rank double")
+    assert g.rank_step(weights, empty, 0).count() == 0
+
+
+def test_a_shorter_run_returns_only_its_own_steps(spark, tmp_out):
+    store = RankSnapshots(spark, tmp_out, column="iteration", offset=-1)
+    ranks = spark.createDataFrame([(1, 0.15)], "node_id bigint, rank double")
+    for step in range(1, 5):
+        store.write(step, ranks)
+    assert sorted(r.iteration for r in store.steps(2).collect()) == [0, 1]
+
+
+def test_number_tuples_are_written_without_quotes(spark, tmp_out):
+    ranks = spark.createDataFrame([(10, 1e-9), (2, 0.15)], "node_id bigint, rank double")
+    write_tuples(ranks, f"{tmp_out}/t", [F.col("node_id")], "node_id", "rank", single_file=True)
+    assert [r.value for r in spark.read.text(f"{tmp_out}/t").collect()] == ["(2, 0.15)", "(10, 1.0E-9)"]
+    assert [tuple(r) for r in read_number_tuples(spark, f"{tmp_out}/t").collect()] == [(2, 0.15), (10, 1e-9)]
+
+
 def test_resume_after_a_stop_and_a_half_written_step(spark, tmp_out):
     adj = adjacency(spark, FIVE + ["6 1 2 3"]).rows
     trans = g.transitions(adj)

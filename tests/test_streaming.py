@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.streaming.feeds import StreamPaths, run_hourly_stream, run_state_count_stream, run_word_count_stream
-from quarry.streaming.keyed_table import REPLACE, KeyedTable
+from quarry.streaming.keyed_table import KeyedTable
 from quarry.streaming.upsert import merge_word_counts, word_count_table
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
@@ -25,15 +26,6 @@ def test_merge_adds_inserts_and_ignores_a_replayed_batch(spark, tmp_out):
     assert table.merge(spark.createDataFrame([("a", 10), ("c", 3), (None, 1), ("a", 1)], SCHEMA), 2)
     assert not table.merge(spark.createDataFrame([("a", 100)], SCHEMA), 2)
     assert table_rows(table) == sorted([("a", 12), ("b", 2), ("c", 3), (None, 6)], key=repr)
-    assert table.applied() == {"1", "2"}
-
-
-def test_replace_mode_overwrites_values(spark, tmp_out):
-    table = KeyedTable(spark, f"{tmp_out}/t", SCHEMA, ["k"], mode=REPLACE, compact_every=3)
-    for i, rows in enumerate([[("a", 1), ("b", 2)], [("a", 7)], [("c", 3)], [("b", 9)]]):
-        table.merge(spark.createDataFrame(rows, SCHEMA), i)
-        assert table.read().count() == len({r[0] for r in table_rows(table)})
-    assert table_rows(table) == [("a", 7), ("b", 9), ("c", 3)]
 
 
 def test_compaction_keeps_the_sums(spark, tmp_out):
@@ -91,25 +83,12 @@ def test_state_counts_count_a_redelivered_record_once(spark, tmp_out):
     batches = [[tweet(1, "A"), tweet(2, "B"), (3, TS, "{broken")], [tweet(1, "A"), tweet(4, "A")]]
     write_parts(spark, src, batches, schema)
     paths = StreamPaths(f"{tmp_out}/stream")
-    table = run_state_count_stream(spark, f"{src}/*", cities, paths, max_files_per_trigger=1)
-    assert dict(table_rows(table)) == {"S": 2, "T": 1}
+    counts = run_state_count_stream(spark, f"{src}/*", cities, paths, max_files_per_trigger=1)
+    assert {r.state: r.cnt for r in counts.collect()} == {"S": 2, "T": 1}
     rejected = spark.read.parquet(paths.table("rejected_payloads")).collect()
     assert [r.record_id for r in rejected] == [3]
 
 
-def test_state_counts_with_a_redelivery_horizon(spark, tmp_out):
-    schema = "record_id bigint, received_at timestamp, payload string"
-    src = f"{tmp_out}/tweets"
-    cities = f"{tmp_out}/cities"
-    spark.createDataFrame([("A", "S")], "city string, state string").write.parquet(cities)
-    write_parts(spark, src, [[tweet(1, "A"), tweet(2, "A")], [tweet(1, "A"), tweet(3, "A")]], schema)
-    paths = StreamPaths(f"{tmp_out}/stream")
-    table = run_state_count_stream(
-        spark, f"{src}/*", cities, paths, max_files_per_trigger=1, redelivery_horizon="4 days"
-    )
-    assert dict(table_rows(table)) == {"S": 3}
-
-
 def test_hourly_counts_set_late_records_aside(spark, tmp_out):
     schema = "record_id bigint, received_at timestamp, payload string"
     src = f"{tmp_out}/tweets"
@@ -119,8 +98,40 @@ def test_hourly_counts_set_late_records_aside(spark, tmp_out):
     rows = [tweet(1, "A"), tweet(2, "A", created="2026-04-03T11:59:59Z"), tweet(3, "A", received=late_received), tweet(1, "A")]
     write_parts(spark, src, [rows], schema)
     paths = StreamPaths(f"{tmp_out}/stream")
-    table = run_hourly_stream(spark, f"{src}/*", cities, paths)
-    got = [(r.window_start, r.state, r.cnt) for r in table.read().collect()]
+    counts = run_hourly_stream(spark, f"{src}/*", cities, paths)
+    got = [(r.window_start, r.state, r.cnt) for r in counts.collect()]
     assert got == [(datetime.datetime(2026, 4, 3, 11, 0, 0), "S", 2)]
     late = spark.read.parquet(paths.table("late_records")).collect()
     assert [r.record_id for r in late] == [3]
+
+
+def test_hourly_counts_keep_records_in_any_order(spark, tmp_out):
+    schema = "record_id bigint, received_at timestamp, payload string"
+    spark.createDataFrame([("A", "S")], "city string, state string").write.parquet(f"{tmp_out}/cities")
+    future = tweet(9, "A", created="2099-01-01T00:10:00Z")
+    parts = [[future, tweet(1, "A")], [tweet(2, "A", created="2026-04-01T12:30:00Z"), tweet(1, "A")], [tweet(3, "A")]]
+    write_parts(spark, f"{tmp_out}/tweets", parts, schema)
+    counts = run_hourly_stream(spark, f"{tmp_out}/tweets/*", f"{tmp_out}/cities", StreamPaths(f"{tmp_out}/s"), max_files_per_trigger=1)
+    got = {r.window_start: r.cnt for r in counts.collect()}
+    hour = datetime.datetime
+    assert got == {hour(2099, 1, 1): 1, hour(2026, 4, 1, 12): 1, hour(2026, 4, 3, 11): 2}
+
+
+def test_a_writer_with_an_old_state_changes_nothing(spark, tmp_out):
+    first, second = (KeyedTable(spark, f"{tmp_out}/t", SCHEMA, ["k"]) for _ in range(2))
+    old = second._state()
+    first.merge(spark.createDataFrame([("a", 1)], SCHEMA), 0)
+    second._state = lambda: old
+    with pytest.raises(RuntimeError):
+        second.merge(spark.createDataFrame([("a", 100)], SCHEMA), 1)
+    assert table_rows(first) == [("a", 1)]
+
+
+def test_the_commit_record_does_not_grow_with_numbered_batches(spark, tmp_out):
+    table = KeyedTable(spark, f"{tmp_out}/t", SCHEMA, ["k"], compact_every=2)
+    sizes = []
+    for i in range(6):
+        table.merge(spark.createDataFrame([("a", 1)], SCHEMA), i)
+        sizes.append(len(str(table._state())))
+    assert sizes[1] == sizes[3] == sizes[5]
+    assert len([n for n in table.fs.list_names(table.root) if n.startswith("base")]) <= 2

@@ -51,9 +51,9 @@ def test_space_tokens_remove_only_one_trailing_cr(spark):
 
 
 def test_word_counts_known_answer(spark):
-    df = lines_df(spark, ["hadoop spark hadoop pig", "spark hive hadoop", "hbase pig spark hadoop"])
+    df = lines_df(spark, ["rain sun rain", "", "sun fog rain snow", "rain"])
     got = {r.word: r.cnt for r in word_counts(tokens(df, keep=())).collect()}
-    assert got == {"hadoop": 4, "spark": 3, "pig": 2, "hive": 1, "hbase": 1}
+    assert got == {"rain": 4, "sun": 2, "fog": 1, "snow": 1}
 
 
 def test_case_and_punctuation_are_kept_exactly(spark):
@@ -135,7 +135,12 @@ def test_heavy_hitters_stay_within_their_error_bound(spark):
     bound = len(words) / (capacity + 1)
     assert "hot" in est
     for w, c in est.items():
-        assert exact[w] - bound <= c <= exact[w]
+        assert abs(exact[w] - c) <= bound
+
+
+def test_heavy_hitters_of_equally_frequent_words(spark):
+    df = spark.range(20000).select(F.concat(F.lit("w"), "id").alias("word"))
+    assert sketches.heavy_hitters(df, 30).count() == 30
 
 
 def test_approx_distinct_within_ten_percent(spark):

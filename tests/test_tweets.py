@@ -29,14 +29,24 @@ def test_only_complete_json_objects_parse(spark):
         '[{"user": "a"}]',
         '"just text"',
         '{"user": "a"} trailing',
+        '{"user": "a"} {"user": "b"}',
+        '{"user": "a"} junk}',
+        '{"user": "a"}}',
+        '{"user": NaN}',
         '{"user": "\\u00e9t\\u00e9", "tweet": "line\\nbreak", "lang": "xx", "reply_to": {"id": 1}}',
     ]
     parsed = parse_tweets(feed(spark, payloads))
     rows = {r.record_id: r for r in parsed.rows.collect()}
-    assert sorted(rows) == [0, 7]
+    assert sorted(rows) == [0, 11]
     assert rows[0].created_at == datetime.datetime(2026, 4, 3, 12, 33, 10)
-    assert rows[7].user == "été" and rows[7].tweet == "line\nbreak" and rows[7].geo is None
-    assert sorted(r.record_id for r in parsed.rejected.collect()) == [1, 2, 3, 4, 5, 6]
+    assert rows[11].user == "été" and rows[11].tweet == "line\nbreak" and rows[11].geo is None
+    assert sorted(r.record_id for r in parsed.rejected.collect()) == list(range(1, 11))
+
+
+def test_created_at_may_have_fractions_of_a_second(spark):
+    # A payload made up for the test.
+    row = parse_tweets(feed(spark, ['{"created_at": "2026-04-03T12:33:10.5Z"}'])).rows.first()
+    assert row.created_at == datetime.datetime(2026, 4, 3, 12, 33, 10, 500000)
 
 
 def test_unreadable_created_at_becomes_null(spark):
