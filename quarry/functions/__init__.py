@@ -4,8 +4,6 @@ from quarry.functions.numbers import (
     DECIMAL_PATTERN,
     decimal_value,
     int64_value,
-    is_decimal,
-    is_int64,
 )
 from quarry.functions.text import (
     TEXT_SEPARATORS,
@@ -24,8 +22,6 @@ __all__ = [
     "decimal_value",
     "hashtags",
     "int64_value",
-    "is_decimal",
-    "is_int64",
     "space_tokens",
     "strip_one_trailing_cr",
     "token_runs",

@@ -27,16 +27,8 @@ def int64_value(c: Column | str) -> Column:
     return F.when(c.rlike(INT64_PATTERN), c.try_cast("bigint"))
 
 
-def is_int64(c: Column | str) -> Column:
-    return int64_value(c).isNotNull()
-
-
 def decimal_value(c: Column | str) -> Column:
     """The token as the nearest double, or null unless it is a finite decimal."""
     c = _col(c)
     v = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
-
-
-def is_decimal(c: Column | str) -> Column:
-    return decimal_value(c).isNotNull()

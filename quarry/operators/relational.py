@@ -1,4 +1,4 @@
-"""Lookup joins and grouped counts.
+"""Lookup joins and previews.
 
 A lookup (dimension) table is broadcast only after its row count has been
 checked against a bound; larger lookups fall back to a shuffle join, where
@@ -45,16 +45,6 @@ def lookup_join(
     return joined.select(*cols)
 
 
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "cnt") -> DataFrame:
-    """Rows per group; null keys form their own group."""
-    return df.groupBy(*keys).agg(F.count("*").alias(name))
-
-
-def count_distinct_by(df: DataFrame, keys: Sequence[str], value: str, name: str = "cnt") -> DataFrame:
-    """Distinct non-null ``value`` per group."""
-    return df.groupBy(*keys).agg(F.count_distinct(value).alias(name))
-
-
 def preview(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows in a fixed order, repeatable across runs."""
     return df.orderBy(*order).limit(n)
