@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k
-from quarry.runtime import ensure_parallelism, read_table, work_path
+from quarry.runtime import FileSystem, ensure_parallelism, output_folder, output_path, read_table, work_path
 from quarry.sources.libsvm import ParsedPoints, parse_libsvm
 
 K = 2
@@ -26,6 +26,8 @@ SEED = 1
 MAX_ITER = 20
 MIN_DIVISIBLE = 1.0
 SWEEP = range(2, 7)
+#: Marks a model folder whose writing ended.
+SAVED = "_saved"
 
 
 # --- points and model -------------------------------------------------------------
@@ -94,7 +96,7 @@ def _fitted(spark: SparkSession, data_dir: str, k: int = K):
 def libsvm_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid points ``line_id, label, features``; malformed lines written aside."""
     pts = svm_points(spark, data_dir)
-    pts.rejected.write.mode("overwrite").parquet(work_path(spark, "libsvm-rejected"))
+    pts.rejected.write.parquet(output_path(spark, "libsvm-rejected"))
     return pts.rows
 
 
@@ -167,20 +169,43 @@ def bisecting_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_cluster_model_job(spark: SparkSession, points: DataFrame, model_path: str, k: int = K) -> DataFrame:
     """Fit the model, save it to ``model_path`` and describe its leaves.
 
-    Returns ``cluster, size, center`` where ``size`` counts the points the
+    Fails if ``model_path`` exists. Returns ``cluster, size, center`` where ``size`` counts the points the
     model assigns to the leaf.
     """
     model = fit_bisecting(points, k)
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     sizes = assign(model, points).groupBy("cluster").agg(F.count("*").alias("size"))
     return centers(spark, model).join(sizes, "cluster", "left").select(
         "cluster", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"), "center"
     )
 
 
+def _models_of(spark: SparkSession, data_dir: str) -> str:
+    """Name of the output that holds the models fitted on the present files of ``svm_lines``."""
+    files = read_table(spark, data_dir, "svm_lines").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    version = files.distinct().agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
+    return f"bisecting-models/{version or 'empty'}"
+
+
 def fit_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the k = 2 model; one row per leaf: ``cluster, size, center``."""
-    return fit_cluster_model_job(spark, svm_points(spark, data_dir).rows, work_path(spark, "bisecting-model"))
+    """Fit the k = 2 model and save it in the output folder; one row per leaf: ``cluster, size, center``.
+
+    :func:`saved_cluster_model` finds it again.
+    """
+    path = output_path(spark, _models_of(spark, data_dir))
+    leaves = fit_cluster_model_job(spark, svm_points(spark, data_dir).rows, path)
+    FileSystem(spark, path).write_text_atomically(f"{path}/{SAVED}", "")
+    return leaves
+
+
+def saved_cluster_model(spark: SparkSession, data_dir: str) -> str | None:
+    """Path of the newest model that :func:`fit_cluster_model` saved for this table, if there is one."""
+    folder = f"{output_folder(spark)}/{_models_of(spark, data_dir)}"
+    fs = FileSystem(spark, folder)
+    complete = [name for name in fs.list_names(folder) if fs.exists(f"{folder}/{name}/{SAVED}")]
+    return f"{folder}/{max(complete)}" if complete else None
 
 
 def score_with_saved_model(model_path: str, points: ParsedPoints) -> DataFrame:
@@ -198,11 +223,10 @@ def score_with_saved_model(model_path: str, points: ParsedPoints) -> DataFrame:
 
 
 def score_points_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the model, then score every valid point with the loaded copy."""
-    path = work_path(spark, "bisecting-model")
-    pts = svm_points(spark, data_dir)
-    fit_cluster_model_job(spark, pts.rows, path)
-    return score_with_saved_model(path, pts)
+    """Score every valid point with the saved model; only if there is none yet, one is fitted first."""
+    if not saved_cluster_model(spark, data_dir):
+        fit_cluster_model(spark, data_dir)
+    return score_with_saved_model(saved_cluster_model(spark, data_dir), svm_points(spark, data_dir))
 
 
 def cluster_tree(spark: SparkSession, model_path: str) -> DataFrame:

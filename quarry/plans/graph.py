@@ -30,7 +30,7 @@ from quarry.plans.iteration import (
     prepare_weights,
     resumable_pagerank,
 )
-from quarry.runtime import cut_lineage, ensure_parallelism, read_table, work_path
+from quarry.runtime import cut_lineage, ensure_parallelism, output_path, read_table, work_path
 from quarry.sinks.text import read_number_tuples, write_adjacency, write_rank_folder, write_tuples
 from quarry.sources.adjacency import parse_adjacency, read_adjacency_text
 from quarry.sources.common import Parsed, read_text_lines
@@ -87,7 +87,7 @@ def _with(*ctes: str, recursive: bool = False) -> str:
 def adjacency_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed adjacency rows ``line_id, src, neighbors``; invalid lines written aside."""
     parsed = adjacency(spark, data_dir)
-    parsed.write_rejected(work_path(spark, "adjacency-rejected"))
+    parsed.write_rejected(output_path(spark, "adjacency-rejected"))
     return parsed.rows
 
 
@@ -97,7 +97,7 @@ ADJACENCY_PARSE_SQL = _with(ADJACENCY_CTE) + "\nSELECT line_id, src, neighbors F
 def rank_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted seed ranks ``node_id, rank``; invalid and repeated-id lines written aside."""
     parsed = seeds(spark, data_dir)
-    parsed.write_rejected(work_path(spark, "rank-rejected"))
+    parsed.write_rejected(output_path(spark, "rank-rejected"))
     return parsed.rows
 
 
@@ -191,17 +191,20 @@ WHERE src NOT IN (SELECT dst FROM e) GROUP BY src"""
 
 def merged_adjacency_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Rewrite adjacency text files with one ``src dst1 dst2 ...`` line per source."""
-    merged = g.merged_adjacency(read_adjacency_text(spark, input_path).rows)
-    write_adjacency(merged, output_path)
-    return merged
+    write_adjacency(g.merged_adjacency(read_adjacency_text(spark, input_path).rows), output_path)
+    return _merged_lines(spark, output_path)
+
+
+def _merged_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Adjacency text that has one line per source: ``src, neighbors, out_degree``."""
+    return read_adjacency_text(spark, path).rows.select("src", "neighbors", F.size("neighbors").cast("bigint").alias("out_degree"))
 
 
 def merged_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per source with all of its targets, sorted, written as adjacency text."""
-    merged = g.merged_adjacency(adjacency(spark, data_dir).rows)
     out = work_path(spark, "merged-adjacency")
-    write_adjacency(merged, out)
-    return g.merged_adjacency(parse_adjacency(read_text_lines(spark, out)).rows)
+    write_adjacency(g.merged_adjacency(adjacency(spark, data_dir).rows), out)
+    return _merged_lines(spark, out)
 
 
 MERGED_ADJACENCY_SQL = _with(ADJACENCY_CTE) + """
@@ -291,19 +294,29 @@ SELECT (SELECT CAST(count(DISTINCT dst) AS BIGINT) FROM e) AS distinct_targets,
 def rank_seed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of how the seed rank file covers the graph."""
     raw = read_table(spark, data_dir, "rank_lines")
-    classified = classify_rank_lines(raw)
-    parsed_ids = classified.filter(F.col("node_id").isNotNull())
-    accepted = seeds(spark, data_dir).rows
+    # Lines that don't parse share the null id.
+    listed = classify_rank_lines(raw).groupBy("node_id").agg(F.count("*").alias("lines"))
     adj = adjacency(spark, data_dir).rows
-    nodes = g.distinct_targets(adj).union(adj.select(F.col("src").alias("node_id"))).distinct()
-    with_targets = adj.filter(F.size("neighbors") > 0).select(F.col("src").alias("node_id")).distinct()
-    return spark.range(1).select(
-        (raw.agg(F.count("*")).scalar() - classified.agg(F.count("*")).scalar()).alias("blank_lines"),
-        classified.filter(F.col("node_id").isNull()).agg(F.count("*")).scalar().alias("invalid_lines"),
-        parsed_ids.groupBy("node_id").count().filter("count >= 2").agg(F.count("*")).scalar().alias("repeated_ids"),
-        accepted.agg(F.count("*")).scalar().alias("seed_ids"),
-        with_targets.join(accepted, "node_id", "left_anti").agg(F.count("*")).scalar().alias("unseeded_sources"),
-        accepted.join(nodes, "node_id", "left_anti").agg(F.count("*")).scalar().alias("seeds_outside_graph"),
+    source = F.struct(F.col("src").alias("node_id"), (F.size("neighbors") > 0).alias("links"))
+    targets = F.transform("neighbors", lambda d: F.struct(d.alias("node_id"), F.lit(False).alias("links")))
+    nodes = adj.select(F.inline(F.concat(F.array(source), targets))).groupBy("node_id").agg(F.max("links").alias("links"))
+    known = F.col("node_id").isNotNull()
+    seeded = known & F.coalesce(F.col("lines") == 1, F.lit(False))
+    summary = listed.join(nodes, "node_id", "full_outer").agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("filled_lines"),
+        F.coalesce(F.sum(F.when(~known, F.col("lines"))), F.lit(0)).alias("invalid_lines"),
+        F.count_if(known & (F.col("lines") >= 2)).alias("repeated_ids"),
+        F.count_if(seeded).alias("seed_ids"),
+        F.count_if(F.col("links") & ~seeded).alias("unseeded_sources"),
+        F.count_if(seeded & F.col("links").isNull()).alias("seeds_outside_graph"),
+    )
+    return summary.select(
+        (raw.agg(F.count("*")).scalar() - F.col("filled_lines")).alias("blank_lines"),
+        "invalid_lines",
+        "repeated_ids",
+        "seed_ids",
+        "unseeded_sources",
+        "seeds_outside_graph",
     )
 
 

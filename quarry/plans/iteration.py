@@ -18,6 +18,8 @@ than step by step, while a long chain makes planning slower with every step.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,7 +156,11 @@ class RankSnapshots:
         return f"{self.root}/{self.column}={step_no + self.offset}"
 
     def write(self, step_no: int, ranks: DataFrame) -> DataFrame:
-        ranks.select("node_id", "rank").write.mode("overwrite").parquet(self.folder(step_no))
+        """Write a step; an earlier run's folder in its place is kept under a name that Spark doesn't read."""
+        folder = self.folder(step_no)
+        if self.fs.exists(folder):
+            self.fs.rename(folder, f"{self.root}/_earlier-{self.column}-{step_no + self.offset}-{uuid.uuid4().hex[:8]}")
+        ranks.select("node_id", "rank").write.parquet(folder)
         return self.read(step_no)
 
     def read(self, step_no: int) -> DataFrame:

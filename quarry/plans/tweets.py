@@ -21,7 +21,7 @@ from quarry.operators import sketches
 from quarry.operators.ranking import top_k_per_group, top_k_with_position
 from quarry.operators.relational import bounded_broadcast, lookup_join, preview
 from quarry.operators.text import top_words_per_group, word_counts
-from quarry.runtime import ensure_parallelism, table_path, work_path
+from quarry.runtime import ensure_parallelism, output_path, table_path
 from quarry.sources.common import Parsed
 from quarry.sources.json_records import read_json
 from quarry.sources.tweets import hours_between, parse_tweets, read_city_states, read_tweets, utc_day
@@ -51,7 +51,7 @@ def distinct_records(parsed: DataFrame) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, parsed: Parsed, name: str) -> None:
-    parsed.write_rejected(work_path(spark, name))
+    parsed.write_rejected(output_path(spark, name))
 
 
 # DuckDB: parsed rows of the feed.
@@ -144,7 +144,7 @@ def unmatched_geo_values(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parsed_tweets(spark, data_dir).rows.filter(F.col("geo").isNotNull())
     known = bounded_broadcast(city_states(spark, data_dir).select(F.col("city").alias("geo")).filter("geo IS NOT NULL"))
     unmatched = parsed.join(known, "geo", "left_anti")
-    unmatched.write.mode("overwrite").parquet(work_path(spark, "unmatched-geo"))
+    unmatched.write.parquet(output_path(spark, "unmatched-geo"))
     return unmatched.groupBy("geo").agg(F.count("*").alias("cnt"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,21 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession) -> str:
+    """Where jobs leave what outlives them: rejected rows, late records and models.
+
+    The setting ``spark.quarry.output.dir`` names it; by default it is the
+    folder ``quarry`` in the session's warehouse.
+    """
+    chosen = spark.conf.get("spark.quarry.output.dir", None)
+    return (chosen or f"{spark.conf.get('spark.sql.warehouse.dir')}/quarry").rstrip("/")
+
+
+def output_path(spark: SparkSession, name: str) -> str:
+    """A fresh path ``<output folder>/<name>/<UTC time>-<random>``; the last in order is the newest."""
+    return f"{output_folder(spark)}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the reliable checkpoint folder and drop its lineage."""
     checkpoint_dir(df.sparkSession)
@@ -105,6 +121,10 @@ class FileSystem:
     def mkdirs(self, p: str) -> None:
         self._fs.mkdirs(self._path(p))
 
+    def rename(self, p: str, to: str) -> None:
+        if not self._fs.rename(self._path(p), self._path(to)):
+            raise RuntimeError(f"could not rename {p} to {to}")
+
     def delete(self, p: str) -> None:
         """Remove a file or folder; callers pass only what they made themselves."""
         self._fs.delete(self._path(p), True)

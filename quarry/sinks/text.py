@@ -2,7 +2,7 @@
 ``src dst1 dst2 ...`` adjacency lines and ``id<TAB>rank`` rank folders.
 
 All of them use Spark's text writer, so every task writes its own part file and
-nothing passes through the driver. A sorted output is sorted by a range
+nothing passes through the driver. A path that exists already is an error. A sorted output is sorted by a range
 partitioning, which keeps the part files in key order.
 """
 
@@ -27,8 +27,7 @@ def write_key_values(df: DataFrame, key: str, value: str, path: str) -> None:
         df.select(F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("value"), key)
         .orderBy(key)
         .select("value")
-        .write.mode("overwrite")
-        .text(path)
+        .write.text(path)
     )
 
 
@@ -72,7 +71,7 @@ def write_tuples(df: DataFrame, path: str, order: list[Column], word: str = "wor
     lines = df.orderBy(*order).select(tuple_line(word, cnt, quoted).alias("value"))
     if single_file:
         lines = lines.coalesce(1)
-    lines.write.mode("overwrite").text(path)
+    lines.write.text(path)
 
 
 def parse_tuple_line(line: str) -> tuple[str, int]:
@@ -104,11 +103,11 @@ def write_adjacency(df: DataFrame, path: str, src: str = "src", neighbors: str =
     """Write one ``src dst1 dst2 ...`` line per row."""
     line = F.concat_ws(" ", F.col(src).cast("string"), F.array_join(F.col(neighbors).cast("array<string>"), " "))
     line = F.when(F.size(neighbors) == 0, F.col(src).cast("string")).otherwise(line)
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.text(path)
 
 
 def write_rank_folder(ranks: DataFrame, path: str, node: str = "node_id", rank: str = "rank") -> None:
     """Write ``id<TAB>rank`` lines; doubles are printed so they read back exactly."""
     ranks.select(
         F.concat_ws("\t", F.col(node).cast("string"), F.col(rank).cast("string")).alias("value")
-    ).write.mode("overwrite").text(path)
+    ).write.text(path)

@@ -21,7 +21,7 @@ class Parsed(NamedTuple):
 
     def write_rejected(self, path: str) -> None:
         """Write the rejected rows as Parquet for review."""
-        self.rejected.write.mode("overwrite").parquet(path)
+        self.rejected.write.parquet(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

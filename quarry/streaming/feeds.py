@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.relational import bounded_broadcast
 from quarry.operators.text import tokens, word_counts
-from quarry.runtime import FileSystem, table_path, work_path
+from quarry.runtime import FileSystem, table_path, output_path
 from quarry.sources.tweets import TWEETS_SCHEMA, hours_between, parse_tweets, read_city_states
 from quarry.streaming.keyed_table import KeyedTable
 
@@ -103,7 +103,7 @@ def run_word_count_stream(
 
 def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts of the corpus read as a stream: ``word, cnt``."""
-    paths = StreamPaths(work_path(spark, "stream-word-counts"))
+    paths = StreamPaths(output_path(spark, "stream-word-counts"))
     return run_word_count_stream(spark, table_path(data_dir, "corpus_lines"), paths).read()
 
 
@@ -162,7 +162,7 @@ def run_state_count_stream(
 
 def streaming_tweets_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live distinct-record counts per state over the tweet feed: ``state, cnt``."""
-    paths = StreamPaths(work_path(spark, "stream-tweets-per-state"))
+    paths = StreamPaths(output_path(spark, "stream-tweets-per-state"))
     return run_state_count_stream(spark, table_path(data_dir, "tweets"), table_path(data_dir, "city_states"), paths)
 
 
@@ -216,5 +216,5 @@ def run_hourly_stream(
 
 def hourly_tweets_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly distinct-record counts per state over the streamed feed."""
-    paths = StreamPaths(work_path(spark, "stream-hourly"))
+    paths = StreamPaths(output_path(spark, "stream-hourly"))
     return run_hourly_stream(spark, table_path(data_dir, "tweets"), table_path(data_dir, "city_states"), paths)

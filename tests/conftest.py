@@ -32,6 +32,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.quarry.output.dir", tempfile.mkdtemp(prefix="quarry-test-output-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

@@ -74,6 +74,27 @@ def test_saved_model_scores_like_the_fitted_one(spark, tmp_out):
     assert sorted(r.cluster for r in tree if r.is_leaf) == [0, 1]
 
 
+def test_scoring_loads_the_model_that_the_fit_saved(spark, tmp_out, monkeypatch):
+    lines = spark.createDataFrame(list(enumerate(blob_lines())), "line_id bigint, line string")
+    lines.write.parquet(f"{tmp_out}/svm_lines.parquet")
+    assert C.saved_cluster_model(spark, tmp_out) is None
+    sizes = {r.cluster: r.size for r in C.fit_cluster_model(spark, tmp_out).collect()}
+
+    def no_fit(*_args, **_named):
+        raise AssertionError("scoring must not fit")
+
+    monkeypatch.setattr(C, "fit_bisecting", no_fit)
+    scored = C.score_points_with_saved_model(spark, tmp_out).groupBy("cluster").count().collect()
+    assert {r["cluster"]: r["count"] for r in scored} == sizes
+
+
+def test_a_saved_model_is_never_overwritten(spark, tmp_out):
+    pts = points(spark, blob_lines())
+    C.fit_cluster_model_job(spark, pts.rows, f"{tmp_out}/model")
+    with pytest.raises(Exception, match="exist"):
+        C.fit_cluster_model_job(spark, pts.rows, f"{tmp_out}/model")
+
+
 def test_scoring_rejects_points_of_another_dimension(spark, tmp_out):
     pts = points(spark, blob_lines())
     path = f"{tmp_out}/model"

@@ -140,6 +140,15 @@ def test_a_shorter_run_returns_only_its_own_steps(spark, tmp_out):
     assert sorted(r.iteration for r in store.steps(2).collect()) == [0, 1]
 
 
+def test_a_new_run_keeps_the_steps_it_replaces(spark, tmp_out):
+    store = RankSnapshots(spark, tmp_out)
+    for rank in (0.5, 0.25):
+        store.write(1, spark.createDataFrame([(1, rank)], "node_id bigint, rank double"))
+    assert [r["rank"] for r in spark.read.parquet(tmp_out).collect()] == [0.25]
+    earlier = [name for name in store.fs.list_names(tmp_out) if name.startswith("_earlier")]
+    assert [r["rank"] for name in earlier for r in spark.read.parquet(f"{tmp_out}/{name}").collect()] == [0.5]
+
+
 def test_number_tuples_are_written_without_quotes(spark, tmp_out):
     ranks = spark.createDataFrame([(10, 1e-9), (2, 0.15)], "node_id bigint, rank double")
     write_tuples(ranks, f"{tmp_out}/t", [F.col("node_id")], "node_id", "rank", single_file=True)
