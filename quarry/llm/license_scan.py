@@ -1,10 +1,11 @@
 """Licence scanning with a positional index of rare words, in DataFrame operations only.
 
 The index lists the words of known licence notices with their positions. Each
-document is reduced to its licence words and their positions. The rarest of these
-over the corpus (highest inverse document frequency) are looked up; a notice is a
-candidate where its words stand at the same distance from each other as in the
-document, and it counts as found if its mandatory key phrase is complete there.
+document is reduced to its licence words and their positions, and all of these are
+looked up. A notice is a candidate where its words stand at the same distance from
+each other as in the document, and it counts as found if its mandatory key phrase
+is complete there. Words that are rare over the corpus (high inverse document
+frequency) weigh more in its score.
 """
 
 from __future__ import annotations
@@ -35,8 +36,6 @@ NOTICES = [
 ]
 #: Words too common in ordinary text to be indexed.
 COMMON = {"a", "and", "any", "are", "as", "for", "in", "is", "of", "or", "that", "the", "this", "to", "use", "with"}
-#: Rarest licence words of a document that are looked up.
-LOOKED_UP = 12
 #: Score of a licence that only its name shows.
 NAMED = 0.5
 
@@ -103,9 +102,6 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     # One weight per indexed word.
     total = reduced.count()
     weights = {r["word"]: r["weight"] for r in held.select("word", F.log(1 + F.lit(total) / F.col("count")).alias("weight")).collect()}
-    rarest = [w for w, _ in sorted(weights.items(), key=lambda x: (-x[1], x[0]))]
-    order = F.array(*map(F.lit, rarest)) if rarest else F.array().cast("array<string>")
-    looked_up = F.slice(F.array_intersect(order, F.col("hits.word")), 1, LOOKED_UP)
     weighted = index.join(
         spark.createDataFrame([(w, float(weights.get(w, 0.0))) for w in {r[2] for r in _index_rows()}], "word string, weight double"), "word"
     )
@@ -113,14 +109,14 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     found = (
         reduced.where(F.size("hits") > 1)
-        .select("row_id", looked_up.alias("rare"), F.explode("hits").alias("hit"))
-        .select("row_id", "hit.*", F.array_contains("rare", F.col("hit.word")).alias("rare"))
+        .select("row_id", F.explode("hits").alias("hit"))
+        .select("row_id", "hit.*")
         # The index has a fixed number of rows.
         .join(F.broadcast(weighted), "word")
         .groupBy("row_id", "notice", "label", (F.col("at") - F.col("place")).alias("start"))
-        .agg(F.sum("weight").alias("matched"), F.count_if("key").alias("matched_keys"), F.max("rare").alias("rare"))
+        .agg(F.sum("weight").alias("matched"), F.count_if("key").alias("matched_keys"))
         .join(F.broadcast(wholes), "notice")
-        .where("rare and matched_keys = keys")
+        .where("matched_keys = keys")
         .groupBy("row_id")
         .agg(F.collect_set("label").alias("noticed"), F.max(F.least(F.lit(1.0), F.col("matched") / F.col("whole"))).alias("match"))
     )

@@ -53,6 +53,13 @@ def test_licences_by_name_and_notice(spark):
     assert license_scan.scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_a_long_notice_hides_no_other_licence(spark):
+    granted = next(text for _, text, _ in license_scan.NOTICES if text.startswith("permission is hereby"))
+    other = "Licensed under CC BY-NC 4.0."
+    got = license_scan.scan_licenses(documents(spark, [f"{granted}. {other}", other, other], "labels")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["cc-by-nc,mit", "cc-by-nc", "cc-by-nc"]
+
+
 def test_archives_are_read_by_ranges_of_any_size(spark, tmp_out):
     same = "<p>équal</p>" * 200
     pages = [(1, "u", same, 0), (2, "u v", "small", 0), (3, None, same, 0), (4, "u", None, 0), (5, "u", "small", 0), (None, "u", same, 0)]
