@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.runtime import read_table, ship_package
@@ -90,21 +90,29 @@ def _packed(texts: pa.Array) -> pa.Array:
     return pa.array([np.packbits(row).tobytes() if f else None for f, row in zip(found, rows, strict=True)], pa.binary())
 
 
+def _drawn(labelled: DataFrame) -> DataFrame:
+    """Draw SAMPLE different rows of each language, or all if there are fewer: lang and text."""
+    rows = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("doc_id", "text").alias("hash"))
+    # Twice as many as needed pass, as the count is an estimate and the draw varies.
+    parts = rows.groupBy("lang").agg((2.0 * SAMPLE / F.approx_count_distinct("hash")).alias("part"))
+    draw = F.pmod("hash", F.lit(1 << 30)) / float(1 << 30)
+    passed = rows.join(F.broadcast(parts), "lang").where(draw < F.col("part")).dropDuplicates(["lang", "hash"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    return passed.withColumn("place", place).where(F.col("place") <= SAMPLE).select("lang", "text")
+
+
 def language_model(labelled: DataFrame) -> Column:
     """Learn from ``labelled`` (doc_id, text, lang) and return a column expression over ``text``.
 
     It gives a struct of lang_pred and score: the most likely language and its
     share from 0 to 1, or ``und`` and 0 for a text that is null or has no letter,
-    and for every text if nothing was learned. SAMPLE texts of each language, or
-    all if there are fewer, are drawn by a hash of their doc_id; only their packed
-    n-gram bits reach the driver.
+    and for every text if nothing was learned. At most SAMPLE texts of each
+    language are drawn by a hash of doc_id and text, whatever ids are null or
+    repeated; only their packed n-gram bits reach the driver.
     """
     spark = labelled.sparkSession
     ship_package(spark)
-    labelled = labelled.where("lang is not null and text is not null")
-    counts = labelled.groupBy("lang").count().withColumn("part", F.lit(float(SAMPLE)) / F.col("count"))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = labelled.join(F.broadcast(counts), "lang").where(draw < F.col("part")).select("lang", F.arrow_udf(_packed, "binary")("text").alias("bits"))
+    drawn = _drawn(labelled).select("lang", F.arrow_udf(_packed, "binary")("text").alias("bits"))
     rows = [r for r in drawn.collect() if r["bits"]]
     model = None
     if rows:

@@ -107,6 +107,16 @@ def test_held_out_languages_are_recognised(spark):
     assert [r.p.lang_pred for r in unlearned] == ["und", "und"]
 
 
+def test_null_and_repeated_ids_do_not_enlarge_the_sample(spark, monkeypatch):
+    learned, fit = [], language_id.fit
+    monkeypatch.setattr(language_id, "fit", lambda rows, labels: learned.extend(labels) or fit(rows, labels))
+    word = lambda i: "".join("abcdefghij"[int(c)] for c in str(i))
+    rows = [(None, word(i), "aa") for i in range(1500)] + [(7, word(i), "bb") for i in range(1500)]
+    rows += [(8, "same", "cc")] * 1500 + [(i, word(i), "cc") for i in range(100, 120)]
+    language_id.language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [learned.count(x) for x in ("aa", "bb", "cc")] == [language_id.SAMPLE, language_id.SAMPLE, 21]
+
+
 def test_fingerprints_meet_the_next_document(spark):
     texts = ["one two three four five six seven", None, "x" * 9, "", "One two, three four five six seven"]
     got = minhash.fingerprint_documents(documents(spark, texts).repartition(4)).orderBy("doc_id").collect()
