@@ -5,10 +5,14 @@ word. Windows of a document and of a benchmark item that agree under one of the
 masks are a hit. Around a hit both texts are compared word by word, and the
 stretch with the best balance of equal and differing words is reported if it has
 enough equal words. So a passage is found though some of its words were replaced.
+
+An item too short for the masks is searched for as a whole, by all its words. In
+scripts that put no spaces between words, each character counts as a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +27,8 @@ from quarry.runtime import read_table, ship_package
 MASKS = ("111111", "1101100101", "1010011011", "11100010011")
 #: Equal words that a passage needs (all, for shorter benchmark items), and the cost of a differing one.
 LEAST_EQUAL, DIFFERING = 10, 2
-#: Shorter benchmark items are everyday phrases and aren't searched for.
-SHORTEST_ITEM = len(MASKS[0])
+#: Masks of items that have fewer words than any of MASKS: all their words count.
+WHOLE_MASKS = tuple("1" * n for n in range(1, len(MASKS[0])))
 #: Characters of benchmark text sent to the executors at a time.
 BLOCK_CHARS = 16_000_000
 
@@ -32,14 +36,27 @@ HIT = "array<struct<item_id: bigint, first_word: bigint, n_words: bigint, n_equa
 _FIELDS = ["item_id", "first_word", "n_words", "n_equal"]
 _FILTER_BITS = 22
 
+#: Characters of scripts without spaces (Thai, Lao, Tibetan, Burmese, Khmer, Japanese, Chinese), and their punctuation.
+_UNSPACED = re.compile(
+    "([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])"
+    "|[\u3000-\u3004\u3008-\u303f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+)
+
+
+def text_words(hasher: WordHasher, text: str | None) -> np.ndarray:
+    """Hashes of a text's words; characters of scripts without spaces are words of their own."""
+    if text and not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
+    return hasher.words(text)
+
 
-def seeds(words: np.ndarray, number: int) -> np.ndarray:
-    """Hashes of all windows of ``words`` under mask ``number``."""
-    mask = MASKS[number]
+def seeds(words: np.ndarray, mask: str) -> np.ndarray:
+    """Hashes of all windows of ``words`` under a mask."""
     n = len(words) - len(mask) + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    total = np.full(n, number + 1, np.uint64)
+    total = np.full(n, int(mask, 2), np.uint64)
     factor = 0x9E3779B97F4A7C15
     for at, counts in enumerate(mask):
         if counts == "1":
@@ -53,12 +70,14 @@ class SeedIndex:
 
     def __init__(self, items: list[tuple[int, str | None]]):
         hasher = WordHasher(PUNCTUATION)
-        self._items = [(i, hasher.words(text)) for i, text in items]
-        self._items = [(i, words) for i, words in self._items if len(words) >= SHORTEST_ITEM]
+        self._items = [(i, text_words(hasher, text)) for i, text in items]
+        whole = {len(mask): mask for mask in WHOLE_MASKS}
+        masks = [(whole[len(words)],) if len(words) in whole else MASKS for _, words in self._items]
+        self._masks = sorted({mask for own in masks for mask in own})
         parts = [
             (found, np.full(len(found), k), np.arange(len(found)))
             for k, (_, words) in enumerate(self._items)
-            for found in (seeds(words, m) for m in range(len(MASKS)))
+            for found in (seeds(words, mask) for mask in masks[k])
         ]
         hashes, owners, places = (np.concatenate([p[i] for p in parts] or [np.empty(0, np.int64)]) for i in range(3))
         order = np.argsort(hashes, kind="stable")
@@ -70,9 +89,12 @@ class SeedIndex:
         """The best passage of each benchmark item that a document's words hold."""
         best: dict[int, tuple[int, int, int]] = {}
         tried = set()
-        for m in range(len(MASKS)):
-            own = seeds(words, m)
-            for at in np.flatnonzero(self._filter[own >> np.uint64(64 - _FILTER_BITS)]).tolist():
+        for mask in self._masks:
+            own = seeds(words, mask)
+            places = np.flatnonzero(self._filter[own >> np.uint64(64 - _FILTER_BITS)])
+            if mask in WHOLE_MASKS:  # the first place of each says all
+                places = places[np.unique(own[places], return_index=True)[1]]
+            for at in places.tolist():
                 low, high = np.searchsorted(self._hashes, own[at], "left"), np.searchsorted(self._hashes, own[at], "right")
                 for k in range(low, high):
                     owner, shift = int(self._owners[k]), at - int(self._places[k])
@@ -103,7 +125,7 @@ def _finder(index) -> Column:
         hasher = WordHasher(PUNCTUATION)
         kind = pa.list_(pa.struct([(name, pa.int64()) for name in _FIELDS]))
         for part in texts:
-            yield pa.array([index.value.find(hasher.words(t)) for t in part.to_pylist()], kind)
+            yield pa.array([index.value.find(text_words(hasher, t)) for t in part.to_pylist()], kind)
 
     return find.asNondeterministic()(F.col("text").cast("string"))
 
@@ -127,8 +149,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """List the benchmark passages in ``documents``, one row per document and item.
 
     Returns doc_id, item_id, first_word (of the passage, words of the document
-    from 0), n_words and n_equal. Documents without text and items shorter than
-    SHORTEST_ITEM words have no rows; repeated documents have theirs each.
+    from 0), n_words and n_equal. Documents and items without words have no rows;
+    repeated documents have theirs each. An item of fewer than LEAST_EQUAL words
+    is found only where all of them stand, a single word wherever it stands.
     """
     found = None
     for finder in passage_finders(benchmark):

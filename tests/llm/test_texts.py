@@ -89,6 +89,17 @@ def test_benchmark_passages_survive_replaced_words(spark):
     assert decontamination.benchmark_overlaps(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    items = [(1, "Who was first?"), (2, "水の沸点は何度ですか？"), (3, "เมืองหลวงอยู่ที่ไหน"), (4, "..."), (5, "why")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [
+        "They asked: who was first? Who was first!", "who was the first", "問題：水の沸点は何度ですか。百度です", "水の沸点は百度です", "ถามว่าเมืองหลวงอยู่ที่ไหนครับ", "whys, why", "...",
+    ]
+    got = decontamination.benchmark_overlaps(documents(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 2, 3, 3), (2, 2, 2, 10, 10), (4, 3, 6, 19, 19), (5, 5, 1, 1, 1)]
+    assert {r.doc_id for r in decontamination.without_benchmark_passages(documents(spark, texts), benchmark).collect()} == {1, 3, 6}
+
+
 def test_held_out_languages_are_recognised(spark):
     rng = random.Random(9)
     sounds = {"aa": ["bra", "ko", "lu", "ti"], "bb": ["ße", "gru", "näch", "po"], "cc": ["ñi", "vez", "qua", "do"]}
