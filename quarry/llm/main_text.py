@@ -34,10 +34,20 @@ UNNESTED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 BOILERPLATE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "fieldset"}
 CONTENT_TAGS = {"article", "main"}
 BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "alert", "dialog", "menu", "menubar"}
+_BOILERPLATE = (
+    r"(?:ads?|advert[^\W_]*|sponsor[^\W_]*|promo[^\W_]*|banner|menu|nav[^\W_]*|breadcrumbs?|sidebar|footer|header|cookies?|consent|"
+    r"notices?|popup|modal|overlay|comments?|replies|respond|disqus|share|sharing|social|related|recommend[^\W_]*|newsletter|"
+    r"subscribe|login|signup|widget|toolbar|pagination|copyright|legal)"
+)
+#: Words that say where such a part stands, and words for what it consists of.
+_PLACE = r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|sticky|fixed|mobile|user|reader|post|article|entry|blog|google|div|js)"
+_PIECE = (
+    r"(?:areas?|bars?|blocks?|body|box|buttons?|columns?|containers?|content|form|icons?|inner|items?|links?|lists?|media|message|outer|panel|"
+    r"posts?|articles?|stories|section|slots?|text|thread|title|units?|widgets?|wrap|wrapper|\d[^\W_]*)"
+)
+#: Whole names made of such words. Others only mention a part, as has-sidebar and comments-open do.
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|footer|header|cookies?|consent|"
-    r"notices?|popup|modal|overlay|comments?|replies|respond|disqus|share|sharing|social|related|recommend\w*|newsletter|"
-    r"subscribe|login|signup|widget|toolbar|pagination|copyright|legal)(?=$|[\s_-])",
+    rf"(?:^|(?<=\s))(?:{_PLACE}[_-]+)*+{_BOILERPLATE}(?=[\s_-]|$)(?:[_-]+(?:{_BOILERPLATE}|{_PLACE}|{_PIECE})(?=[\s_-]|$))*+(?=\s|$)",
     re.IGNORECASE,
 )
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story|text|body)(?=$|[\s_-])", re.IGNORECASE)
@@ -70,12 +80,16 @@ def _element(tag: str, attributes: str, number: int) -> Element:
         for kind, *values in _NAMED.findall(attributes):
             value = next((v for v in values if v), "")
             role, names = (value.lower(), names) if kind.lower() == "role" else (role, f"{names} {value}")
-    whole = tag in ("html", "body")  # their class names describe the page, not a part of it
+    if tag in ("html", "body"):  # their class names describe the page, not a part of it
+        names = ""
+    others, named = BOILERPLATE_NAMES.subn("", names) if names else ("", 0)
+    article = tag in CONTENT_TAGS or role in ("main", "article")
+    # A name can't make an article boilerplate. But a comment that is one gets no credit for it either.
     return Element(
         tag,
         number,
-        tag in BOILERPLATE_TAGS or role in BOILERPLATE_ROLES or (not whole and bool(BOILERPLATE_NAMES.search(names))),
-        tag in CONTENT_TAGS or role in ("main", "article") or (not whole and bool(CONTENT_NAMES.search(names))),
+        tag in BOILERPLATE_TAGS or role in BOILERPLATE_ROLES or (bool(named) and not article),
+        (article and not named) or bool(CONTENT_NAMES.search(others)),
     )
 
 

@@ -153,6 +153,27 @@ def test_main_text_leaves_boilerplate_out():
     assert main_text.main_text("<div><p>" + "plain words of a page without names " * 9) != ""
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        'article class="post category-legal"', 'main class="content has-sidebar"', 'article class="post comments-open"',
+        'article class="legal"', 'div class="has-sidebar"', 'div role="main" id="promo"', 'div class="content-sidebar-wrap"',
+    ],
+)
+def test_names_that_mention_boilerplate_cost_no_text(wrapper):
+    paragraphs = "<p>First paragraph of the page's own text.</p><p>Short one.</p>"
+    page = f"<body><{wrapper}>{paragraphs}</{wrapper.split()[0]}><footer>Imprint</footer></body>"
+    assert main_text.main_text(page) == "First paragraph of the page's own text. Short one."
+
+
+@pytest.mark.parametrize("name", ["site-footer", "cookie-consent", "comment-list", "sidebar_left", "related-posts", "main-nav", "ad-300x250", "widget-area"])
+def test_compound_boilerplate_names_are_known(name):
+    text = "Words that stand beside the article and are long enough to look like it."
+    assert main_text.main_text(f'<article><p>Own text of the page.</p></article><div class="{name}"><p>{text}</p></div>') == "Own text of the page."
+    inner = f'<div class="{name}"><article class="comment-body"><p>{text}</p></article></div>'
+    assert main_text.main_text(f"<article><p>Own text of the page.</p></article>{inner}") == "Own text of the page."
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_minimum_cut_matches_all_labellings(seed):
     rng = random.Random(seed)
