@@ -1,8 +1,8 @@
-"""Connected components of a link table, computed with joins-free Spark rounds."""
+"""Connected components of a link table, in rounds of star steps."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.runtime import cut_lineage
@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     and an id without links has no row. Each round re-hangs neighbours on
     smaller neighbours (alternating large-star and small-star steps), so the
     number of rounds grows with the logarithm of the longest chain, and a round
-    never makes more rows than there are links and ids.
+    never makes more rows than there are links and ids. An id's smallest
+    neighbour is an aggregate, so the links of a hub are never sorted in one task.
     """
     a, b = (F.col(c) for c in links.columns[:2])
     edges = cut_lineage(
@@ -33,16 +34,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang each id's larger neighbours on its smallest neighbour."""
+    """Hang each id's larger neighbours on its smallest neighbour, or on itself if that is smaller."""
     both = edges.union(edges.select("v", "u"))
-    low = F.least("u", F.min("v").over(Window.partitionBy("u")))
-    return both.select("u", "v", low.alias("m")).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    larger = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+    return larger.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each id and its smaller neighbours on the smallest of them."""
-    low = F.min("v").over(Window.partitionBy("u"))
-    near = edges.select("u", "v", low.alias("m"))
-    return (
-        near.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u != v").distinct()
-    )
+    low = edges.groupBy("u").agg(F.min("v").alias("m"))
+    smaller = edges.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return smaller.union(low).distinct()
