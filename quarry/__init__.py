@@ -7,7 +7,7 @@ The package is organised by role:
 * ``quarry.operators`` DataFrame-to-DataFrame building blocks
 * ``quarry.sinks``     writers for text outputs (TSV, tuple lines, adjacency, rank folders)
 * ``quarry.plans``     complete jobs: each takes a session and a data folder
-* ``quarry.streaming`` Structured Streaming jobs and the keyed upsert table
+* ``quarry.streaming`` Structured Streaming jobs and their stored batches
 """
 
 __all__ = ["functions", "operators", "plans", "sinks", "sources", "streaming"]

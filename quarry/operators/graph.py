@@ -53,15 +53,16 @@ def in_degrees(edge_df: DataFrame) -> DataFrame:
     return edge_df.groupBy(F.col("dst").alias("node_id")).agg(F.count("*").alias("in_degree"))
 
 
-def in_link_index(trans: DataFrame) -> DataFrame:
+def in_link_index(trans: DataFrame, spread: int = 1) -> DataFrame:
     """Each target's weighted in-links: ``dst, in_links array<struct<src, p>>``.
 
-    The list is sorted by ``src`` then ``p``. A hub's whole list is one row, so
-    this is an inspection and export format; ranking never builds it.
+    Lists are sorted by ``src`` then ``p``. By default a hub's whole list is one
+    row, as exports need it; with a ``spread`` it is dealt to that many rows by
+    source, so no task builds it. Ranking never uses the index.
     """
-    return trans.groupBy("dst").agg(
-        F.array_sort(F.collect_list(F.struct("src", "p"))).alias("in_links")
-    )
+    part = F.pmod(F.xxhash64("src"), F.lit(spread))
+    listed = trans.groupBy("dst", part.alias("part")) if spread > 1 else trans.groupBy("dst")
+    return listed.agg(F.array_sort(F.collect_list(F.struct("src", "p"))).alias("in_links")).select("dst", "in_links")
 
 
 def flatten_in_links(index: DataFrame) -> DataFrame:
@@ -90,28 +91,31 @@ def rank_weights(trans: DataFrame) -> DataFrame:
     return trans.groupBy("src", "dst").agg(F.sum("p").alias("w"))
 
 
-def contributions(trans: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Edges whose source holds a rank, with ``contribution = p * rank(src)``.
+def contributions(adj: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Edges whose source holds a rank: ``line_id, pos, src, dst, contribution``, that is ``p * rank(src)``.
 
-    Edges from unranked sources drop out.
+    Edges from unranked sources drop out. Degrees and ranks are joined to lines,
+    not to edges; the lines' targets are unnested last.
     """
-    r = ranks.select(F.col("node_id").alias("src"), "rank")
-    return trans.join(r, "src").select(
-        "line_id", "pos", "src", "dst", (F.col("p") * F.col("rank")).alias("contribution")
+    with_targets = adj.filter(F.size("neighbors") > 0)
+    ranked = with_targets.join(out_degrees(with_targets), "src").join(ranks.select(F.col("node_id").alias("src"), "rank"), "src")
+    share = (F.lit(1.0) / F.col("out_degree") * F.col("rank")).alias("contribution")
+    return ranked.select("line_id", "src", F.posexplode("neighbors").alias("pos", "dst"), share).select(
+        "line_id", "pos", "src", "dst", "contribution"
     )
 
 
-def strict_contributions(trans: DataFrame, ranks: DataFrame) -> DataFrame:
+def strict_contributions(adj: DataFrame, ranks: DataFrame) -> DataFrame:
     """As :func:`contributions`, but an edge whose source has no rank is an error.
 
     The sources are checked before anything is returned, so the error comes up
     whatever is later read from the result. It names one such source.
     """
-    ranked = ranks.select(F.col("node_id").alias("src"))
-    missing = trans.select("src").distinct().join(ranked, "src", "left_anti").first()
+    sources = adj.filter(F.size("neighbors") > 0).select("src")
+    missing = sources.join(ranks.select(F.col("node_id").alias("src")), "src", "left_anti").first()
     if missing:
         raise ValueError(f"edge source {missing['src']} has no seed rank")
-    return contributions(trans, ranks)
+    return contributions(adj, ranks)
 
 
 def incoming_mass(contrib: DataFrame) -> DataFrame:

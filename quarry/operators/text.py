@@ -11,7 +11,7 @@ import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +99,10 @@ def tfidf_top_terms(word_counts_per_file: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("source_file", "word", "tf", "df", "score")
 
 
+#: ASCII characters of the Unicode categories P*.
+_ASCII_PUNCTUATION = r"""[!"#%&'()*,\-./:;?@\[\\\]_{}]"""
+
+
 def _normalize_word(word: str) -> str:
     folded = unicodedata.normalize("NFC", word).lower()
     start, end = 0, len(folded)
@@ -115,17 +119,65 @@ def normalize_words(words: pd.Series) -> pd.Series:
     return words.map(_normalize_word)
 
 
-def normalized_word_counts(exact_counts: DataFrame) -> DataFrame:
-    """Merge exact word counts whose words agree after normalisation.
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _normalize_word_lists(lists: pd.Series) -> pd.Series:
+    return lists.map(lambda words: None if words is None else [_normalize_word(w) for w in words])
+
+
+def normalized_tokens(text_col: str = "line") -> Column:
+    """The whitespace tokens of a text, each as :func:`normalized_word_counts` normalises it.
+
+    Tokens keep their places, so those that become empty stay as empty strings.
+    Texts of ASCII characters alone are done by built-in functions; only the
+    others pass through Python.
+    """
+    own = whitespace_tokens(text_col)
+    plain = F.col(text_col).rlike(r"^\p{ASCII}*\z")
+    simple = F.transform(own, lambda w: F.regexp_replace(F.lower(w), f"^{_ASCII_PUNCTUATION}+|{_ASCII_PUNCTUATION}+\\z", ""))
+    return F.when(plain, simple).otherwise(_normalize_word_lists(F.when(~plain, own)))
+
+
+def with_normalized_tokens(lines: DataFrame, keep: Sequence[str], text_col: str = "line") -> DataFrame:
+    """``keep...`` and ``words``, the normalised tokens; lines without any token are left out."""
+    ship_package(lines.sparkSession)
+    words = lines.where(F.col(text_col).isNotNull()).select(*keep, normalized_tokens(text_col).alias("words"))
+    return words.where(F.size("words") > 0)
+
+
+def neighbour_pairs(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """Every word with the next one of its line: ``first_word, second_word``; empty words are skipped."""
+    words = F.filter("words", lambda w: w != "")
+    last = F.greatest(F.size("words") - 1, F.lit(0))
+    own = with_normalized_tokens(lines, [], text_col).select(words.alias("words"))
+    pairs = F.arrays_zip(F.slice("words", 1, last).alias("first_word"), F.slice("words", 2, last).alias("second_word"))
+    return own.select(F.inline(pairs)).toDF("first_word", "second_word")
+
+
+def collocations(pair_counts: DataFrame) -> DataFrame:
+    """``first_word, second_word, cnt`` with ``lift``, how far the count exceeds that of chance.
+
+    Each word's share is summed from the pair counts, so a very common word costs
+    one row per neighbour. The counts are read several times; pass them materialised.
+    """
+    total = pair_counts.agg(F.sum("cnt").cast("double")).scalar()
+    for side in ("first", "second"):
+        marginal = pair_counts.groupBy(f"{side}_word").agg(F.sum("cnt").alias(f"{side}_cnt"))
+        pair_counts = pair_counts.join(marginal, f"{side}_word")
+    lift = F.col("cnt") * total / (F.col("first_cnt").cast("double") * F.col("second_cnt"))
+    return pair_counts.select("first_word", "second_word", "cnt", lift.alias("lift"))
+
+
+def normalized_word_counts(exact_counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Merge exact word counts, within ``keys`` groups, whose words agree after normalisation.
 
     Normalising runs once per distinct word, after the exact counts have been
     aggregated, so the Python step sees the vocabulary and not every occurrence.
     Words that normalise to the empty string are dropped.
     """
     ship_package(exact_counts.sparkSession)
-    normalized = exact_counts.select(normalize_words("word").alias("word"), "cnt")
+    normalized = exact_counts.select(*keys, normalize_words("word").alias("word"), "cnt")
     return (
         normalized.filter(F.length("word") > 0)
-        .groupBy("word")
+        .groupBy(*keys, "word")
         .agg(F.sum("cnt").alias("cnt"))
     )

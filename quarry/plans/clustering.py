@@ -13,6 +13,7 @@ broadcast because its size is bounded by ``k``.
 from __future__ import annotations
 
 from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +122,29 @@ def clustering_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return wssse(assign(model, pts.rows), centers(spark, model))
 
 
+def mean_silhouette(assigned: DataFrame) -> float | None:
+    """Mean silhouette of clustered points by squared Euclidean distance.
+
+    A point's mean distance to a cluster follows from the cluster's sums and
+    squared norms, so no two points are compared. Null unless there are two clusters.
+    """
+    if assigned.select("cluster").distinct().limit(2).count() < 2:
+        return None
+    evaluator = ClusteringEvaluator(
+        featuresCol="vector", predictionCol="cluster", metricName="silhouette", distanceMeasure="squaredEuclidean"
+    )
+    # Distances don't change with the origin; near the points they lose no digits to large norms.
+    origin = F.array(*map(F.lit, assigned.first().features))
+    near = assigned.withColumn("features", F.zip_with("features", origin, lambda x, o: x - o))
+    return evaluator.evaluate(_with_vector(near))
+
+
+def clustering_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well separated the clusters of the k = 2 fit are, in one row: ``silhouette``."""
+    pts, model = _fitted(spark, data_dir)
+    return spark.createDataFrame([(mean_silhouette(assign(model, pts.rows)),)], "silhouette double")
+
+
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per cluster: ``cluster, points``."""
     return cluster_assignments(spark, data_dir).groupBy("cluster").agg(F.count("*").alias("points"))

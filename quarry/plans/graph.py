@@ -30,6 +30,7 @@ from quarry.plans.iteration import (
     prepare_weights,
     resumable_pagerank,
 )
+from quarry.plans.reachability import biggest_hub, distances, edges_that_keep_flowing, strong_groups
 from quarry.runtime import cut_lineage, ensure_parallelism, output_path, read_table, work_path
 from quarry.sinks.text import read_number_tuples, write_adjacency, write_rank_folder, write_tuples
 from quarry.sources.adjacency import parse_adjacency, read_adjacency_text
@@ -38,6 +39,8 @@ from quarry.sources.ranks import classify_rank_lines, parse_rank_lines
 
 ITERATIONS = 30
 CONSTANT_START = 0.2
+#: Rows that a hub's in-links are spread over in a stored index.
+HUB_ROWS = 16
 
 
 # --- inputs -----------------------------------------------------------------------
@@ -143,11 +146,13 @@ SELECT dst, list({'src': src, 'p': p} ORDER BY src, p) AS in_links FROM t GROUP
 
 
 def in_links_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elements of the in-link index as ``src, dst, p`` rows.
+    """The in-link index, stored and read back as weighted edges: ``src, dst, p``.
 
-    They are the weighted edges themselves, so no target's list is built.
+    Hubs' lists are spread over several rows, so none is built whole.
     """
-    return g.transitions(adjacency(spark, data_dir).rows).select("src", "dst", "p")
+    path = work_path(spark, "in-link-index")
+    g.in_link_index(g.transitions(adjacency(spark, data_dir).rows), spread=HUB_ROWS).write.parquet(path)
+    return g.flatten_in_links(spark.read.parquet(path))
 
 
 IN_LINKS_FLATTENED_SQL = _with(ADJACENCY_CTE) + "\nSELECT src, dst, p FROM t"
@@ -164,6 +169,43 @@ SELECT dst AS node_id, CAST(count(*) AS BIGINT) AS in_degree FROM e GROUP BY dst
 ORDER BY in_degree DESC, node_id LIMIT 20"""
 
 
+def link_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links to follow from the biggest hub to each node that it reaches: ``node_id, hops``."""
+    edges = g.edges(adjacency(spark, data_dir).rows)
+    return distances(edges, biggest_hub(edges))
+
+
+# UNION drops a pair (node, hops) found twice; the bound on hops ends cycles.
+LINK_DISTANCES_SQL = _with(ADJACENCY_CTE, recursive=True) + """,
+u AS (SELECT DISTINCT src, dst FROM e),
+h AS (SELECT dst AS node_id FROM e GROUP BY dst ORDER BY count(*) DESC, dst LIMIT 1),
+reach(node_id, hops) AS (
+  SELECT node_id, 0 FROM h
+  UNION SELECT u.dst, hops + 1 FROM reach JOIN u ON u.src = reach.node_id WHERE hops < 40)
+SELECT node_id, CAST(min(hops) AS INTEGER) AS hops FROM reach GROUP BY node_id"""
+
+
+def link_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages can reach one another, and which keep a rank: ``node_id, core_id, core_size, keeps_rank``.
+
+    A page that no other can reach and be reached by is a group of its own.
+    Ranks come only from ranked pages, so those on a cycle or after one keep theirs.
+    """
+    adj = adjacency(spark, data_dir).rows
+    nodes = adj.select(F.explode(F.array_append("neighbors", F.col("src"))).alias("node_id")).distinct()
+    edges = cut_lineage(g.edges(adj).select("src", "dst").distinct())
+    lasting = edges_that_keep_flowing(edges).select(F.col("dst").alias("node_id"), F.lit(True).alias("lasting")).distinct()
+    groups = strong_groups(edges)
+    sizes = groups.groupBy("core_id").agg(F.count("*").alias("core_size"))
+    known = nodes.join(groups, "node_id", "left").join(sizes, "core_id", "left").join(lasting, "node_id", "left")
+    return known.select(
+        "node_id",
+        F.coalesce("core_id", "node_id").alias("core_id"),
+        F.coalesce("core_size", F.lit(1)).cast("bigint").alias("core_size"),
+        F.coalesce("lasting", F.lit(False)).alias("keeps_rank"),
+    )
+
+
 def dangling_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Targets that are the source of no valid line: ``node_id, in_edges``."""
     adj = adjacency(spark, data_dir).rows
@@ -331,17 +373,10 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM rt WHERE len(t) = 0) AS blank_lines
 
 # --- one step ---------------------------------------------------------------------
 
-def _uniform(spark: SparkSession, data_dir: str):
-    adj = adjacency(spark, data_dir).rows
-    trans = g.transitions(adj)
-    start, n = g.uniform_start(adj)
-    return adj, trans, start, n
-
-
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge contributions ``p * rank(src)`` under the uniform ``1/N`` start."""
-    _adj, trans, start, _n = _uniform(spark, data_dir)
-    return g.contributions(trans, start)
+    adj = adjacency(spark, data_dir).rows
+    return g.contributions(adj, g.uniform_start(adj)[0])
 
 
 RANK_CONTRIBUTIONS_SQL = _with(ADJACENCY_CTE) + """,
@@ -351,8 +386,7 @@ SELECT line_id, pos, src, dst, p * rank AS contribution FROM t JOIN r ON src = n
 
 def rank_contributions_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge contributions from the seed file; an unseeded edge source is an error."""
-    trans = g.transitions(adjacency(spark, data_dir).rows)
-    return g.strict_contributions(trans, seeds(spark, data_dir).rows)
+    return g.strict_contributions(adjacency(spark, data_dir).rows, seeds(spark, data_dir).rows)
 
 
 def incoming_mass(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,8 +400,9 @@ SELECT dst AS node_id, sum(contribution) AS mass FROM ({RANK_CONTRIBUTIONS_SQL})
 
 def rank_step_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """One damped step from the uniform start: ``0.85 * mass + 0.15 / N``."""
-    _adj, trans, start, n = _uniform(spark, data_dir)
-    mass = g.incoming_mass(g.contributions(trans, start))
+    adj = adjacency(spark, data_dir).rows
+    start, n = g.uniform_start(adj)
+    mass = g.incoming_mass(g.contributions(adj, start))
     return mass.select("node_id", g.damped(F.col("mass"), n).alias("rank"))
 
 
@@ -378,10 +413,9 @@ SELECT node_id, 0.85e0 * mass + (1 - 0.85e0) / n.n AS rank FROM m, n"""
 
 def seeded_rank_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """One damped step from the seed file, ``N`` = number of accepted seeds."""
-    trans = g.transitions(adjacency(spark, data_dir).rows)
     seed = seeds(spark, data_dir).rows
     n = seed.count()
-    mass = g.incoming_mass(g.contributions(trans, seed))
+    mass = g.incoming_mass(g.contributions(adjacency(spark, data_dir).rows, seed))
     return mass.select("node_id", g.damped(F.col("mass"), n).alias("rank"))
 
 

@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import blank_line, whitespace_tokens
 from quarry.operators import sketches
+from quarry.operators.inverted_index import read_index, write_index
 from quarry.operators.text import top_words as rank_words
 from quarry.operators.text import (
     SPACE,
     by_count_then_word,
+    collocations,
     file_vocabulary,
+    neighbour_pairs,
     normalized_word_counts as normalize_counts,
     tfidf_top_terms,
     tokens,
     top_words_per_group,
     word_counts,
 )
-from quarry.runtime import cut_lineage, ensure_parallelism, read_table, work_path
+from quarry.runtime import cut_lineage, ensure_parallelism, output_path, read_table, work_path
 from quarry.sinks.text import read_key_values, read_tuples, write_key_values, write_tuples
 from quarry.sources.common import read_text_lines
 
@@ -161,6 +164,46 @@ WHERE length(word) > 0 GROUP BY word
 """
 
 
+def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search index of the corpus, stored by word: ``word, line_id, source_file, line_no, positions``.
+
+    :func:`quarry.operators.inverted_index.look_up` reads single words from it.
+    """
+    path = output_path(spark, "inverted-index")
+    write_index(corpus(spark, data_dir), path)
+    return read_index(spark, path)
+
+
+NORMALIZED_TOKENS_CTE = r"""
+words AS (SELECT line_id, source_file, line_no, CAST(unnest(range(len(w))) AS INTEGER) AS pos,
+                 regexp_replace(lower(nfc_normalize(unnest(w))), '^\pP+|\pP+$', '', 'g') AS word
+          FROM (SELECT *, regexp_extract_all(line, '[^ \t\n\r\f]+') AS w FROM corpus_lines))
+"""
+
+INVERTED_INDEX_SQL = f"""
+WITH {NORMALIZED_TOKENS_CTE.strip()}
+SELECT word, line_id, source_file, line_no, list(pos ORDER BY pos) AS positions
+FROM words WHERE length(word) > 0 GROUP BY word, line_id, source_file, line_no
+"""
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of neighbouring words: ``first_word, second_word, cnt, lift``."""
+    counts = neighbour_pairs(corpus(spark, data_dir)).groupBy("first_word", "second_word").agg(F.count("*").alias("cnt"))
+    return collocations(cut_lineage(counts))
+
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH {NORMALIZED_TOKENS_CTE.strip()},
+follow AS (SELECT word AS first_word, lead(word) OVER (PARTITION BY line_id ORDER BY pos) AS second_word
+           FROM words WHERE length(word) > 0),
+c AS (SELECT first_word, second_word, count(*) AS cnt FROM follow WHERE second_word IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, sum(cnt) OVER () AS t, sum(cnt) OVER (PARTITION BY first_word) AS l,
+             sum(cnt) OVER (PARTITION BY second_word) AS r FROM c)
+SELECT first_word, second_word, CAST(cnt AS BIGINT) AS cnt, CAST(cnt AS DOUBLE) * t / (CAST(l AS DOUBLE) * r) AS lift FROM s
+"""
+
+
 # --- per-file profiles ------------------------------------------------------------
 
 def word_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,10 @@ from quarry.functions.text import hashtags, whitespace_tokens
 from quarry.operators import sketches
 from quarry.operators.ranking import top_k_per_group, top_k_with_position
 from quarry.operators.relational import bounded_broadcast, lookup_join, preview
+from quarry.operators.spelling import nearest_known
 from quarry.operators.text import top_words_per_group, word_counts
-from quarry.runtime import ensure_parallelism, output_path, table_path
+from quarry.operators.tweet_archive import TweetArchive
+from quarry.runtime import cut_lineage, ensure_parallelism, output_path, table_path
 from quarry.sources.common import Parsed
 from quarry.sources.json_records import read_json
 from quarry.sources.tweets import hours_between, parse_tweets, read_city_states, read_tweets, utc_day
@@ -154,6 +156,35 @@ UNMATCHED_GEO_VALUES_SQL = _with(
 )
 
 
+def geo_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city that each unmatched geo value most likely means: ``geo, cnt, city, changes``.
+
+    The city is at most one character away from the value, apart from case,
+    outer spaces and Unicode form; it is null if there is no such city.
+    """
+    cities = city_states(spark, data_dir).select("city").dropna()
+    counts = tweets_per_city(spark, data_dir).dropna(subset="geo")
+    unmatched = cut_lineage(counts.join(bounded_broadcast(cities.toDF("geo")), "geo", "left_anti"))
+    found = nearest_known(unmatched.select("geo"), cities).toDF("geo", "city", "changes")
+    return unmatched.join(found, "geo", "left")
+
+
+GEO_CORRECTIONS_SQL = f"""
+WITH u AS ({UNMATCHED_GEO_VALUES_SQL}),
+g AS (SELECT *, trim(lower(nfc_normalize(geo)), ' ') AS folded FROM u),
+c AS (SELECT DISTINCT city, trim(lower(nfc_normalize(city)), ' ') AS known FROM city_states WHERE city IS NOT NULL),
+m AS (SELECT geo, city, CASE WHEN folded = known THEN 0 ELSE 1 END AS changes FROM g JOIN c
+      ON folded <> '' AND known <> '' AND (folded = known
+        OR length(folded) = length(known) AND len(list_filter(range(1, length(known) + 1), lambda i: folded[i] <> known[i])) = 1
+        OR length(folded) = length(known) + 1
+           AND len(list_filter(range(1, length(folded) + 1), lambda i: folded[:i - 1] || folded[i + 1:] = known)) > 0
+        OR length(folded) + 1 = length(known)
+           AND len(list_filter(range(1, length(known) + 1), lambda i: known[:i - 1] || known[i + 1:] = folded)) > 0)),
+b AS (SELECT geo, city, changes, row_number() OVER (PARTITION BY geo ORDER BY changes, city) AS place FROM m)
+SELECT u.geo, u.cnt, b.city, CAST(b.changes AS INTEGER) AS changes FROM u LEFT JOIN b ON u.geo = b.geo AND b.place = 1
+"""
+
+
 def city_map_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities on two or more lookup rows: ``city, rows, states``."""
     cities = city_states(spark, data_dir).filter(F.col("city").isNotNull())
@@ -181,6 +212,24 @@ PREVIEW_TWEETS_SQL = _with(
 )
 
 
+# --- archive ----------------------------------------------------------------------
+
+def tweet_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tweets loaded into an archive by day, one month of arrivals at a time.
+
+    Returns the archive: ``record_id, received_at, user, geo, tweet, created_at, day``.
+    """
+    feed = read_tweets(spark, table_path(data_dir, "tweets"))
+    archive = TweetArchive(spark, output_path(spark, "tweet-archive"))
+    month = F.trunc(utc_day("received_at"), "month")
+    for row in feed.select(month.alias("month")).distinct().sort("month").collect():
+        archive.load(feed.where(month.eqNullSafe(F.lit(row.month))))
+    return archive.read()
+
+
+TWEET_ARCHIVE_SQL = _with("SELECT *, CAST(created_at AS DATE) AS day FROM d")
+
+
 # --- users, words and hashtags ----------------------------------------------------
 
 def top_users_by_tweets(spark: SparkSession, data_dir: str) -> DataFrame:

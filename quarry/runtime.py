@@ -8,7 +8,6 @@ folder would be lost with its executor.
 
 from __future__ import annotations
 
-import json
 import tempfile
 import uuid
 from datetime import UTC, datetime
@@ -118,37 +117,15 @@ class FileSystem:
     def is_file(self, p: str) -> bool:
         return self.exists(p) and bool(self._fs.getFileStatus(self._path(p)).isFile())
 
-    def mkdirs(self, p: str) -> None:
-        self._fs.mkdirs(self._path(p))
-
     def rename(self, p: str, to: str) -> None:
         if not self._fs.rename(self._path(p), self._path(to)):
             raise RuntimeError(f"could not rename {p} to {to}")
 
-    def delete(self, p: str) -> None:
-        """Remove a file or folder; callers pass only what they made themselves."""
-        self._fs.delete(self._path(p), True)
-
     def list_names(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self._path(p))]
 
-    def read_text(self, p: str) -> str:
-        stream = self._fs.open(self._path(p))
-        try:
-            reader = self._jvm.java.io.BufferedReader(
-                self._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
     def write_text_atomically(self, p: str, text: str) -> None:
         """Write a small file under a temporary name, then rename it into place.
 
@@ -165,9 +142,6 @@ class FileSystem:
             self._fs.delete(self._path(tmp), False)
             raise RuntimeError(f"could not commit {p}: it exists already")
 
-    def read_json(self, p: str):
-        return json.loads(self.read_text(p))
-
 
 _SHIPPED: set[str] = set()
 

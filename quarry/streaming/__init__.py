@@ -1 +1 @@
-"""Structured Streaming jobs and the keyed table they publish into."""
+"""Structured Streaming jobs and the batch folders they store their results in."""

@@ -1,16 +1,14 @@
 """Structured Streaming jobs over the corpus and the tweet feed.
 
-Each job reads a table folder (or a single Parquet file) as a file stream,
-keeps its progress and operator state in a checkpoint folder, and publishes
-its running result into a :class:`KeyedTable` after every micro-batch from
-``foreachBatch``. A micro-batch replayed after a restart carries the same
-batch id, and the table ignores an id it has already applied, so rows are
-counted exactly once across stops and restarts.
-
-Aggregation happens per micro-batch and is merged into the table, so the streams
-hold no state. The tweet jobs must count a redelivered record once, however late
-and in whatever order it comes: their stored table has a row per record, and the
-counts are taken from it.
+Each job reads a table folder (or a single Parquet file) as a file stream, keeps its
+progress in a checkpoint folder, and stores each micro-batch's aggregated rows from
+``foreachBatch`` (see :mod:`quarry.streaming.batches`). A micro-batch replayed after a
+restart carries the same batch id and is stored once, so rows are counted exactly once
+across stops and restarts.
+
+The streams hold no state. The tweet jobs must count a redelivered record once,
+however late and in whatever order it comes: what they store has a row per record, and
+the counts are taken from it.
 """
 
 from __future__ import annotations
@@ -23,21 +21,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.relational import bounded_broadcast
-from quarry.operators.text import tokens, word_counts
 from quarry.runtime import FileSystem, table_path, output_path
 from quarry.sources.tweets import TWEETS_SCHEMA, hours_between, parse_tweets, read_city_states
-from quarry.streaming.keyed_table import KeyedTable
+from quarry.streaming.batches import add_batch, read_batches
+from quarry.streaming.upsert import add_word_counts, stored_word_counts
 
-WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
 # One row per record and state that it counts for.
-STATE_RECORDS = T.StructType(
-    [
-        T.StructField("state", T.StringType()),
-        T.StructField("record_id", T.LongType()),
-        T.StructField("deliveries", T.LongType()),
-    ]
-)
-HOURLY_RECORDS = T.StructType([T.StructField("window_start", T.TimestampType()), *STATE_RECORDS.fields])
+STATE_RECORDS = "state string, record_id bigint"
+HOURLY_RECORDS = f"window_start timestamp, {STATE_RECORDS}"
 
 # Records received more than this long after they were written are late.
 LATE_HOURS = 48
@@ -78,17 +69,17 @@ def _run(query: StreamingQuery) -> None:
 
 def run_word_count_stream(
     spark: SparkSession, source: str, paths: StreamPaths, max_files_per_trigger: int | None = None
-) -> KeyedTable:
-    """Count whitespace tokens of a stream of corpus lines into ``word_counts``.
+) -> DataFrame:
+    """Count whitespace tokens of a stream of corpus lines into ``word_counts``: ``word, cnt``.
 
     Processes everything available, then stops; call again to pick up files
-    that arrived since. Returns the published table.
+    that arrived since.
     """
     schema = spark.read.parquet(source).schema
-    table = KeyedTable(spark, paths.table("word_counts"), WORD_COUNT_SCHEMA, ["word"])
+    table = paths.table("word_counts")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.merge(word_counts(tokens(batch, keep=())), batch_id)
+        add_word_counts(batch, table, batch_id)
 
     lines = read_stream(spark, source, schema, max_files_per_trigger).select("line")
     query = (
@@ -98,13 +89,13 @@ def run_word_count_stream(
         .start()
     )
     _run(query)
-    return table
+    return stored_word_counts(spark, table)
 
 
 def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts of the corpus read as a stream: ``word, cnt``."""
     paths = StreamPaths(output_path(spark, "stream-word-counts"))
-    return run_word_count_stream(spark, table_path(data_dir, "corpus_lines"), paths).read()
+    return run_word_count_stream(spark, table_path(data_dir, "corpus_lines"), paths)
 
 
 # --- tweets per state ---------------------------------------------------------------
@@ -140,14 +131,14 @@ def run_state_count_stream(
     that count to ``state_records``.
     """
     lookup = _lookup(spark, cities_path)
-    table = KeyedTable(spark, paths.table("state_records"), STATE_RECORDS, ["state", "record_id"])
+    table = paths.table("state_records")
     raw = read_stream(spark, tweets_source, TWEETS_SCHEMA, max_files_per_trigger)
     parsed = parse_tweets(raw)
     rejected = _quarantine_stream(parsed.rejected, paths)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         joined = batch.join(lookup, batch["geo"] == lookup["city"])
-        table.merge(joined.select("state", "record_id", F.lit(1).alias("deliveries")), batch_id)
+        add_batch(joined.select("state", "record_id").distinct(), table, batch_id)
 
     counts = (
         parsed.rows.select("record_id", "geo").writeStream.foreachBatch(publish)
@@ -157,7 +148,7 @@ def run_state_count_stream(
     )
     _run(counts)
     _run(rejected)
-    return table.read().groupBy("state").agg(F.count("*").alias("cnt"))
+    return read_batches(spark, table, STATE_RECORDS).groupBy("state").agg(F.count_distinct("record_id").alias("cnt"))
 
 
 def streaming_tweets_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +173,7 @@ def run_hourly_stream(
     record counts, in whatever order and batch it arrives.
     """
     lookup = _lookup(spark, cities_path)
-    table = KeyedTable(spark, paths.table("hourly_records"), HOURLY_RECORDS, ["window_start", "state", "record_id"])
+    table = paths.table("hourly_records")
     raw = read_stream(spark, tweets_source, TWEETS_SCHEMA, max_files_per_trigger)
     rows = parse_tweets(raw).rows.filter(F.col("created_at").isNotNull())
     late = hours_between("received_at", "created_at") > LATE_HOURS
@@ -199,7 +190,7 @@ def run_hourly_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         joined = batch.join(lookup, batch["geo"] == lookup["city"])
         hour = F.window("created_at", "1 hour").start.alias("window_start")
-        table.merge(joined.select(hour, "state", "record_id", F.lit(1).alias("deliveries")), batch_id)
+        add_batch(joined.select(hour, "state", "record_id").distinct(), table, batch_id)
 
     counts = (
         rows.filter(~late)
@@ -211,7 +202,8 @@ def run_hourly_stream(
     )
     _run(counts)
     _run(late_query)
-    return table.read().groupBy("window_start", "state").agg(F.count("*").alias("cnt"))
+    records = read_batches(spark, table, HOURLY_RECORDS)
+    return records.groupBy("window_start", "state").agg(F.count_distinct("record_id").alias("cnt"))
 
 
 def hourly_tweets_per_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,3 +132,25 @@ def test_clusters_agree_with_the_labels(spark, request, folder):
         centres.setdefault(r.cluster, {})[r.dim] = r.value
     for mean in means.values():
         assert any(all(abs(c[d] - m) <= 0.05 for d, m in enumerate(mean)) for c in centres.values())
+
+
+def test_silhouette_equals_the_all_pairs_value(spark):
+    rng = random.Random(1)
+    points = [(i, 1.0, int(i > 17), [1e6 + 3.0 * (i > 17) + rng.random(), rng.random()]) for i in range(30)]
+    points.append((99, 1.0, 2, [1e6 + 5.0, 5.0]))
+    distance = lambda p, q: sum((a - b) ** 2 for a, b in zip(p[3], q[3], strict=True))
+
+    def silhouette(rows):
+        total = 0.0
+        for p in rows:
+            means = {c: [distance(p, q) for q in rows if q is not p and q[2] == c] for c in {q[2] for q in rows}}
+            own = means.pop(p[2])
+            if own:
+                a, b = sum(own) / len(own), min(sum(d) / len(d) for d in means.values())
+                total += (b - a) / max(a, b)
+        return total / len(rows)
+
+    for rows in (points[:-1], points):
+        frame = spark.createDataFrame(rows, "line_id long, label double, cluster int, features array<double>")
+        assert C.mean_silhouette(frame) == pytest.approx(silhouette(rows), abs=1e-6)
+    assert C.mean_silhouette(frame.where("cluster = 0")) is None

@@ -85,7 +85,8 @@ def test_transition_probabilities_sum_to_one_per_source(spark):
 
 def test_in_link_index_round_trip(spark):
     trans = g.transitions(adjacency(spark, ["1 2 2 3", "2 3", "3 1 2"]).rows)
-    back = g.flatten_in_links(g.in_link_index(trans))
+    assert g.in_link_index(trans, spread=50).count() > g.in_link_index(trans).count()
+    back = g.flatten_in_links(g.in_link_index(trans, spread=50))
     assert sorted(_edge_key(r) for r in back.collect()) == sorted(_edge_key(r) for r in trans.collect())
 
 
@@ -118,11 +119,10 @@ def test_rank_file_rejects_repeated_ids_and_malformed_lines(spark):
 
 
 def test_strict_contributions_name_the_unseeded_source(spark):
-    trans = g.transitions(adjacency(spark, ["1 2", "2 1", "7 1"]).rows)
     seeds = spark.createDataFrame([(1, 0.5), (2, 0.5)], "node_id bigint, rank double")
     with pytest.raises(Exception, match="edge source 7 has no seed rank"):
-        g.strict_contributions(trans, seeds)
-    ok = g.strict_contributions(g.transitions(adjacency(spark, ["1 2", "2 1"]).rows), seeds)
+        g.strict_contributions(adjacency(spark, ["1 2", "2 1", "7 1"]).rows, seeds)
+    ok = g.strict_contributions(adjacency(spark, ["1 2", "2 1", "9"]).rows, seeds)
     assert ok.count() == 2
 
 

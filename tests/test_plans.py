@@ -7,6 +7,7 @@ import contextlib
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as g
+from quarry.operators.spelling import nearest_known
 from quarry.plans import graph, text, tweets
 from quarry.plans.iteration import pagerank, prepare_weights
 from quarry.runtime import cut_lineage
@@ -75,6 +76,19 @@ def test_rank_step_moves_ranks_not_edges(spark, sf_small):
     assert any(line.startswith("InMemoryTableScan") for line in nodes)
 
 
+def test_ranks_are_joined_to_lines_not_to_edges(spark, sf_small):
+    adj = graph.adjacency(spark, sf_small).rows
+    plan = g.contributions(adj, g.uniform_start(adj)[0])._jdf.queryExecution().optimizedPlan().toString()
+    unnested = next(i for i, line in enumerate(plan.splitlines()) if "posexplode" in line)
+    joins = [i for i, line in enumerate(plan.splitlines()) if "Join Inner" in line]
+    assert len(joins) == 2 and unnested < min(joins)
+
+
+def test_names_are_matched_without_a_cross_join(spark):
+    names = spark.createDataFrame([("Ulm",)], "name string")
+    assert "Cartesian" not in plan_of(nearest_known(names, names)) and "NestedLoop" not in plan_of(nearest_known(names, names))
+
+
 def test_parsers_run_after_the_spread_of_a_single_split(spark, sf_small):
     plan = graph.adjacency(spark, sf_small).rows._jdf.queryExecution().optimizedPlan().toString()
     generate_at = plan.index("Generate")

@@ -21,6 +21,8 @@ CASES = [
     ("top_words", text.top_words, text.TOP_WORDS_SQL),
     ("top_k_words_file", text.top_k_words_file, text.TOP_K_WORDS_SPACE_SQL),
     ("normalized_word_counts", text.normalized_word_counts, text.NORMALIZED_WORD_COUNTS_SQL),
+    ("inverted_index", text.inverted_index, text.INVERTED_INDEX_SQL),
+    ("word_collocations", text.word_collocations, text.WORD_COLLOCATIONS_SQL),
     ("word_counts_per_file", text.word_counts_per_file, text.WORD_COUNTS_PER_FILE_SQL),
     ("top_words_per_file", text.top_words_per_file, text.TOP_WORDS_PER_FILE_SQL),
     ("distinct_words_per_file", text.distinct_words_per_file, text.DISTINCT_WORDS_PER_FILE_SQL),
@@ -35,6 +37,7 @@ CASES = [
     ("in_link_index", graph.in_link_index, graph.IN_LINK_INDEX_SQL),
     ("in_links_flattened", graph.in_links_flattened, graph.IN_LINKS_FLATTENED_SQL),
     ("top_in_degree_nodes", graph.top_in_degree_nodes, graph.TOP_IN_DEGREE_NODES_SQL),
+    ("link_distances", graph.link_distances, graph.LINK_DISTANCES_SQL),
     ("dangling_nodes", graph.dangling_nodes, graph.DANGLING_NODES_SQL),
     ("nodes_without_in_links", graph.nodes_without_in_links, graph.NODES_WITHOUT_IN_LINKS_SQL),
     ("merged_adjacency", graph.merged_adjacency, graph.MERGED_ADJACENCY_SQL),
@@ -60,6 +63,8 @@ CASES = [
     ("tweets_per_state_dedup", tweets.tweets_per_state_dedup, tweets.TWEETS_PER_STATE_DEDUP_SQL),
     ("tweets_per_city", tweets.tweets_per_city, tweets.TWEETS_PER_CITY_SQL),
     ("unmatched_geo_values", tweets.unmatched_geo_values, tweets.UNMATCHED_GEO_VALUES_SQL),
+    ("geo_corrections", tweets.geo_corrections, tweets.GEO_CORRECTIONS_SQL),
+    ("tweet_archive", tweets.tweet_archive, tweets.TWEET_ARCHIVE_SQL),
     ("city_map_conflicts", tweets.city_map_conflicts, tweets.CITY_MAP_CONFLICTS_SQL),
     ("preview_tweets", tweets.preview_tweets, tweets.PREVIEW_TWEETS_SQL),
     ("top_users_by_tweets", tweets.top_users_by_tweets, tweets.TOP_USERS_BY_TWEETS_SQL),

@@ -1,4 +1,4 @@
-"""Keyed upsert table and streaming jobs across several files and restarts."""
+"""Stored batches and streaming jobs across several files and restarts."""
 
 from __future__ import annotations
 
@@ -6,45 +6,40 @@ import datetime
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from quarry.runtime import FileSystem
 from quarry.streaming.feeds import StreamPaths, run_hourly_stream, run_state_count_stream, run_word_count_stream
-from quarry.streaming.keyed_table import KeyedTable
-from quarry.streaming.upsert import merge_word_counts, word_count_table
+from quarry.streaming.upsert import add_word_counts, stored_word_counts
 
-SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+def counts_of(table):
+    return {r.word: r.cnt for r in table.collect()}
 
 
-def table_rows(table):
-    return sorted(((r[0], r[1]) for r in table.read().collect()), key=repr)
-
-
-def test_merge_adds_inserts_and_ignores_a_replayed_batch(spark, tmp_out):
-    table = KeyedTable(spark, f"{tmp_out}/t", SCHEMA, ["k"])
-    assert table.read().count() == 0
-    assert table.merge(spark.createDataFrame([("a", 1), ("b", 2), (None, 5)], SCHEMA), 1)
-    assert table.merge(spark.createDataFrame([("a", 10), ("c", 3), (None, 1), ("a", 1)], SCHEMA), 2)
-    assert not table.merge(spark.createDataFrame([("a", 100)], SCHEMA), 2)
-    assert table_rows(table) == sorted([("a", 12), ("b", 2), ("c", 3), (None, 6)], key=repr)
+def test_a_batch_counts_once_in_any_order(spark, tmp_out):
+    lines = spark.createDataFrame(
+        [(i, f"w{i % 3} x{i % 2}") for i in range(30)], "line_id bigint, line string"
+    )
+    root = f"{tmp_out}/wc"
+    assert stored_word_counts(spark, root).count() == 0
+    added = [add_word_counts(lines.filter(F.col("line_id") % 3 == b), root, f"b{b}") for b in [2, 0, 1, 0]]
+    assert added == [True, True, True, False]
+    assert counts_of(stored_word_counts(spark, root)) == {"w0": 10, "w1": 10, "w2": 10, "x0": 15, "x1": 15}
 
 
-def test_compaction_keeps_the_sums(spark, tmp_out):
-    table = KeyedTable(spark, f"{tmp_out}/t", SCHEMA, ["k"], compact_every=2)
-    for i in range(5):
-        table.merge(spark.createDataFrame([("a", 1), (f"k{i}", i)], SCHEMA), i)
-    assert dict(table_rows(table)) == {"a": 5, "k0": 0, "k1": 1, "k2": 2, "k3": 3, "k4": 4}
-    assert table._state()["base"] is not None
+def test_a_batch_that_stopped_halfway_is_not_read_and_can_be_redone(spark, tmp_out, monkeypatch):
+    lines = spark.createDataFrame([("a b a",)], "line string")
+    root = f"{tmp_out}/wc"
 
+    def stop(self, path, to):
+        raise RuntimeError("stopped before the batch was complete")
 
-def test_upsert_in_any_batch_order(spark, tmp_out):
-    lines = spark.createDataFrame(
-        [(i, f"w{i % 3} x{i % 2}") for i in range(30)], "line_id bigint, line string"
-    )
-    table = word_count_table(spark, f"{tmp_out}/wc")
-    for b in [2, 0, 1, 0]:
-        merge_word_counts(table, lines.filter(F.col("line_id") % 3 == b), f"b{b}")
-    got = dict(table_rows(table))
-    assert got == {"w0": 10, "w1": 10, "w2": 10, "x0": 15, "x1": 15}
+    with monkeypatch.context() as stopped:
+        stopped.setattr(FileSystem, "rename", stop)
+        with pytest.raises(RuntimeError):
+            add_word_counts(lines, root, 0)
+    assert stored_word_counts(spark, root).count() == 0
+    assert add_word_counts(lines, root, 0)
+    assert counts_of(stored_word_counts(spark, root)) == {"a": 2, "b": 1}
 
 
 def write_parts(spark, folder, parts, schema):
@@ -58,12 +53,12 @@ def test_word_count_stream_survives_a_restart(spark, tmp_out):
     paths = StreamPaths(f"{tmp_out}/stream")
     write_parts(spark, src, [[(1, "f", 1, "a b"), (2, "f", 2, None)], [(3, "f", 3, "b  c")]], schema)
     first = run_word_count_stream(spark, f"{src}/*", paths, max_files_per_trigger=1)
-    assert dict(table_rows(first)) == {"a": 1, "b": 2, "c": 1}
+    assert counts_of(first) == {"a": 1, "b": 2, "c": 1}
     spark.createDataFrame([(4, "g", 1, "a\ta")], schema).coalesce(1).write.parquet(f"{src}/part9")
     again = run_word_count_stream(spark, f"{src}/*", paths, max_files_per_trigger=1)
-    assert dict(table_rows(again)) == {"a": 3, "b": 2, "c": 1}
+    assert counts_of(again) == {"a": 3, "b": 2, "c": 1}
     unchanged = run_word_count_stream(spark, f"{src}/*", paths)
-    assert dict(table_rows(unchanged)) == {"a": 3, "b": 2, "c": 1}
+    assert counts_of(unchanged) == {"a": 3, "b": 2, "c": 1}
 
 
 TS = datetime.datetime(2026, 4, 3, 12, 0, 0)
@@ -115,23 +110,3 @@ def test_hourly_counts_keep_records_in_any_order(spark, tmp_out):
     got = {r.window_start: r.cnt for r in counts.collect()}
     hour = datetime.datetime
     assert got == {hour(2099, 1, 1): 1, hour(2026, 4, 1, 12): 1, hour(2026, 4, 3, 11): 2}
-
-
-def test_a_writer_with_an_old_state_changes_nothing(spark, tmp_out):
-    first, second = (KeyedTable(spark, f"{tmp_out}/t", SCHEMA, ["k"]) for _ in range(2))
-    old = second._state()
-    first.merge(spark.createDataFrame([("a", 1)], SCHEMA), 0)
-    second._state = lambda: old
-    with pytest.raises(RuntimeError):
-        second.merge(spark.createDataFrame([("a", 100)], SCHEMA), 1)
-    assert table_rows(first) == [("a", 1)]
-
-
-def test_the_commit_record_does_not_grow_with_numbered_batches(spark, tmp_out):
-    table = KeyedTable(spark, f"{tmp_out}/t", SCHEMA, ["k"], compact_every=2)
-    sizes = []
-    for i in range(6):
-        table.merge(spark.createDataFrame([("a", 1)], SCHEMA), i)
-        sizes.append(len(str(table._state())))
-    assert sizes[1] == sizes[3] == sizes[5]
-    assert len([n for n in table.fs.list_names(table.root) if n.startswith("base")]) <= 2
