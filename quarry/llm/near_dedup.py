@@ -11,23 +11,24 @@ Buckets are worked off without comparing all their members with each other:
    groups of copies at a cost that grows with their size;
 2. only buckets whose members still lie in different components are looked at
    again. Members outside the first document's component are compared with all
-   others by signature, block by block, in tasks of bounded size.
+   others by signature, and groups of alike ones by their full sets. Both run
+   block by block, in tasks of bounded size that return groups, not pairs.
 
-A pair becomes a link only after its signatures and then its full sets have been
-compared. A pair at a similarity of 85 % shares no bucket with a probability of 2e-6.
+Every link is confirmed on full sets. A pair at a similarity of 85 % shares no bucket with a probability of 2e-6.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
+from quarry.llm.similar_sets import compare_sets
 from quarry.llm.word_hashes import SPACES, WordHasher, mix, shingles
 from quarry.runtime import cut_lineage, read_table, ship_package, work_path
 
@@ -35,8 +36,8 @@ BANDS, ROWS = 28, 6
 HASHES = BANDS * ROWS
 #: How far below the threshold an estimated similarity may lie: five standard errors.
 MARGIN = 0.14
-#: Members of a bucket that one block holds on average.
-BLOCK = 512
+#: Members, and shingles, that one block holds on average.
+BLOCK, BLOCK_SHINGLES = 512, 1_000_000
 
 _SEEDS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64)).astype(np.uint32)
 _FACTORS, _SHIFTS = _SEEDS[:HASHES, None] | np.uint32(1), _SEEDS[HASHES:, None]
@@ -101,23 +102,35 @@ def _alike(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(same >= least))
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Compare the members of two blocks of a bucket; rows arrive sorted by bucket and blocks.
+def alike_signatures(values: list[bytes], percent: int) -> np.ndarray:
+    """Label signatures that may belong to linked sets, directly or by others, with the place of the first."""
+    own = np.frombuffer(b"".join(values), np.uint16).reshape(-1, HASHES)
+    label = np.full(len(own), -1)
+    for start in range(len(own)):
+        if label[start] < 0:
+            label[start], front = start, [start]
+            while front:
+                left = np.flatnonzero(label < 0)
+                near = left[(own[left] == own[front.pop()]).mean(axis=1) >= percent / 100 - MARGIN]
+                label[near] = start
+                front.extend(near)
+    return label
 
-    A pair is returned if its components differ and its signatures agree in a
-    share of ``least`` or more.
+
+def _group_blocks(batches: Iterator[pa.RecordBatch], label: Callable[[list, np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Compare the members of two blocks; rows arrive sorted by key and blocks.
+
+    ``label`` gets the members' values and the sides they are on, and gives
+    each the place of the first member of its group. Returns one pair (a, b) for
+    each member that isn't the first, so never all pairs of a group.
     """
-    key, ids, parts, found = None, [], [], []
+    key, ids, values, sides, found = None, [], [], [], []
 
     def close() -> None:
-        values = np.frombuffer(b"".join(parts), np.uint16).reshape(-1, HASHES)
-        own, component = np.array(ids).reshape(-1, 2).T
-        for at in range(len(own)):
-            others = at + 1 + np.flatnonzero(component[at + 1 :] != component[at])
-            near = others[(values[others] == values[at]).mean(axis=1) >= least]
-            found.extend((int(own[at]), int(own[other])) for other in near)
-        ids.clear()
-        parts.clear()
+        if len(ids) > 1:
+            found.extend((ids[first], ids[i]) for i, first in enumerate(label(values, np.array(sides))) if first != i)
+        for part in (ids, values, sides):
+            part.clear()
 
     def flush() -> pa.RecordBatch:
         columns = list(zip(*found, strict=True)) or [(), ()]
@@ -125,17 +138,28 @@ def _candidates(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
     for batch in batches:
-        for band, i, j, doc_id, component, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for band, i, j, own, doc_id, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if (band, i, j) != key:
                 close()
                 key = (band, i, j)
-            ids.append((doc_id, component))
-            parts.append(own)
+            ids.append(doc_id)
+            values.append(value)
+            sides.append(int(own != i))
         yield flush()
     close()
     yield flush()
 
 
+def _label_signatures(values: list[bytes], sides: np.ndarray, percent: int) -> np.ndarray:
+    return alike_signatures(values, percent)
+
+
+def _label_texts(values: list[str], sides: np.ndarray, percent: int, size: int) -> np.ndarray:
+    hasher = WordHasher(SPACES)
+    sets = [np.unique(shingles(hasher.words(text), size)) for text in values]
+    return compare_sets(sets, sides, np.ones(len(sets), np.int64), percent)[0]
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose full sets have a Jaccard similarity of ``percent`` or more."""
     hasher = WordHasher(SPACES)
@@ -151,70 +175,59 @@ def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-class _Pairs:
-    """Checks pairs (a, b) of distinct sets, first by signature, then by the texts' full sets."""
-
-    def __init__(self, sets: DataFrame, texts: DataFrame, percent: int, size: int):
-        self._signatures = sets.select("id", "signature")
-        self._texts = texts
-        self._percent, self._size = percent, size
-        self.least = percent / 100 - MARGIN
+def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
+    """The pairs (a, b) that are links, stored; checked first by signature, then by the texts' full sets."""
 
-    def _with(self, pairs: DataFrame, values: DataFrame) -> DataFrame:
+    def joined(pairs: DataFrame, values: DataFrame) -> DataFrame:
         for side in ("a", "b"):
-            key, value = values.columns
-            pairs = pairs.join(values.select(F.col(key).alias(side), F.col(value).alias(f"{side}_value")), side)
+            pairs = pairs.join(values.toDF(side, f"{side}_value"), side)
         return pairs.select("a", "b", "a_value", "b_value")
 
-    def alike(self, pairs: DataFrame) -> DataFrame:
-        return self._with(pairs, self._signatures).mapInArrow(partial(_alike, least=self.least), "a long, b long")
+    alike = joined(pairs, signatures).mapInArrow(partial(_alike, least=percent / 100 - MARGIN), "a long, b long")
+    compared = joined(alike, texts).sortWithinPartitions("a")
+    path = work_path(pairs.sparkSession, "links-to-first")
+    compared.mapInArrow(partial(_confirm, size=size, percent=percent), "a long, b long").write.parquet(path)
+    return pairs.sparkSession.read.parquet(path)
 
-    def links(self, pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs that are links, stored."""
-        path = work_path(pairs.sparkSession, name)
-        compared = self._with(pairs, self._texts).sortWithinPartitions("a")
-        compared.mapInArrow(partial(_confirm, size=self._size, percent=self._percent), "a long, b long").write.parquet(path)
-        return pairs.sparkSession.read.parquet(path)
 
-
-def _components_of(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """Bucket members and their first document's component; ids without links are their own."""
-    known = connected_components(links)
-    for column in ("id", "first"):
-        own = known.select(F.col("id").alias(column), F.col("component_id").alias(f"{column}_found"))
-        buckets = buckets.join(own, column, "left")
-    return buckets.select(
-        "band",
-        "id",
-        F.coalesce("id_found", "id").alias("component"),
-        F.coalesce("first_found", "first").alias("main"),
-    )
+def _with_component(members: DataFrame, column: str, known: DataFrame, name: str) -> DataFrame:
+    """Add the component of the ids in ``column``; ids without links are their own."""
+    own = known.select(F.col("id").alias(column), F.col("component_id").alias("found"))
+    return members.join(own, column, "left").withColumn(name, F.coalesce("found", column)).drop("found")
 
 
-def _blocks_of_mixed_buckets(members: DataFrame) -> DataFrame:
-    """Deal the members of buckets with several components to pairs of blocks: band, i, j, id, component.
+def _blocks_of_mixed_groups(members: DataFrame) -> DataFrame:
+    """Deal members to pairs of blocks: key, i, j, own (the member's block), id.
 
-    Members of the first document's component meet only the others, never each other.
+    ``members`` has key, id, component, main (the component that most or many
+    members of the key are in) and size (shingles that a comparison reads).
+    Members of the main component meet only the others, never each other, so a
+    key with one component has no rows.
     """
     outside = F.col("component") != F.col("main")
-    counts = members.groupBy("band").agg(F.count_if(outside).alias("strays"), F.count_if(~outside).alias("joined"))
-    counts = counts.where("strays > 0").select(
-        "band",
-        F.expr(f"cast(ceil(strays / {BLOCK}) as int)").alias("stray_blocks"),
-        F.expr(f"cast(ceil(joined / {BLOCK}) as int)").alias("joined_blocks"),
-    )
-    dealt = members.join(counts, "band").withColumn(
-        "own",
-        F.when(outside, F.expr("pmod(xxhash64(id), stray_blocks)")).otherwise(
-            F.expr("stray_blocks + pmod(xxhash64(id), joined_blocks)")
-        ).cast("int"),
-    )
-    last = F.when(outside, F.col("stray_blocks") + F.col("joined_blocks")).otherwise(F.col("stray_blocks")) - 1
+
+    def blocks(which: Column, name: str) -> Column:
+        share = F.greatest(F.count_if(which) / BLOCK, F.coalesce(F.sum(F.when(which, F.col("size"))), F.lit(0)) / BLOCK_SHINGLES)
+        return F.ceil(share).cast("int").alias(name)
+
+    counts = members.groupBy("key").agg(blocks(outside, "strays"), blocks(~outside, "joined")).where("strays > 0")
+    place = F.when(outside, F.expr("pmod(xxhash64(id), strays)")).otherwise(F.expr("strays + pmod(xxhash64(id), joined)"))
+    last = F.when(outside, F.col("strays") + F.col("joined")).otherwise(F.col("strays")) - 1
+    dealt = members.join(counts, "key").withColumn("own", place.cast("int"))
     return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), last))).select(
-        "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component"
+        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id"
     )
 
 
+def _compared(blocks: DataFrame, values: DataFrame, label: Callable[[list, np.ndarray], np.ndarray], name: str) -> DataFrame:
+    """Pairs that ``label`` finds in each pair of blocks, stored; ``values`` has id and what is compared."""
+    path = work_path(blocks.sparkSession, name)
+    blocks.join(values, "id").select("key", "i", "j", "own", "id", values.columns[1]).repartition("key", "i", "j").sortWithinPartitions(
+        "key", "i", "j"
+    ).mapInArrow(partial(_group_blocks, label=label), "a long, b long").write.parquet(path)
+    return blocks.sparkSession.read.parquet(path)
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """Group documents linked by word ``size``-gram sets with a Jaccard similarity of ``percent`` % or more.
 
@@ -253,23 +266,22 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, size: int = 5
 
     # Only texts that share a bucket are compared, so only they are moved.
     path = work_path(spark, "texts-in-buckets")
-    members = buckets.select(F.col("id").alias("doc_id")).distinct()
-    texts.join(members, "doc_id", "left_semi").write.parquet(path)
-    pairs = _Pairs(sets, spark.read.parquet(path), percent, size)
+    texts.withColumnRenamed("doc_id", "id").join(buckets.select("id").distinct(), "id", "left_semi").write.parquet(path)
+    held_texts, signatures = spark.read.parquet(path), sets.select("id", "signature")
     with_first = buckets.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = pairs.links(pairs.alike(with_first), "links-to-first")
-
-    blocks = _blocks_of_mixed_buckets(_components_of(buckets, links))
-    near = (
-        blocks.join(sets.select("id", "signature"), "id")
-        .select("band", "i", "j", "id", "component", "signature")
-        .repartition("band", "i", "j")
-        .sortWithinPartitions("band", "i", "j")
-        .mapInArrow(partial(_candidates, least=pairs.least), "a long, b long")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    links = links.union(pairs.links(near, "links-between-components")).union(copies)
+    links = _confirmed(with_first, signatures, held_texts, percent, size)
+
+    # Members of a bucket that are not yet together: first by signature, then, within groups of alike ones, by set.
+    known = connected_components(links)
+    met = _with_component(_with_component(buckets, "id", known, "component"), "first", known, "main")
+    met = _blocks_of_mixed_groups(met.select(F.col("band").alias("key"), "id", "component", "main", F.lit(0).alias("size")))
+    alike = _compared(met, signatures, partial(_label_signatures, percent=percent), "alike-signatures")
+    groups = connected_components(alike).withColumnRenamed("component_id", "key")
+    members = _with_component(groups, "id", known, "component").join(sets.groupBy("id").agg(F.sum("n_shingles").alias("size")), "id")
+    main = members.groupBy("key", "component").count().groupBy("key").agg(F.max_by("component", "count").alias("main"))
+    apart = _blocks_of_mixed_groups(members.join(main, "key"))
+    compared = _compared(apart, held_texts, partial(_label_texts, percent=percent, size=size), "links-between-components")
+    links = links.union(compared).union(copies)
     component = connected_components(links).withColumnRenamed("id", "doc_id")
     return (
         signed.select("doc_id", "n_shingles")

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from quarry.llm.near_dedup import BLOCK, HASHES, _blocks_of_mixed_buckets, near_duplicate_groups, signature
+from quarry.llm.near_dedup import BLOCK, HASHES, _blocks_of_mixed_groups, near_duplicate_groups, signature
 from tests.llm.test_similar_sets import SCHEMA, brute_force, near_copies
 
 
@@ -44,8 +44,8 @@ def test_estimates_come_close_to_the_similarity():
 
 
 def test_members_of_one_component_are_not_compared_again(spark):
-    members = spark.range(5 * BLOCK).selectExpr("7 as band", "id", "if(id < 3, id, 3) as component", "3L as main")
-    dealt = _blocks_of_mixed_buckets(members).groupBy("id").count().collect()
+    members = spark.range(5 * BLOCK).selectExpr("7 as key", "id", "if(id < 3, id, 3) as component", "3L as main", "0 as size")
+    dealt = _blocks_of_mixed_groups(members).groupBy("id").count().collect()
     assert len(dealt) == 5 * BLOCK
     assert all((r["count"] == 1) == (r.id >= 3) for r in dealt)
 
