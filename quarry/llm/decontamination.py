@@ -138,11 +138,11 @@ def passage_finders(benchmark: DataFrame) -> Iterator[Column]:
     """
     spark = benchmark.sparkSession
     ship_package(spark)
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield _finder(spark.sparkContext.broadcast(SeedIndex([tuple(r) for r in sorted(rows)])))
+        yield _finder(spark.sparkContext.broadcast(SeedIndex(sorted(map(tuple, rows), key=lambda r: (r[0] is None, r[0] or 0, r[1])))))
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -152,6 +152,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     from 0), n_words and n_equal. Documents and items without words have no rows;
     repeated documents have theirs each. An item of fewer than LEAST_EQUAL words
     is found only where all of them stand, a single word wherever it stands.
+    Items without an id are searched for like others and have a null item_id.
     """
     found = None
     for finder in passage_finders(benchmark):
@@ -161,9 +162,14 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of two words or more of the benchmark.
+
+    A benchmark item of one word occurs in too many clean texts to tell anything.
+    """
     for finder in passage_finders(benchmark):
-        documents = documents.withColumn("_passages", finder).where("size(_passages) = 0").drop("_passages")
+        # Packed, so that no column of the documents can have the name of the passages.
+        found = documents.select(F.struct("*").alias("doc"), finder.alias("passages"))
+        documents = found.where(~F.exists("passages", lambda p: p["n_words"] > 1)).select("doc.*")
     return documents
 
 

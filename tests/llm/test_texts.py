@@ -97,7 +97,16 @@ def test_short_and_unspaced_benchmark_items_are_found(spark):
     ]
     got = decontamination.benchmark_overlaps(documents(spark, texts), benchmark).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == [(0, 1, 2, 3, 3), (2, 2, 2, 10, 10), (4, 3, 6, 19, 19), (5, 5, 1, 1, 1)]
-    assert {r.doc_id for r in decontamination.without_benchmark_passages(documents(spark, texts), benchmark).collect()} == {1, 3, 6}
+    assert {r.doc_id for r in decontamination.without_benchmark_passages(documents(spark, texts), benchmark).collect()} == {1, 3, 5, 6}
+
+
+def test_benchmark_items_without_an_id_are_searched_for(spark):
+    item = " ".join(f"w{i}" for i in range(15))
+    benchmark = spark.createDataFrame([(None, item), (4, "other words here"), (None, None), (None, "short one")], "item_id long, text string")
+    table = documents(spark, [f"see {item} end", "clean text", "short one", None], "passages")
+    assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(table, benchmark).orderBy("doc_id").collect()] == [(0, None), (2, None)]
+    kept = decontamination.without_benchmark_passages(table, benchmark)
+    assert kept.columns == table.columns and sorted((r.doc_id, r.passages) for r in kept.collect()) == [(1, "x"), (3, "x")]
 
 
 def test_held_out_languages_are_recognised(spark):
