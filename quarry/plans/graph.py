@@ -485,8 +485,8 @@ FROM ({PAGERANK_UNIFORM_START_SQL}) ORDER BY rank DESC, node_id LIMIT 100"""
 def pagerank_tuple_file_job(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
     """Write the final uniform-start ranks as one text file of ``(id, rank)`` lines, ascending by id.
 
-    Returns ``node_id, rank`` read back from the file. One file means that its
-    writer passes every line on; the ranks themselves are sorted in parallel.
+    Returns ``node_id, rank`` read back from the file. One file means that a
+    single task sorts and writes all lines.
     """
     write_tuples(pagerank_uniform_start(spark, data_dir), output_path, [F.col("node_id").asc()], "node_id", "rank", single_file=True)
     return read_number_tuples(spark, output_path).toDF("node_id", "rank")

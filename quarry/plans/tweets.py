@@ -13,7 +13,7 @@ skew in the join, and every count is a partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import hashtags, whitespace_tokens
@@ -230,6 +230,43 @@ def tweet_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 TWEET_ARCHIVE_SQL = _with("SELECT *, CAST(created_at AS DATE) AS day FROM d")
 
 
+# --- moves between states ---------------------------------------------------------
+
+def moves(records: DataFrame) -> DataFrame:
+    """How often a user's next record comes from which state: ``from_state, to_state, moves``.
+
+    ``records`` has user, created_at, record_id and state. Moves within a day are
+    found day by day, those between days from each day's first and last state, so no
+    task has to sort all records of a very busy user.
+    """
+    order = F.struct("created_at", "record_id")
+    dated = records.select("user", utc_day("created_at").alias("day"), order.alias("order"), "state")
+    before = F.lag("state").over(Window.partitionBy("user", "day").orderBy("order"))
+    within = dated.select(before.alias("from_state"), F.col("state").alias("to_state"))
+    days = dated.groupBy("user", "day").agg(F.min_by("state", "order").alias("first"), F.max_by("state", "order").alias("last"))
+    last = F.lag("last").over(Window.partitionBy("user").orderBy("day"))
+    between = days.select(last.alias("from_state"), F.col("first").alias("to_state"))
+    return within.union(between).where("from_state is not null").groupBy("from_state", "to_state").agg(F.count("*").alias("moves"))
+
+
+def state_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How people travel: ``from_state, to_state, moves`` over successive records of each user.
+
+    Records without a user, a time or a city that lies in exactly one state are passed over.
+    """
+    cities = city_states(spark, data_dir).dropna().groupBy("city").agg(F.min("state").alias("state"), F.max("state").alias("other"))
+    rows = parsed_tweets(spark, data_dir).rows.dropna(subset=["user", "created_at", "geo"])
+    known = with_state(rows, cities.where("state = other").drop("other"))
+    return moves(cut_lineage(distinct_records(known.select("user", "created_at", "record_id", "state"))))
+
+
+STATE_MOVES_SQL = _with(""",
+c AS (SELECT city, min(state) AS state FROM city_states WHERE city IS NOT NULL GROUP BY city HAVING count(DISTINCT state) = 1),
+m AS (SELECT lag(state) OVER (PARTITION BY "user" ORDER BY created_at, record_id) AS from_state, state AS to_state
+      FROM d JOIN c ON d.geo = c.city WHERE "user" IS NOT NULL AND created_at IS NOT NULL)
+SELECT from_state, to_state, CAST(count(*) AS BIGINT) AS moves FROM m WHERE from_state IS NOT NULL GROUP BY ALL""")
+
+
 # --- users, words and hashtags ----------------------------------------------------
 
 def top_users_by_tweets(spark: SparkSession, data_dir: str) -> DataFrame:

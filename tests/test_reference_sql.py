@@ -64,6 +64,7 @@ CASES = [
     ("tweets_per_city", tweets.tweets_per_city, tweets.TWEETS_PER_CITY_SQL),
     ("unmatched_geo_values", tweets.unmatched_geo_values, tweets.UNMATCHED_GEO_VALUES_SQL),
     ("geo_corrections", tweets.geo_corrections, tweets.GEO_CORRECTIONS_SQL),
+    ("state_moves", tweets.state_moves, tweets.STATE_MOVES_SQL),
     ("tweet_archive", tweets.tweet_archive, tweets.TWEET_ARCHIVE_SQL),
     ("city_map_conflicts", tweets.city_map_conflicts, tweets.CITY_MAP_CONFLICTS_SQL),
     ("preview_tweets", tweets.preview_tweets, tweets.PREVIEW_TWEETS_SQL),
