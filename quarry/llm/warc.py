@@ -26,6 +26,8 @@ from quarry.runtime import read_table, ship_package, work_path
 REVISIT_BYTES = 1000
 #: Archive bytes written before the next file is begun, and bytes of a reading task's range.
 FILE_BYTES, RANGE_BYTES = 256 << 20, 8 << 20
+#: Reading tasks at most; beyond it, each reads several ranges.
+MOST_TASKS = 50_000
 GZIP = b"\x1f\x8b\x08"
 READ = 1 << 16
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -122,21 +124,38 @@ def _headers(text: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def _page_number(uri: str | None) -> int | None:
+    own = re.fullmatch(r"<urn:page:(-?\d+)>", uri or "")
+    return int(own[1]) if own else None
+
+
+def _sha1_hex(named: str | None) -> str | None:
+    """A digest header's SHA-1 in hex, written there in base 32 or 16; None for other digests."""
+    value = (named or "").partition(":")
+    if value[0].lower() != "sha1" or len(value[2]) not in (32, 40):
+        return None
+    return value[2].lower() if len(value[2]) == 40 else base64.b32decode(value[2].upper()).hex()
+
+
 def _read_record(member: _Member) -> dict | None:
     """Digest a record piece by piece; None if no WARC record starts here."""
     head = b""
     try:
-        while head.count(b"\r\n\r\n") < 2 and (part := member.read()):
+        while b"\r\n\r\n" not in head and (part := member.read()):
             head += part
             if not b"WARC/".startswith(head[:5]) and not head.startswith(b"WARC/"):
                 return None
     except (zlib.error, EOFError):
         return None
-    warc, _, block = head.partition(b"\r\n\r\n")
-    about = _headers(warc)
-    http, _, payload = block.partition(b"\r\n\r\n")
-    rest = int(about["content-length"]) - len(http) - 4
-    digest = hashlib.sha1()
+    warc, _, payload = head.partition(b"\r\n\r\n")
+    about, http = _headers(warc), {}
+    rest = int(about.get("content-length", 0))
+    if about.get("content-type", "").startswith("application/http"):
+        while b"\r\n\r\n" not in payload[:rest] and len(payload) < rest and (part := member.read()):
+            payload += part
+        lines, _, payload = payload.partition(b"\r\n\r\n")
+        http, rest = _headers(lines), max(0, rest - len(lines) - 4)
+    size, digest = rest, hashlib.sha1()
     while rest > 0:
         digest.update(payload[:rest])
         rest -= len(payload)
@@ -145,18 +164,18 @@ def _read_record(member: _Member) -> dict | None:
             raise EOFError("a record is shorter than its header says")
     while member.read():
         pass
-    named = base64.b32decode(about["warc-payload-digest"].partition(":")[2]).hex()
-    kind = about["warc-type"]
-    if kind == "response" and digest.hexdigest() != named:
-        raise ValueError(f"payload of {about['warc-record-id']} doesn't match its digest")
-    number = lambda uri: int(x) if (x := re.sub(r"\D*:|>", "", uri)) else None
+    named, kind = _sha1_hex(about.get("warc-payload-digest")), about.get("warc-type")
+    if kind == "response" and named not in (None, digest.hexdigest()):
+        raise ValueError(f"payload of {about.get('warc-record-id')} doesn't match its digest")
+    if kind == "revisit":  # the payload is stored elsewhere
+        size = int(http["content-length"]) if http.get("content-length", "").isdigit() else None
     return {
-        "page_id": number(about["warc-record-id"]),
-        "url": about["warc-target-uri"],
-        "payload_bytes": int(_headers(http)["content-length"]),
-        "payload_digest": named,
+        "page_id": _page_number(about.get("warc-record-id")),
+        "url": about.get("warc-target-uri"),
+        "payload_bytes": size,
+        "payload_digest": named if kind == "revisit" else digest.hexdigest(),
         "record_type": kind,
-        "refers_to": number(about["warc-refers-to"]) if kind == "revisit" else None,
+        "refers_to": _page_number(about.get("warc-refers-to")) if kind == "revisit" else None,
     }
 
 
@@ -195,12 +214,19 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Read archives (path, size) by byte ranges; one row per record, payload digests checked."""
+    """Read archives (path, size) by byte ranges; one row per record, payload digests checked.
+
+    Records of all types are listed. The payload is what follows the HTTP headers,
+    or the whole block of a record without any. page_id and refers_to are null for
+    records that :func:`write_archives` didn't write, and so is what a header lacks.
+    """
     ship_package(files.sparkSession)
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes).cast("long")))
     ranges = files.select("path", "size", starts.alias("start"))
     ranges = ranges.select("path", "start", F.least("size", F.col("start") + range_bytes).alias("end"))
-    return ranges.repartition("path", "start").mapInArrow(_read, RECORD)
+    # The rows are tiny but each stands for many bytes, so their number of tasks is given.
+    tasks = max(1, min(MOST_TASKS, ranges.count()))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(_read, RECORD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 
@@ -74,6 +75,35 @@ def test_archives_are_read_by_ranges_of_any_size(spark, tmp_out):
             assert (r.record_type, r.refers_to) == (("revisit", 3) if r.page_id == 1 else ("response", None))
 
 
+def test_archives_of_other_writers_are_read(spark, tmp_out):
+    """An archive made up for the test: every record type, digests in both notations or none."""
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>text</p>"
+    sha1 = hashlib.sha1(b"<p>text</p>").hexdigest()
+    records = [
+        ("warcinfo", "application/warc-fields", b"software: x\r\n\r\nmore: y", ""),
+        ("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: x\r\n\r\n", ""),
+        ("response", "application/http; msgtype=response", page, f"WARC-Payload-Digest: sha1:{sha1}\r\n"),
+        ("response", "text/dns", b"a 1.2.3.4", "WARC-Payload-Digest: md5:00\r\n"),
+        ("revisit", "application/http", b"HTTP/1.1 304 Not Modified\r\n\r\n", f"WARC-Payload-Digest: sha1:{sha1}\r\n"),
+        ("metadata", "text/plain", b"", ""),
+    ]
+    data = b""
+    for kind, content, block, digest in records:
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:1-{kind}>\r\nContent-Type: {content}\r\n{digest}"
+        data += gzip.compress(f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+    with open(f"{tmp_out}/a.warc.gz", "wb") as out:
+        out.write(data)
+    files = spark.createDataFrame([(f"{tmp_out}/a.warc.gz", len(data))], "path string, size long")
+    got = warc.read_archives(files, 100)
+    assert got.rdd.getNumPartitions() == -(-len(data) // 100)
+    rows = {(r.record_type, r.payload_bytes, r.payload_digest) for r in got.collect()}
+    assert rows == {
+        ("warcinfo", len(records[0][2]), hashlib.sha1(records[0][2]).hexdigest()), ("request", 0, hashlib.sha1().hexdigest()), ("response", 11, sha1),
+        ("response", 9, hashlib.sha1(b"a 1.2.3.4").hexdigest()), ("revisit", None, sha1), ("metadata", 0, hashlib.sha1().hexdigest()),
+    }
+    assert {(r.page_id, r.refers_to) for r in got.collect()} == {(None, None)}
+
+
 def test_benchmark_passages_survive_replaced_words(spark):
     rng = random.Random(7)
     word = lambda: f"w{rng.randrange(10**6)}"
