@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as g
 from quarry.operators.ranking import top_k, top_k_with_position
+from quarry.operators.triangles import node_triangles
 from quarry.plans.iteration import (
     RankSnapshots,
     SourcePartitionedEdges,
@@ -206,6 +207,24 @@ def link_core(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close-knit each page's surroundings are: ``node_id, neighbours, triangles``.
+
+    Pages are neighbours if a link joins them in either direction; ``triangles``
+    counts the pairs of a page's neighbours that are linked to each other.
+    """
+    return node_triangles(g.edges(adjacency(spark, data_dir).rows))
+
+
+LINK_TRIANGLES_SQL = _with(ADJACENCY_CTE) + """,
+u AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM e WHERE src != dst),
+nb AS (SELECT unnest([a, b]) AS node_id, count(*) AS neighbours FROM u GROUP BY 1),
+tri AS (SELECT unnest([x.a, x.b, y.b]) AS node_id FROM u x JOIN u y ON y.a = x.b JOIN u z ON z.a = x.a AND z.b = y.b),
+per AS (SELECT node_id, count(*) AS triangles FROM tri GROUP BY node_id)
+SELECT node_id, CAST(neighbours AS BIGINT) AS neighbours, CAST(coalesce(triangles, 0) AS BIGINT) AS triangles
+FROM nb LEFT JOIN per USING (node_id)"""
+
+
 def dangling_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Targets that are the source of no valid line: ``node_id, in_edges``."""
     adj = adjacency(spark, data_dir).rows

@@ -13,6 +13,9 @@ skew in the join, and every count is a partial aggregation.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +24,17 @@ from quarry.operators import sketches
 from quarry.operators.ranking import top_k_per_group, top_k_with_position
 from quarry.operators.relational import bounded_broadcast, lookup_join, preview
 from quarry.operators.spelling import nearest_known
-from quarry.operators.text import top_words_per_group, word_counts
+from quarry.operators.text import top_words_per_group, with_normalized_tokens, word_counts
 from quarry.operators.tweet_archive import TweetArchive
+from quarry.plans.iteration import pagerank, prepare_weights
 from quarry.runtime import cut_lineage, ensure_parallelism, output_path, table_path
 from quarry.sources.common import Parsed
 from quarry.sources.json_records import read_json
 from quarry.sources.tweets import hours_between, parse_tweets, read_city_states, read_tweets, utc_day
 
 LATE_AFTER_HOURS = 1.0
+#: Steps of the ranking of users.
+RANK_STEPS = 30
 
 
 # --- inputs -----------------------------------------------------------------------
@@ -337,6 +343,73 @@ SELECT day, CAST(position AS INTEGER) AS position, hashtag, cnt FROM (
 WHERE position <= 5""")
 
 
+def word_sets(texts: DataFrame, least: int = 2, percent: float = 1.0) -> DataFrame:
+    """Sets of words that many texts hold: ``words, size, cnt``, for column ``words`` of ``texts``.
+
+    A set is returned if ``least`` texts and ``percent`` % of all texts with a word hold
+    it whole; its words ascend, joined by spaces. Order, repeats and empty words
+    of a text don't count. Texts are cut to their frequent words and dealt by them.
+    """
+    distinct = texts.select(F.array_distinct(F.filter("words", lambda w: w != "")).alias("items")).where(F.size("items") > 0)
+    distinct = cut_lineage(distinct)
+    total = distinct.count()
+    needed = max(least, math.ceil(total * percent / 100))
+    # Half a text below the bound, so that rounding the share back to a number can't pass it.
+    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / max(total, 1))).fit(distinct).freqItemsets
+    words = F.array_join(F.array_sort("items"), " ").alias("words")
+    return found.where(F.col("freq") >= needed).select(words, F.size("items").alias("size"), F.col("freq").alias("cnt"))
+
+
+def tweet_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words, hashtags included, that at least 1 % of the records use together: ``words, size, tweets``."""
+    rows = parsed_tweets(spark, data_dir).rows.select("record_id", "tweet")
+    words = with_normalized_tokens(distinct_records(rows), [], "tweet")
+    return word_sets(words).withColumnRenamed("cnt", "tweets")
+
+
+# --- who mentions whom ------------------------------------------------------------
+
+def mention_ranks(mentions: DataFrame, steps: int = RANK_STEPS) -> DataFrame:
+    """PageRank over mentions ``src, dst``: ``user, mentions, rank`` for every name at either end.
+
+    Each name leads to itself with weight 0, so that those nobody mentions keep a rank.
+    """
+    mentions = cut_lineage(mentions.groupBy("src", "dst").agg(F.count("*").alias("n")))
+    share = mentions.groupBy("src").agg(F.sum("n").alias("all"))
+    names = cut_lineage(mentions.select(F.explode(F.array("src", "dst")).alias("user")).distinct())
+    weighted = mentions.join(share, "src").select("src", "dst", (F.col("n") / F.col("all")).alias("w"))
+    own = names.select(F.col("user").alias("src"), F.col("user").alias("dst"), F.lit(0.0).alias("w"))
+    weights = prepare_weights(weighted.union(own))
+    start, n = weights.uniform_start()
+    ranks = pagerank(weights, start, n, steps)
+    weights.unpersist()
+    counts = mentions.groupBy(F.col("dst").alias("node_id")).agg(F.sum("n").alias("mentions"))
+    return ranks.join(counts, "node_id", "left").select(F.col("node_id").alias("user"), F.coalesce("mentions", F.lit(0)).alias("mentions"), "rank")
+
+
+def user_mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most influential users by who mentions whom: ``user, mentions, rank``."""
+    names = F.filter(whitespace_tokens("tweet"), lambda t: t.startswith("@") & (F.length(t) > 1))
+    rows = parsed_tweets(spark, data_dir).rows.where("user is not null").select("record_id", "user", names.alias("names"))
+    mentions = distinct_records(rows.where(F.size("names") > 0)).select(F.col("user").alias("src"), F.explode("names").alias("name"))
+    return mention_ranks(mentions.select("src", F.expr("substring(name, 2)").alias("dst")))
+
+
+USER_MENTION_RANK_SQL = "WITH RECURSIVE " + PARSED_CTE.strip() + rf""",
+m AS (SELECT "user" AS src, substr(name, 2) AS dst FROM (
+        SELECT "user", unnest(regexp_extract_all(tweet, '[^ \t\n\r\f]+')) AS name FROM d WHERE "user" IS NOT NULL)
+      WHERE starts_with(name, '@') AND length(name) > 1),
+names AS (SELECT src AS name FROM m UNION SELECT dst FROM m),
+n AS (SELECT count(*) AS n FROM names),
+w AS (SELECT src, dst, 1e0 / count(*) OVER (PARTITION BY src) AS p FROM m UNION ALL SELECT name, name, 0e0 FROM names),
+r(step, name, rank) AS (
+  SELECT 0, name, 1e0 / n.n FROM names, n
+  UNION ALL
+  SELECT step + 1, dst, 0.85e0 * sum(p * rank) + (1 - 0.85e0) / n.n
+  FROM r JOIN w ON src = name, n WHERE step < {RANK_STEPS} GROUP BY step, dst, n.n)
+SELECT name AS "user", (SELECT count(*) FROM m WHERE dst = name) AS mentions, rank FROM r WHERE step = {RANK_STEPS}"""
+
+
 def late_tweets_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per UTC day and those received over an hour late: ``day, records, late_records``."""
     rows = distinct_records(parsed_tweets(spark, data_dir).rows).filter(F.col("created_at").isNotNull())

@@ -38,6 +38,7 @@ CASES = [
     ("in_links_flattened", graph.in_links_flattened, graph.IN_LINKS_FLATTENED_SQL),
     ("top_in_degree_nodes", graph.top_in_degree_nodes, graph.TOP_IN_DEGREE_NODES_SQL),
     ("link_distances", graph.link_distances, graph.LINK_DISTANCES_SQL),
+    ("link_triangles", graph.link_triangles, graph.LINK_TRIANGLES_SQL),
     ("dangling_nodes", graph.dangling_nodes, graph.DANGLING_NODES_SQL),
     ("nodes_without_in_links", graph.nodes_without_in_links, graph.NODES_WITHOUT_IN_LINKS_SQL),
     ("merged_adjacency", graph.merged_adjacency, graph.MERGED_ADJACENCY_SQL),
@@ -72,6 +73,7 @@ CASES = [
     ("top_words_per_state", tweets.top_words_per_state, tweets.TOP_WORDS_PER_STATE_SQL),
     ("hashtag_counts", tweets.hashtag_counts, tweets.HASHTAG_COUNTS_SQL),
     ("trending_hashtags_daily", tweets.trending_hashtags_daily, tweets.TRENDING_HASHTAGS_DAILY_SQL),
+    ("user_mention_rank", tweets.user_mention_rank, tweets.USER_MENTION_RANK_SQL),
     ("late_tweets_per_day", tweets.late_tweets_per_day, tweets.LATE_TWEETS_PER_DAY_SQL),
     ("tweet_payload_quality", tweets.tweet_payload_quality, tweets.TWEET_PAYLOAD_QUALITY_SQL),
     ("libsvm_parse", clustering.libsvm_parse, clustering.LIBSVM_PARSE_SQL),
