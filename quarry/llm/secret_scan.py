@@ -1,7 +1,8 @@
 """Secret scanning by known forms and by a battery of randomness tests.
 
 Known forms are assignments to secret-sounding names, cloud access keys and long
-hexadecimal strings. Any other long token is tested for being drawn at random. Its
+hexadecimal strings. Any other token of 20 characters or more is tested for being
+drawn at random; in shorter ones the tests can't tell chance from order. Its
 encoding (hexadecimal, base 32 or base 64) is inferred, and three tests ask how
 likely ordinary text is to look as random as the token does: chi-squared for an
 even use of the alphabet, runs of one character class, and correlation between
@@ -79,12 +80,15 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def random_tokens(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, float]]:
-    """Long tokens outside the known forms: start, end and how likely ordinary text looks so random."""
-    return [
-        (m.start(), m.end(), randomness(m[0]))
-        for m in TOKEN.finditer(text)
-        if not any(start < m.end() and m.start() < end for start, _, end in known)
-    ]
+    """Long tokens outside the known forms, which are in order: start, end and how likely ordinary text looks so random."""
+    found, at, reached = [], 0, 0
+    for m in TOKEN.finditer(text):
+        while at < len(known) and known[at][0] < m.end():
+            reached = max(reached, known[at][2])
+            at += 1
+        if reached <= m.start():
+            found.append((m.start(), m.end(), randomness(m[0])))
+    return found
 
 
 def _step(chance: float) -> int:
