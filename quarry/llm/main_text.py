@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,6 +30,7 @@ INLINE = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that a start tag of the same kind ends.
 UNNESTED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 BOILERPLATE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "fieldset"}
 CONTENT_TAGS = {"article", "main"}
@@ -62,19 +63,56 @@ _NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^
 
 
 class Element(NamedTuple):
+    """An open element that isn't inline, with what it takes over from those around it."""
+
     tag: str
-    number: int
-    boilerplate: bool
-    content: bool
+    around: Element | None
+    depth: int
+    #: Whether it or any element around it is boilerplate, content or a heading.
+    in_boilerplate: bool
+    in_content: bool
+    in_heading: bool
+    #: Whether the innermost marked element is content and not boilerplate.
+    content_inside: bool
 
 
 class Block(NamedTuple):
     text: str
     linked: int
-    path: tuple[Element, ...]
+    inside: Element | None
+
+
+class OpenElements:
+    """The elements open at a place of a page. All questions are answered without going through them."""
+
+    def __init__(self):
+        self._stack: list[tuple[str, str, Element | None]] = []
+        self._open: Counter[str] = Counter()
+
+    @property
+    def innermost(self) -> Element | None:
+        return self._stack[-1][2] if self._stack else None
 
+    def __contains__(self, tag: str) -> bool:
+        return self._open[tag] > 0
 
-def _element(tag: str, attributes: str, number: int) -> Element:
+    def push(self, tag: str, attributes: str) -> None:
+        around = self.innermost
+        self._stack.append((tag, attributes, around if tag in INLINE else _element(tag, attributes, around)))
+        self._open[tag] += 1
+
+    def close(self, tag: str) -> list[tuple[str, str]]:
+        """Close the last ``tag`` and all within it; returns the latter."""
+        within = []
+        while True:
+            name, attributes, _ = self._stack.pop()
+            self._open[name] -= 1
+            if name == tag:
+                return within[::-1]
+            within.append((name, attributes))
+
+
+def _element(tag: str, attributes: str, around: Element | None) -> Element:
     names, role = "", ""
     if attributes:
         for kind, *values in _NAMED.findall(attributes):
@@ -85,26 +123,32 @@ def _element(tag: str, attributes: str, number: int) -> Element:
     others, named = BOILERPLATE_NAMES.subn("", names) if names else ("", 0)
     article = tag in CONTENT_TAGS or role in ("main", "article")
     # A name can't make an article boilerplate. But a comment that is one gets no credit for it either.
+    boilerplate = tag in BOILERPLATE_TAGS or role in BOILERPLATE_ROLES or (bool(named) and not article)
+    content = (article and not named) or bool(CONTENT_NAMES.search(others))
     return Element(
         tag,
-        number,
-        tag in BOILERPLATE_TAGS or role in BOILERPLATE_ROLES or (bool(named) and not article),
-        (article and not named) or bool(CONTENT_NAMES.search(others)),
+        around,
+        around.depth + 1 if around else 1,
+        boilerplate or bool(around and around.in_boilerplate),
+        content or bool(around and around.in_content),
+        tag in HEADINGS or bool(around and around.in_heading),
+        content and not boilerplate if content or boilerplate else bool(around and around.content_inside),
     )
 
 
 def blocks_of(page: str) -> list[Block]:
     """Text blocks in page order; unclosed, misnested and cut-off tags are tolerated."""
     found: list[Block] = []
-    stack: list[Element] = []
+    elements = OpenElements()
     parts: list[str] = []
-    linked = at = number = 0
+    linked = at = 0
+    in_body = False
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, linked, tuple(e for e in stack if e.tag not in INLINE)))
+            found.append(Block(text, linked, elements.innermost))
         parts.clear()
         linked = 0
 
@@ -114,7 +158,7 @@ def blocks_of(page: str) -> list[Block]:
             start = len(page)
         if start > at:
             parts.append(page[at:start])
-            linked += (start - at) * any(e.tag == "a" for e in stack)
+            linked += (start - at) * ("a" in elements)
         if start == len(page):
             break
         if page.startswith("<!--", start):
@@ -134,49 +178,57 @@ def blocks_of(page: str) -> list[Block]:
         if tag not in INLINE:
             close()
         if ends:
-            if any(e.tag == tag for e in stack):
-                while stack.pop().tag != tag:
-                    pass
+            if tag in elements:
+                elements.close(tag)
         elif tag in RAW:
             if not match[3].endswith("/") or tag not in ("svg", "math"):
                 end = re.compile(f"</{tag}(?=[\\s/>])[^>]*>?", re.IGNORECASE).search(page, at)
                 at = end.end() if end else len(page)
-        elif tag not in VOID:
-            if tag in UNNESTED:
-                places = [k for k, e in enumerate(stack) if e.tag not in INLINE]
-                if places and stack[places[-1]].tag == tag:
-                    del stack[places[-1] :]
+        elif tag not in VOID and not (in_body and tag in ("head", "body")):
+            if tag in UNNESTED and elements.innermost and elements.innermost.tag == tag:
+                elements.close(tag)
             elif tag == "body":
-                stack = [e for e in stack if e.tag != "head"]
-            number += 1
-            stack.append(_element(tag, match[3], number))
+                in_body = True
+                while "head" in elements:  # its end tag may be missing
+                    for within in elements.close("head"):
+                        elements.push(*within)
+            elements.push(tag, match[3])
     close()
     return found
 
 
 def lean(block: Block) -> float:
     """Positive for article text, negative for boilerplate."""
-    inner = next((e for e in reversed(block.path) if e.boilerplate or e.content), None)
-    chars = len(block.text)
+    chars, inside = len(block.text), block.inside
     score = CONSTANT + LENGTH * min(chars, 400).bit_length() + LINKS * min(1.0, block.linked / chars)
-    score += HEADING * any(re.fullmatch("h[1-6]", e.tag) for e in block.path)
-    content = any(e.content for e in block.path)
-    if any(e.boilerplate for e in block.path) and not (inner and inner.content and not inner.boilerplate):
+    if not inside:
+        return score
+    score += HEADING * inside.in_heading
+    if inside.in_boilerplate and not inside.content_inside:
         return score + IN_BOILERPLATE
-    return score + IN_CONTENT * content
+    return score + IN_CONTENT * inside.in_content
+
+
+def steps_apart(a: Element | None, b: Element | None) -> int:
+    """Steps from one element to another in the document tree."""
+    steps = 0
+    while a is not b:
+        if b is None or (a is not None and a.depth >= b.depth):
+            a = a.around
+        else:
+            b = b.around
+        steps += 1
+    return steps
 
 
 def ties(blocks: list[Block]) -> list[tuple[int, int, float]]:
     """Edges between neighbours, and from each block to the last one under the same element."""
     edges, last = [], {}
     for i, block in enumerate(blocks):
-        parent = block.path[-2].number if len(block.path) > 1 else 0
-        for j in {i - 1, last.get(parent, i - 1)} - {-1}:
-            other = blocks[j].path
-            common = sum(a.number == b.number for a, b in zip(block.path, other, strict=False))
-            apart = len(block.path) + len(other) - 2 * common
-            edges.append((j, i, TIE * APART ** max(0, apart - 2)))
-        last[parent] = i
+        around = id(block.inside.around) if block.inside else None
+        for j in {i - 1, last.get(around, i - 1)} - {-1}:
+            edges.append((j, i, TIE * APART ** max(0, steps_apart(blocks[j].inside, block.inside) - 2)))
+        last[around] = i
     return edges
 
 
