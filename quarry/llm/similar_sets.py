@@ -16,12 +16,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.word_hashes import WordHasher, mix, shingles
-from quarry.runtime import ship_package, work_path
+from quarry.runtime import cut_lineage, ship_package, work_path
 
 #: Distinct sets, and shingles, that one block of a group holds on average.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1_000_000
@@ -152,14 +152,17 @@ def similar_documents(
     ).write.parquet(path)
     signed = spark.read.parquet(path)
 
-    signature = signed.where("doc_id is not null").select("doc_id", F.explode("signatures").alias("signature"))
-    first = F.min("doc_id").over(Window.partitionBy("signature"))
-    chains = signature.select("doc_id", first.alias("first_id")).where("doc_id != first_id").distinct()
+    # One document stands for each distinct set; only its signatures are looked at.
+    same = ["n_shingles", "set_sum", "set_xor"]
+    sets = signed.where("n_shingles > 0 and doc_id is not null")
+    classes = cut_lineage(sets.groupBy(*same).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
+    standing = sets.withColumnRenamed("doc_id", "id").join(classes, ["id", *same], "left_semi")
+    sets = sets.select("doc_id", *same)
+    signature = standing.select("id", F.explode("signatures").alias("signature"))
+    first = signature.groupBy("signature").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    chains = signature.join(first, "signature").where("id != first_id").select("id", "first_id").distinct()
     groups = connected_components(chains).withColumnRenamed("component_id", "group_id")
 
-    same = ["n_shingles", "set_sum", "set_xor"]
-    sets = signed.where("n_shingles > 0 and doc_id is not null").select("doc_id", *same)
-    classes = sets.groupBy(*same).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     members = classes.join(groups, "id")
     blocks = members.groupBy("group_id").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
     blocks = blocks.where("n > 1").select(
