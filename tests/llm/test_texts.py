@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,17 @@ def test_secrets_in_known_forms_and_random_tokens(spark):
     assert redacted == ['é [secret]" ok', texts[1], texts[2], "[secret]", None, "", "see [secret] here"]
 
 
+def test_tokens_that_touch_known_forms_are_left_out():
+    """Against a comparison with every known span, on made-up credentials."""
+    rng = random.Random(3)
+    for _ in range(40):
+        pieces = ["token=abcdefgh", "AKIA" + "B" * 18, HEX, RANDOM_TOKEN, "x" * 21, "secret: ", " ", " ", "/", "é"]
+        text = "".join(rng.choices(pieces, k=25))
+        known = secret_scan.base_spans(text)
+        free = [m.span() for m in secret_scan.TOKEN.finditer(text) if not any(a < m.end() and m.start() < b for a, _, b in known)]
+        assert [(a, b) for a, b, _ in secret_scan.random_tokens(text, known)] == free
+
+
 def test_ordinary_long_words_are_not_random():
     for word in ("internationalization_of_words", "abcdefghijklmnopqrstuvwxyz", "0" * 30):
         assert secret_scan.randomness(word) > 0.05
@@ -61,6 +73,18 @@ def test_a_long_notice_hides_no_other_licence(spark):
     assert [r.labels for r in got] == ["cc-by-nc,mit", "cc-by-nc", "cc-by-nc"]
 
 
+def test_key_phrases_must_be_complete(spark):
+    texts = ["Permission was hereby granted free from charge to nobody", "either version 3 or the license", "either version 3 of a license", "4 0 by cc"]
+    phrases = [phrase for _, _, phrase in license_scan.NOTICES]
+    cut = [" ".join(p.split()[:-1]) for p in phrases]
+    got = license_scan.scan_licenses(documents(spark, texts + cut + phrases)).orderBy("doc_id").collect()
+    own = lambda r: set(r.labels.split(",")) - set(r.base_labels.split(","))
+    assert [own(r) for r in got[:4]] == [set()] * 4
+    expected = lambda text: {label for label, _, phrase in license_scan.NOTICES if f" {phrase} " in f" {text} "}
+    for r, text in zip(got[4:], cut + phrases, strict=True):
+        assert set(r.labels.split(",")) - {""} == expected(text) | (set(r.base_labels.split(",")) - {""})
+
+
 def test_archives_are_read_by_ranges_of_any_size(spark, tmp_out):
     same = "<p>équal</p>" * 200
     pages = [(1, "u", same, 0), (2, "u v", "small", 0), (3, None, same, 0), (4, "u", None, 0), (5, "u", "small", 0), (None, "u", same, 0)]
@@ -226,6 +250,20 @@ def test_minimum_cut_matches_all_labellings(seed):
     assert cost(main_text.minimum_cut(leans, edges)) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("piece", ["<div>x", "<div>", "<b>x<p>y", "<ul><li>x", "<body><head>x", "<a href=x>x", "</p>x<div>"])
+def test_a_long_page_of_unclosed_tags_takes_little_time(piece):
+    start = time.process_time()
+    main_text.main_text(piece * (600_000 // len(piece)))
+    assert time.process_time() - start < 20
+
+
+def test_distances_in_the_document_tree():
+    first, second, third = main_text.blocks_of("<div><section><p>a</p></section><p>b<p>c</div>")
+    apart = lambda x, y: main_text.steps_apart(x.inside, y.inside)
+    assert (apart(first, first), apart(first, second), apart(second, third), apart(third, first)) == (0, 3, 2, 3)
+    assert main_text.steps_apart(None, first.inside) == 3
+
+
 def test_page_column_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "mine")], "page_id long, html string, text string")
     assert pages.select("text", F.length(main_text.main_text_column())).first()[0] == "mine"
