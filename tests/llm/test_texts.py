@@ -202,6 +202,21 @@ def test_fingerprints_meet_the_next_document(spark):
     assert minhash.fingerprint_documents(documents(spark, [])).count() == 0
 
 
+def test_fingerprints_lead_to_the_most_alike_document(spark):
+    rng = random.Random(8)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    near = [*words[:150], "other", *words[151:]]
+    texts = [" ".join(words), "short", " ".join(near), " ".join(words), None, "", " ".join(words).upper(), " ".join(reversed(words))]
+    table = documents(spark, texts, "like_id").union(spark.createDataFrame([(None, texts[0], "x"), (3, texts[0], "x")], "a long, b string, c string"))
+    got = minhash.with_likeness(minhash.fingerprint_documents(table), table)
+    rows = {r.doc_id: (r.like_id, r.similarity) for r in got.collect()}
+    assert got.count() == len(texts) + 2
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in (words, near)]
+    expected = len(sets[0] & sets[1]) / len(sets[0] | sets[1])
+    assert rows.pop(2) == (0, pytest.approx(expected))
+    assert rows == {0: (None, None), 1: (None, None), 3: (0, 1.0), 4: (None, None), 5: (4, 1.0), 6: (0, 1.0), 7: (None, None), None: (None, None)}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p><p>no";</script></head><body class="post">
 <nav><ul><li><a href="/">Home</a><li>News</ul></nav><div class="cookie-notice">We use cookies on this site to improve it for you.</div>
 <article><h1>Head &amp; line</h1><p>First <b>para</b>graph<p>a&nbsp;&lt; b.<br>Next</article>
