@@ -1,18 +1,18 @@
 """Jaccard join of word n-gram sets by partition-enumeration signatures.
 
 Two sets whose similarity reaches the threshold differ in at most k shingles, k
-following from their sizes. Sizes fall into bands that grow by the threshold, so
-similar sets lie in one band or in neighbouring ones, and each set is signed once
-for each of the two. For a band, the space of shingle hashes is cut into n parts,
-n being larger than k. A difference spoils one part at most, so n - k parts or
-more hold the same shingles in both sets, and each of them gives both the same
-signature.
+following from their sizes. Sizes fall into bands, each as wide as two steps of the
+threshold, so similar sets lie in one band or in neighbouring ones. Each set is signed
+for its own band, and for the next one if that can hold a similar set. For a band, the
+space of shingle hashes is cut into n parts, n being larger than k. A difference spoils
+one part at most, so n - k parts or more hold the same shingles in both sets, and each
+of them gives both the same signature.
 
 Parts with few shingles would be alike in many sets that merely share a phrase.
-Each set therefore leaves out its thin parts, those with fewer than m shingles, m
-being as large as it can be with fewer than n - k parts left out. If two similar
-sets choose different values, the larger one leaves at least one common part,
-which the other signs as well. So no similar pair is lost.
+Each set therefore signs its k + 1 fullest parts only; of equally full ones, those
+that come later. Parts that two sets have in common are in the same order for both. The
+set whose signed parts begin later in this order leaves out fewer than n - k parts, so it
+signs a common one, which the other signs as well. So no similar pair is lost.
 
 The enumeration is that of single parts: enumerating subsets of several makes more
 signatures and, as every candidate is verified, the same result.
@@ -35,7 +35,7 @@ class PartitionSigner:
         self._percent = percent
         bounds = [1]
         while bounds[-1] < 1 << 40:
-            bounds.append(max(bounds[-1] + 1, 100 * bounds[-1] // percent))
+            bounds.append(max(bounds[-1] + 1, 100 * (100 * bounds[-1] // percent) // percent))
         self._bounds = np.array(bounds)
 
     def differences(self, smaller: int, larger: int) -> int:
@@ -45,19 +45,20 @@ class PartitionSigner:
     def __call__(self, own: np.ndarray) -> np.ndarray:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own), dtype=np.uint64)])
         band = int(np.searchsorted(self._bounds, len(own)))
+        most = 100 * len(own) // self._percent
         out = []
-        for b in (band, band + 1):
+        for b in (band, band + 1) if most > self._bounds[band] else (band,):
             largest = int(self._bounds[b])
             n = 2 + 7 * self.differences(largest, largest) // 5
             cuts = np.arange(1, n, dtype=np.uint64) * np.uint64((1 << 64) // n)
             ends = np.concatenate([[0], np.searchsorted(own, cuts), [len(own)]])
+            signs = 1 + self.differences(len(own), min(largest, most))
             held = np.diff(ends)
-            left_out = n - 1 - self.differences(len(own), min(largest, 100 * len(own) // self._percent))
-            least = int(np.partition(held, left_out)[left_out])
-            signed = np.flatnonzero(held >= max(1, least))
+            fullest = np.argsort(held, kind="stable")[n - signs :]
+            signed = fullest[held[fullest] > 0]
             part = sums[ends[signed + 1]] - sums[ends[signed]]
             out.append(mix(part + mix(signed.astype(np.uint64) + np.uint64(b << 40))))
-            if not least:  # all common parts may be empty
+            if len(signed) < signs:  # all common parts may be empty
                 out.append(mix(np.array([(b << 40) + (1 << 39)], np.uint64)))
         return np.concatenate(out)
 

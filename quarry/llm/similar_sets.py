@@ -16,11 +16,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.word_hashes import WordHasher, mix, shingles
+from quarry.operators.relational import bounded_broadcast
 from quarry.runtime import cut_lineage, ship_package, work_path
 
 #: Distinct sets, and shingles, that one block of a group holds on average.
@@ -156,14 +157,16 @@ def similar_documents(
     same = ["n_shingles", "set_sum", "set_xor"]
     sets = signed.where("n_shingles > 0 and doc_id is not null")
     classes = cut_lineage(sets.groupBy(*same).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
-    standing = sets.withColumnRenamed("doc_id", "id").join(classes, ["id", *same], "left_semi")
-    sets = sets.select("doc_id", *same)
-    signature = standing.select("id", F.explode("signatures").alias("signature"))
-    first = signature.groupBy("signature").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    chains = signature.join(first, "signature").where("id != first_id").select("id", "first_id").distinct()
+    copies = cut_lineage(sets.select("doc_id", *same).join(classes.where("copies > 1"), same).where("doc_id != id").select("doc_id", "id", *same))
+    standing = sets.join(bounded_broadcast(copies.drop("id")), ["doc_id", *same], "left_anti")
+    signature = standing.select(F.col("doc_id").alias("id"), F.explode("signatures").alias("signature"))
+    # Signatures are most of what is moved, so they are moved once.
+    first = F.min("id").over(Window.partitionBy("signature"))
+    chains = signature.select("id", first.alias("first_id")).where("id != first_id").distinct()
     groups = connected_components(chains).withColumnRenamed("component_id", "group_id")
 
-    members = classes.join(groups, "id")
+    members = cut_lineage(classes.join(groups, "id"))
+    grouped = texts.join(bounded_broadcast(members.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_semi")
     blocks = members.groupBy("group_id").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
     blocks = blocks.where("n > 1").select(
         "group_id", F.expr(f"1 + cast(greatest(n / {BLOCK_SETS}, total / {BLOCK_SHINGLES}) as int)").alias("blocks")
@@ -172,7 +175,7 @@ def similar_documents(
     compared = (
         members.join(blocks, "group_id")
         .select("group_id", F.col("id").alias("doc_id"), "copies", "blocks", block.alias("block"))
-        .join(texts, "doc_id")
+        .join(grouped, "doc_id")
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .select("group_id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id", "copies", "text")
         .repartition("group_id", "i", "j")
@@ -183,7 +186,6 @@ def similar_documents(
     compared.write.parquet(path)
     links = spark.read.parquet(path)
 
-    copies = sets.join(classes.where("copies > 1"), same)
     component = connected_components(links.select("doc_id", "near_id").union(copies.select("doc_id", "id")))
     degrees = links.groupBy(F.col("doc_id").alias("id")).agg(F.sum("degree").alias("degree"))
     counted = classes.join(degrees, "id", "left").where("copies > 1 or degree is not null")

@@ -72,6 +72,24 @@ def test_similar_sets_share_a_signature():
                 assert np.intersect1d(sign(np.unique(base)), sign(np.unique(other))).size
 
 
+def test_similar_sets_of_different_sizes_share_a_signature():
+    """Shingles are only added, as many as the similarity allows, so that pairs lie in two size bands."""
+    rng = np.random.default_rng(6)
+    for percent in (80, 85):
+        sign = PartitionSigner(percent)
+        for n in [*range(1, 120), *range(120, 2000, 37)]:
+            own = rng.integers(0, 2**64, 100 * n // percent, np.uint64)
+            assert np.intersect1d(sign(np.unique(own[:n])), sign(np.unique(own))).size
+
+
+def test_a_set_has_fewer_signatures_than_half_its_shingles():
+    rng = np.random.default_rng(7)
+    sign = PartitionSigner(80)
+    sizes = range(200, 1000, 10)
+    signs = sum(len(sign(np.unique(rng.integers(0, 2**64, n, np.uint64)))) for n in sizes)
+    assert signs < 0.45 * sum(sizes)
+
+
 def test_empty_table_repeated_ids_and_null_ids(spark):
     assert ngram_jaccard_join(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(5, "a b c d e f", None), (5, "u v w x y z", None), (2, "a b c d e f", None), (7, "u v w x y z", None), (None, "a b c d e f", None)]
