@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from quarry.llm.similar_sets import similar_documents
 from quarry.llm.word_hashes import PUNCTUATION, WordHasher, mix, shingles
+from quarry.operators.relational import bounded_broadcast
 from quarry.runtime import cut_lineage, read_table, ship_package, work_path
 
 HASHES, BANDS, WORDS = 128, 32, 5
-#: Bands by which fingerprints are compared with each other.
-COMPARED_BANDS = 16
+#: Texts of PUNCTUATION alone.
+_WORDLESS = r"\A[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*\z"
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, HASHES + 1001, dtype=np.uint64))
 #: Shingles hashed at once: their values for all functions fit in a core's cache.
@@ -172,64 +173,35 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     return finished.select(*[F.lower(F.hex(name)).alias(name) if kind == "binary" else name for name, kind in columns])
 
 
-def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Exact Jaccard similarity of the shingle sets of two texts a row."""
-    hasher = WordHasher(PUNCTUATION)
-    for batch in batches:
-        found = []
-        for texts in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
-            one, other = (np.unique(shingles(hasher.words(t or ""), WORDS)) for t in texts)
-            common = len(np.intersect1d(one, other, assume_unique=True))
-            found.append(common / max(1, len(one) + len(other) - common))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["doc_id", "similarity"])
-
-
 def with_likeness(fingerprints: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add to each fingerprint the earlier document that it is most like: like_id and similarity.
-
-    The first COMPARED_BANDS bands of a fingerprint are looked at; texts with a
-    similarity of 80 % share one with a probability of 0.9998. A document that shares
-    a band with an earlier one is led to the first document of that band; the one
-    that most of its bands lead to is like_id. Its similarity is the exact one of
-    the five-word shingle sets, 1 for equal texts. Both are null if no band is
-    shared or doc_id is null. Of rows that repeat a doc_id, one is compared.
-    For all groups of near duplicates, see :func:`near_duplicates`.
+    """Add to each fingerprint the near duplicates of its document, as :func:`near_duplicates` finds them.
+
+    The columns are component_id (smallest doc_id that links reach), n_links (near
+    duplicates of the document itself), like_id (the most similar earlier one) and
+    similarity (the exact one of the shingle sets). Texts without words have no
+    shingles and no links, but like_id leads to the first equal text, with a
+    similarity of 1. Without an earlier near duplicate both are null. Rows that
+    repeat a doc_id stand for one document; a null doc_id is like nothing.
     """
-    spark = documents.sparkSession
-    width = 4 * HASHES // BANDS
-    # Hashes stand for bands and whole fingerprints; what they lead to is compared exactly.
-    bands = F.array(*(F.xxhash64(F.lit(i), F.substring("fingerprint", i * width + 1, width)) for i in range(COMPARED_BANDS)))
-    known = fingerprints.where("doc_id is not null").select("doc_id", F.xxhash64("fingerprint").alias("mark"), bands.alias("bands"))
-    # Equal fingerprints share all bands, so one document stands for them.
-    same = known.groupBy("mark").agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"), F.count("*").alias("copies"))
-    same = cut_lineage(same)
-    banded = same.select("id", F.explode("bands").alias("band"))
-    first = banded.groupBy("band").agg(F.min("id").alias("like_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = banded.join(first, "band").where("id != like_id").groupBy("id", "like_id").agg(F.count("*").alias("bands"))
-    best = shared.groupBy("id").agg(F.max_by("like_id", F.struct("bands", -F.col("like_id"))).alias("like_id"))
-    copies = known.drop("bands").join(same.where("copies > 1").drop("bands"), "mark").where("doc_id != id").select("doc_id", F.col("id").alias("like_id"))
-    path = work_path(spark, "like-documents")
-    best.withColumnRenamed("id", "doc_id").union(copies).write.parquet(path)
-    likes = spark.read.parquet(path)
-
-    own = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    digests = own.select("doc_id", F.sha2("text", 256).alias("digest"))
-    path = work_path(spark, "equal-texts")
-    ends = likes.join(digests, "doc_id").join(digests.toDF("like_id", "like_digest"), "like_id").dropDuplicates(["doc_id"])
-    ends.select("doc_id", "like_id", (F.col("digest") == F.col("like_digest")).alias("equal")).write.parquet(path)
-    ends = spark.read.parquet(path)
-    # Only texts that differ are moved.
-    differ = ends.where("not equal")
-    like_texts = own.toDF("like_id", "like_text").join(differ.select("like_id"), "like_id", "left_semi")
-    texts = own.join(differ, "doc_id").join(like_texts, "like_id").select("doc_id", "text", "like_text")
-    equal = ends.where("equal").select("doc_id", F.lit(1.0).alias("similarity"))
-    path = work_path(spark, "similarities")
-    texts.mapInArrow(_similarities, "doc_id long, similarity double").union(equal).dropDuplicates(["doc_id"]).write.parquet(path)
-    found = ends.select("doc_id", "like_id").join(spark.read.parquet(path), "doc_id")
-    return fingerprints.join(found, "doc_id", "left")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    plain = documents.where("doc_id is not null").where(text.rlike(_WORDLESS))
+    plain = plain.select(F.col("doc_id").cast("long").alias("doc_id"), F.sha2(text, 256).alias("digest"))
+    first = plain.groupBy("digest").agg(F.min("doc_id").alias("like_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    equal = plain.join(bounded_broadcast(cut_lineage(first)), "digest").where("doc_id != like_id")
+    equal = equal.select("doc_id", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"), "like_id", F.lit(1.0).alias("similarity"))
+    near = near_duplicates(documents).where("n_links > 0 and doc_id is not null").select(equal.columns)
+    most_alike = F.max(F.struct("similarity", (-F.col("like_id")).alias("before"))).alias("like")
+    found = near.union(equal).groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.max("n_links").alias("n_links"), most_alike)
+    return fingerprints.join(bounded_broadcast(cut_lineage(found)), "doc_id", "left").select(
+        *fingerprints.columns,
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (-F.col("like.before")).alias("like_id"),
+        F.col("like.similarity").alias("similarity"),
+    )
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all ``documents`` and of their edited texts, each with the earlier document it is most like."""
+    """Fingerprints of all ``documents`` and of their edited texts, each with its near duplicates."""
     documents = read_table(spark, data_dir, "documents")
     return with_likeness(fingerprint_documents(documents), documents)

@@ -70,7 +70,8 @@ def ngram_jaccard_join(documents: DataFrame, percent: int = 80, size: int = 5, s
     ``documents``; see :func:`quarry.llm.similar_sets.similar_documents` for
     nulls, empty texts and repeated rows.
     """
-    return similar_documents(documents, PartitionSigner(percent), percent, size, separators)
+    found = similar_documents(documents, PartitionSigner(percent), percent, size, separators)
+    return found.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,12 +59,10 @@ def _sign(batches: Iterator[pa.RecordBatch], separators: bytes, size: int, signe
         )
 
 
-def compare_sets(sets: list[np.ndarray], side: np.ndarray, weight: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Link sets whose Jaccard similarity is ``percent`` or more.
+def similarities(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray:
+    """Jaccard similarity of every two sets; 0 where it is below ``percent`` %.
 
-    Returns each set's component within this comparison (the position of its
-    first member) and the summed ``weight`` of the sets linked to it. ``side`` is
-    0 or 1; if both occur, only sets of different sides are compared.
+    ``side`` is 0 or 1; if both occur, only sets of different sides are compared.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -86,6 +84,12 @@ def compare_sets(sets: list[np.ndarray], side: np.ndarray, weight: np.ndarray, p
     np.fill_diagonal(linked, False)
     if side.any() and not side.all():
         linked &= side[:, None] != side[None, :]
+    return np.where(linked, common / np.maximum(union, 1), 0)
+
+
+def label_groups(linked: np.ndarray) -> np.ndarray:
+    """The component of each place in a matrix of links, as the place of its first member."""
+    n = len(linked)
     label = np.full(n, -1)
     for start in range(n):
         if label[start] < 0:
@@ -93,26 +97,47 @@ def compare_sets(sets: list[np.ndarray], side: np.ndarray, weight: np.ndarray, p
             while len(front):
                 front = np.flatnonzero(linked[front].any(axis=0) & (label < 0))
                 label[front] = start
-    return label, linked @ weight
+    return label
+
+
+def compare_sets(sets: list[np.ndarray], side: np.ndarray, weight: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Link sets whose Jaccard similarity is ``percent`` or more.
+
+    Returns each set's component within this comparison (the position of its
+    first member) and the summed ``weight`` of the sets linked to it. For
+    ``side`` see :func:`similarities`.
+    """
+    linked = similarities(sets, side, percent) > 0
+    return label_groups(linked), linked @ weight
+
+
+_LINKS = pa.schema(
+    [("doc_id", pa.int64()), ("near_id", pa.int64()), ("degree", pa.int64()), ("like_id", pa.int64()), ("similarity", pa.float64())]
+)
 
 
 def _compare(batches: Iterator[pa.RecordBatch], separators: bytes, size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Compare runs of rows with one key; rows arrive sorted by group and block pair."""
     hasher = WordHasher(separators)
     key, ids, sets, sides, weights = None, [], [], [], []
-    found: list[tuple[int, int, int]] = []
+    found: list[tuple[int, int, int, int | None, float]] = []
 
     def close() -> None:
         if len(ids) > 1:
-            label, degree = compare_sets(sets, np.array(sides), np.array(weights), percent)
-            found.extend((ids[i], ids[label[i]], int(degree[i])) for i in np.flatnonzero(degree))
+            alike, own = similarities(sets, np.array(sides), percent), np.array(ids)
+            label, degree = label_groups(alike > 0), (alike > 0) @ np.array(weights)
+            earlier = np.where(own[None, :] < own[:, None], alike, 0)
+            best = earlier.max(axis=1)
+            for i in np.flatnonzero(degree):
+                like = int(own[earlier[i] == best[i]].min()) if best[i] else None
+                found.append((ids[i], ids[label[i]], int(degree[i]), like, float(best[i])))
         for part in (ids, sets, sides, weights):
             part.clear()
 
     def flush() -> pa.RecordBatch:
-        columns = list(zip(*found, strict=True)) or [(), (), ()]
+        columns = list(zip(*found, strict=True)) or [()] * 5
         found.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "near_id", "degree"])
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _LINKS, strict=True)], schema=_LINKS)
 
     for batch in batches:
         for group, i, j, block, doc_id, weight, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -136,8 +161,10 @@ def similar_documents(
     ``signer`` maps a sorted array of distinct shingle hashes to signatures; two
     sets that share none are taken as not similar. Returns one row per row of
     ``documents``: doc_id, n_shingles (size of its set), component_id (smallest
-    doc_id that links reach, itself included) and n_links (other documents
-    linked to it directly, copies included).
+    doc_id that links reach, itself included), n_links (other documents linked
+    to it directly, copies included), like_id (of the linked documents with a
+    smaller doc_id the most similar one, the first of several) and similarity
+    (that document's; both are null if there is none).
 
     Null and empty texts have no shingles and no links. Rows that repeat a
     doc_id stand for one document with several texts. A null doc_id links with
@@ -180,19 +207,24 @@ def similar_documents(
         .select("group_id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id", "copies", "text")
         .repartition("group_id", "i", "j")
         .sortWithinPartitions("group_id", "i", "j")
-        .mapInArrow(partial(_compare, separators=separators, size=size, percent=percent), "doc_id long, near_id long, degree long")
+        .mapInArrow(partial(_compare, separators=separators, size=size, percent=percent), "doc_id long, near_id long, degree long, like_id long, similarity double")
     )
     path = work_path(spark, "set-links")
     compared.write.parquet(path)
     links = spark.read.parquet(path)
 
     component = connected_components(links.select("doc_id", "near_id").union(copies.select("doc_id", "id")))
-    degrees = links.groupBy(F.col("doc_id").alias("id")).agg(F.sum("degree").alias("degree"))
+    most_alike = F.max(F.when(F.col("like_id").isNotNull(), F.struct("similarity", (-F.col("like_id")).alias("before"))))
+    degrees = links.groupBy(F.col("doc_id").alias("id")).agg(F.sum("degree").alias("degree"), most_alike.alias("like"))
     counted = classes.join(degrees, "id", "left").where("copies > 1 or degree is not null")
     n_links = F.coalesce("degree", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+    copied, first = F.col("doc_id") != F.col("id"), F.col("doc_id") == F.col("id")
     return (
         signed.drop("signatures")
-        .join(counted.drop("id"), same, "left")
+        .join(counted, same, "left")
+        .withColumn("like_id", F.when(copied, F.col("id")).when(first, -F.col("like.before")))
+        .withColumn("similarity", F.when(copied, 1.0).when(first, F.col("like.similarity")))
+        .drop("id")
         .join(component.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), n_links.alias("n_links"))
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), n_links.alias("n_links"), "like_id", "similarity")
     )

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import decontamination, language_id, license_scan, main_text, minhash, secret_scan, warc
+from tests.llm.test_similar_sets import brute_force, near_copies
 
 RANDOM_TOKEN = "q7Zt0LxW3mVb9RkPf2HsYd8NcJ5gUa1E"
 HEX = "24be64439e3e49cf46b2d7c90f3602a3"
@@ -217,6 +218,23 @@ def test_fingerprints_lead_to_the_most_alike_document(spark):
     assert rows == {0: (None, None), 1: (None, None), 3: (0, 1.0), 4: (None, None), 5: (4, 1.0), 6: (0, 1.0), 7: (None, None), None: (None, None)}
 
 
+def test_fingerprints_come_with_all_near_duplicates(spark):
+    """Compared with every pair of texts; most of them share bands with several others."""
+    rows = near_copies()
+    expected, sets = brute_force(rows, 80, 5), {}
+    for doc_id, text, _ in rows:
+        words = (text or "").lower().split()
+        sets[doc_id] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    table = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    got = {r.doc_id: r for r in minhash.with_likeness(minhash.fingerprint_documents(table), table).collect()}
+    assert {i: (r.component_id, r.n_links) for i, r in got.items()} == {i: x[1:] for i, x in expected.items()}
+    for i in (i for i in sets if sets[i]):
+        alike = {j: len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for j in sets if j < i and sets[j]}
+        best = max(alike.values(), default=0)
+        like = min(j for j in alike if alike[j] == best) if best >= 0.8 else None
+        assert (got[i].like_id, got[i].similarity) == (like, pytest.approx(best) if best >= 0.8 else None)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p><p>no";</script></head><body class="post">
 <nav><ul><li><a href="/">Home</a><li>News</ul></nav><div class="cookie-notice">We use cookies on this site to improve it for you.</div>
 <article><h1>Head &amp; line</h1><p>First <b>para</b>graph<p>a&nbsp;&lt; b.<br>Next</article>
