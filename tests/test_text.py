@@ -16,6 +16,7 @@ from quarry.operators.text import (
     top_words_per_group,
     word_counts,
 )
+from quarry.plans import text
 from quarry.plans.text import top_k_words_file_job, word_count_tsv_job
 from quarry.sinks.text import parse_tuple_line, read_tuples, write_tuples
 
@@ -156,3 +157,12 @@ def test_approx_quantiles_bracket_the_rank(spark):
     q = {r.quantile: r.length for r in sketches.approx_quantiles(df, "length", [0.5, 0.9, 0.99]).collect()}
     for p, v in q.items():
         assert abs(v / 1000 - p) <= 0.01
+
+
+def test_a_larger_corpus_is_read_by_more_tasks(spark, tmp_out, monkeypatch):
+    rows = [(i, f"f{i % 3}", i, f"w{i % 7} w{i % 11}") for i in range(2000)]
+    spark.createDataFrame(rows, "line_id long, source_file string, line_no long, line string").write.parquet(f"{tmp_out}/corpus_lines.parquet")
+    expected = sorted(map(tuple, text.top_words_per_file(spark, tmp_out).collect()))
+    monkeypatch.setattr(text, "TASK_BYTES", 200)
+    assert text.corpus(spark, tmp_out).rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+    assert sorted(map(tuple, text.top_words_per_file(spark, tmp_out).collect())) == expected
