@@ -1,30 +1,32 @@
 """Token ids of whole texts, computed with a public tokenizer file.
 
 Byte-pair tokenizers of the byte-level and the word-end kind cut a text before
-each space that a non-space follows, and around a single line feed, so what lies
-between is encoded once per task and remembered. Texts in which white space
+each space that a non-space follows, and around a single line feed. So each
+distinct word of many texts is encoded once, and the ids of the texts are put
+together from those of their words as Arrow columns. Texts in which white space
 meets white space are encoded whole.
 """
 
 from __future__ import annotations
 
-import gc
 import json
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-#: Encoded words that a Python worker remembers before it starts afresh (about 150 MB).
-REMEMBERED = 700_000
-#: Longer words, as in texts without spaces, are forgotten after use.
-LONG = 100
-START = "\ud800"
-#: A word of Latin letters, which no tokenizer of these kinds cuts, and a mark after it.
-PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-įĲ-ɏ]+)([.,]?)")
+#: Bytes of text whose words are encoded together; a worker's memory follows this, not its input.
+TOGETHER = 32 << 20
+#: A byte that no text holds marks the start of one: no space precedes the first word.
+START_BYTE = b"\xff"
+START = START_BYTE.decode("utf-8", "surrogateescape")
+#: A word of Latin letters, which no tokenizer of these kinds cuts, with what may stand before and after it.
+PLAIN = re.compile(f"([{START}\n]?)([A-Za-zÀ-ÖØ-öø-įĲ-ɏ]+)([!-/:-@\\[-`{{-~]*)")
 #: The characters that stand for single bytes in byte-level vocabularies: printable ones for themselves.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _OTHERS = [b for b in range(256) if b not in _PRINTABLE]
@@ -44,7 +46,7 @@ def broadcast_tokenizer(spark: SparkSession, path: str):
 
 @lru_cache(maxsize=1)
 def text_encoder(definition: str) -> TextEncoder:
-    """The worker's encoder, which keeps its memory from task to task."""
+    """The worker's encoder, built once for all its tasks."""
     return TextEncoder(definition)
 
 
@@ -57,56 +59,71 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        # The vocabulary alone, for words that need no cutting.
+        self._model = self._tokenizer.model
+        self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
         parts = json.loads(definition)
         self._by_word = _cuts_at_spaces(parts)
         self._lower = parts["normalizer"] is not None
-        # The vocabulary alone, for words that need no cutting.
-        self._bare = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
-        self._ids: dict[str, bytes | None] = {}
 
-    def _encode(self, texts: list[str], tokenizer=None) -> list[bytes]:
-        found = (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of new words; those of plain words come from the vocabulary alone."""
-        plain = [w for w in words if PLAIN.fullmatch(w)]
-        bare = [w for w in {w.rstrip(".,") for w in plain} if w not in self._ids]
-        before = "" if self._lower else BYTE_CHARACTERS[ord(" ")]
-        spelled = [before + _spelled(w.lower() if self._lower else w) for w in bare]
-        self._ids.update(zip(bare, self._encode(spelled, self._bare), strict=True))
-        marks = dict(zip(".,", self._encode([".", ","]), strict=True))
-        self._ids.update((w, self._ids[w[:-1]] + marks[w[-1]]) for w in plain if w[-1] in marks)
-        rest = list(words.difference(plain))
-        whole = [w[1:] if w[:1] == START else w if w[:1] == "\n" else " " + w for w in rest]
-        self._ids.update(zip(rest, self._encode(whole), strict=True))
-        self._ids.update((w, None) for w in rest if _meets_space(w))
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Ids of each text; none for null and empty texts."""
-        texts = [t or "" for t in texts]
-        if not self._by_word:
-            return self._encode(texts)
-        # A lone surrogate, which no text holds, marks the start: no space precedes the first word.
-        split = [(START + t).replace("\n", " \n").split(" ") for t in texts]
-        if len(self._ids) > REMEMBERED:
-            self._ids.clear()
-        new = {w for w in set().union(*split) if w not in self._ids}
-        if new:
-            gc.disable()  # else it walks the whole memory again and again while that grows
-            self._learn(new)
-            gc.enable()
-        out = []
-        for text, words in zip(texts, split, strict=True):
-            try:
-                out.append(b"".join(map(self._ids.__getitem__, words)))
-            except TypeError:
-                out.extend(self._encode([text]))
-        for word in new:
-            if len(word) > LONG:
-                del self._ids[word]
+    def _word_ids(self, words: list[str]) -> list[bytes | None]:
+        """Ids of each word as it stands in a text; None if that depends on white space around it."""
+        space = "" if self._lower else BYTE_CHARACTERS[ord(" ")]
+        before = {"": b"", START: b"", "\n": self._encode(["\n"])[0]}
+        stems, marks, out, rest = {}, {"": b""}, [], []
+        for i, word in enumerate(words):
+            plain = PLAIN.fullmatch(word)
+            if not plain:
+                out.append(None)
+                if not _meets_space(word):
+                    rest.append(i)
+                continue
+            first, stem, mark = plain.groups()
+            stem = _spelled(stem.lower() if self._lower else stem)
+            if not first:
+                stem = space + stem
+            if stem not in stems:
+                stems[stem] = b"".join([self._bytes[t.id] for t in self._model.tokenize(stem)])
+            if mark not in marks:
+                marks[mark] = self._encode([mark])[0]
+            out.append(before[first] + stems[stem] + marks[mark])
+        for low in range(0, len(rest), 1000):
+            part = rest[low : low + 1000]
+            whole = [w[1:] if w[:1] == START else w if w[:1] == "\n" else " " + w for w in map(words.__getitem__, part)]
+            for i, ids in zip(part, self._encode(whole), strict=True):
+                out[i] = ids
         return out
 
+    def _encode_together(self, texts: pa.Array) -> Iterator[bytes]:
+        binary = pa.large_binary()
+        marked = pc.binary_join_element_wise(pa.scalar(START_BYTE, binary), texts.cast(binary), pa.scalar(b"", binary))
+        split = pc.split_pattern(pc.replace_substring(marked, b"\n", b" \n"), b" ")
+        firsts, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+        distinct = [w.decode("utf-8", "surrogateescape") for w in words.dictionary.to_pylist()]
+        ids = pa.array(self._word_ids(distinct), binary).take(words.indices)
+        unknown = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
+        whole = set((np.searchsorted(firsts, unknown, "right") - 1).tolist())
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[firsts].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        for i in range(len(texts)):
+            yield self._encode([texts[i].as_py()])[0] if i in whole else bytes(data[ends[i] : ends[i + 1]])
+
+    def encode(self, texts: Iterable[str | None] | pa.Array) -> Iterator[bytes]:
+        """Ids of each text; none for null and empty texts."""
+        texts = (texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).fill_null("")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+        low = 0
+        while low < len(texts):
+            done = ends[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, done + TOGETHER, "right")))
+            part = texts[low:high]
+            yield from self._encode_together(part) if self._by_word else self._encode(part.to_pylist())
+            low = high
+
 
 def _spelled(word: str) -> str:
     """A word as its bytes' characters in the vocabulary."""

@@ -122,15 +122,15 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
 def _pieces(batches: Iterator[pa.RecordBatch], definition, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
     encoder, end = text_encoder(definition.value), np.array([end_id], "<u4").tobytes()
     for batch in batches:
-        for low in range(0, batch.num_rows, 256):
-            part, rows = batch.slice(low, 256), []
-            for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
-                data = memoryview(ids + end)
-                n, start = len(data) // 4, 0
-                stops = range((n - 1) % capacity + 1, n + 1, capacity)
-                for piece, stop in enumerate(stops):
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(data[4 * start : 4 * stop])))
-                    start = stop
+        rows = []
+        for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
+            data = memoryview(ids + end)
+            n, start = len(data) // 4, 0
+            stops = range((n - 1) % capacity + 1, n + 1, capacity)
+            for piece, stop in enumerate(stops):
+                rows.append((doc_id, piece, start, stop - start, zlib.crc32(data[4 * start : 4 * stop])))
+                start = stop
+        if rows:
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])

@@ -103,11 +103,9 @@ def _write(batches: Iterator[pa.RecordBatch], definition, end_id: int, folder: s
         if writer is None:
             path, stream = open_new(folder, ".ids")
             writer = PlaneWriter(stream)
-        for low in range(0, batch.num_rows, 256):
-            part = batch.slice(low, 256)
-            for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
-                writer.add(doc_id, ids + end)
-                total += len(ids) // 4 + 1
+        for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
+            writer.add(doc_id, ids + end)
+            total += len(ids) // 4 + 1
     if writer:
         writer.close()
         yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "path": path, "n_ids": total}])

@@ -8,9 +8,11 @@ import zlib
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from quarry.llm import encoding
 from quarry.llm.encoding import TextEncoder, tokenizer_path
 from quarry.llm.packing import best_fit, pack_documents, plan_sequences, reduce_by_dominance
 from quarry.llm.token_planes import read_token_files, write_token_files
@@ -41,6 +43,16 @@ def test_remembered_words_give_the_tokenizers_ids(name):
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [direct(name, t) for t in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_columns_are_encoded_part_by_part(name, monkeypatch):
+    monkeypatch.setattr(encoding, "TOGETHER", 40)
+    with open(tokenizer_path(name), encoding="utf-8") as file:
+        found = TextEncoder(file.read()).encode(pa.array([None, *TEXTS, "'tis (one), \x01 two!\n'three'"]).slice(1))
+    assert next(found) == b""
+    want = [direct(name, t) for t in [*TEXTS[1:], "'tis (one), \x01 two!\n'three'"]]
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == want
+
+
 def test_token_files_give_back_what_was_written(spark, tmp_out):
     rows = [(10 * i, t, i) for i, t in enumerate(TEXTS)]
     table = spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(3)
