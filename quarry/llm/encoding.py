@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 #: Bytes of text whose words are encoded together; a worker's memory follows this, not its input.
-TOGETHER = 32 << 20
+TOGETHER = 8 << 20
 #: A byte that no text holds marks the start of one: no space precedes the first word.
 START_BYTE = b"\xff"
 START = START_BYTE.decode("utf-8", "surrogateescape")

@@ -95,8 +95,14 @@ def _step(chance: float) -> int:
     return int(-STEPS * math.log10(max(chance, 1e-300)))
 
 
+def _one_by_one(texts: pa.Array) -> Iterator[str | None]:
+    """The texts as Python strings, of which few exist at a time."""
+    for low in range(0, len(texts), 256):
+        yield from texts[low : low + 256].to_pylist()
+
+
 def _steps(texts: pa.Array) -> pa.Array:
-    rows = ([_step(p) for _, _, p in random_tokens(t, base_spans(t))] if t else [] for t in texts.to_pylist())
+    rows = ([_step(p) for _, _, p in random_tokens(t, base_spans(t))] if t else [] for t in _one_by_one(texts))
     return pa.array(list(rows), pa.list_(pa.int32()))
 
 
@@ -133,7 +139,7 @@ def secret_finder(threshold: int) -> Column:
 
     def find(texts: pa.Array) -> pa.Array:
         rows = []
-        for text in texts.to_pylist():
+        for text in _one_by_one(texts):
             spans = all_spans(text or "", threshold)
             base = [s for s in spans if s[1] < 3]
             counts = [sum(kind == k for _, kind, _ in base) for k in range(3)]
@@ -161,16 +167,17 @@ def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Replace every secret in ``text`` by ``mark``; other columns, and null texts, stay as they are."""
     threshold = discovery_threshold(documents)
 
+    def redacted(text: str | None) -> str | None:
+        parts, at = [], 0
+        for start, _, end in all_spans(text or "", threshold):
+            if end > at:
+                parts += [text[at:start], mark] if start >= at else []
+                at = end
+        return "".join([*parts, text[at:]]) if parts else text
+
     def redact(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts.to_pylist():
-            parts, at = [], 0
-            for start, _, end in all_spans(text or "", threshold):
-                if end > at:
-                    parts += [text[at:start], mark] if start >= at else []
-                    at = end
-            out.append("".join([*parts, text[at:]]) if parts else text)
-        return pa.array(out, pa.string())
+        parts = [texts[low : low + 256] for low in range(0, len(texts), 256)]
+        return pa.concat_arrays([pa.array(map(redacted, p.to_pylist()), pa.string()) for p in parts or [texts]])
 
     redact.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return documents.withColumn("text", F.arrow_udf(redact, "string")(F.col("text").cast("string")))

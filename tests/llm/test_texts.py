@@ -6,7 +6,9 @@ import gzip
 import hashlib
 import random
 import time
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -300,3 +302,12 @@ def test_distances_in_the_document_tree():
 def test_page_column_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "mine")], "page_id long, html string, text string")
     assert pages.select("text", F.length(main_text.main_text_column())).first()[0] == "mine"
+
+
+def test_secret_scans_hold_few_texts_at_a_time():
+    texts = pa.array(["plain words " * 400] * 1000)
+    tracemalloc.start()
+    assert secret_scan._steps(texts).to_pylist() == [[]] * 1000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < texts.nbytes / 2
