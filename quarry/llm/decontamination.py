@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import one_by_one
 from quarry.llm.word_hashes import PUNCTUATION, WordHasher, mix
 from quarry.runtime import read_table, ship_package
 
@@ -125,7 +126,7 @@ def _finder(index) -> Column:
         hasher = WordHasher(PUNCTUATION)
         kind = pa.list_(pa.struct([(name, pa.int64()) for name in _FIELDS]))
         for part in texts:
-            yield pa.array([index.value.find(text_words(hasher, t)) for t in part.to_pylist()], kind)
+            yield pa.array([index.value.find(text_words(hasher, t)) for t in one_by_one(part)], kind)
 
     return find.asNondeterministic()(F.col("text").cast("string"))
 

@@ -123,6 +123,8 @@ class TextEncoder:
             part = texts[low:high]
             yield from self._encode_together(part) if self._by_word else self._encode(part.to_pylist())
             low = high
+        # The worker may do other work next; the words' columns take several times their texts.
+        pa.default_memory_pool().release_unused()
 
 
 def _spelled(word: str) -> str:

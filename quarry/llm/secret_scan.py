@@ -16,13 +16,14 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import one_by_one
 from quarry.runtime import read_table, ship_package
 
 ASSIGNMENT = re.compile(
@@ -95,14 +96,8 @@ def _step(chance: float) -> int:
     return int(-STEPS * math.log10(max(chance, 1e-300)))
 
 
-def _one_by_one(texts: pa.Array) -> Iterator[str | None]:
-    """The texts as Python strings, of which few exist at a time."""
-    for low in range(0, len(texts), 256):
-        yield from texts[low : low + 256].to_pylist()
-
-
 def _steps(texts: pa.Array) -> pa.Array:
-    rows = ([_step(p) for _, _, p in random_tokens(t, base_spans(t))] if t else [] for t in _one_by_one(texts))
+    rows = ([_step(p) for _, _, p in random_tokens(t, base_spans(t))] if t else [] for t in one_by_one(texts))
     return pa.array(list(rows), pa.list_(pa.int32()))
 
 
@@ -139,7 +134,7 @@ def secret_finder(threshold: int) -> Column:
 
     def find(texts: pa.Array) -> pa.Array:
         rows = []
-        for text in _one_by_one(texts):
+        for text in one_by_one(texts):
             spans = all_spans(text or "", threshold)
             base = [s for s in spans if s[1] < 3]
             counts = [sum(kind == k for _, kind, _ in base) for k in range(3)]
@@ -163,21 +158,33 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", secret_finder(discovery_threshold(documents)).alias("found")).select("doc_id", "found.*")
 
 
+def _redacted(text: str | None, threshold: int, mark: str) -> str | None:
+    """The text with ``mark`` for its secrets; None if it has none."""
+    parts, at = [], 0
+    for start, _, end in all_spans(text or "", threshold):
+        if end > at:
+            parts += [text[at:start], mark] if start >= at else []
+            at = end
+    return "".join([*parts, text[at:]]) if parts else None
+
+
+def redact_texts(texts: pa.Array, threshold: int, mark: str) -> pa.Array:
+    """Replace secrets in a batch; one without any is returned as it is, not copied."""
+    changed, new = np.zeros(len(texts), bool), []
+    for i, text in enumerate(one_by_one(texts)):
+        redacted = _redacted(text, threshold, mark)
+        if redacted is not None:
+            changed[i] = True
+            new.append(redacted)
+    return pc.replace_with_mask(texts, pa.array(changed), pa.array(new, texts.type)) if new else texts
+
+
 def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Replace every secret in ``text`` by ``mark``; other columns, and null texts, stay as they are."""
     threshold = discovery_threshold(documents)
 
-    def redacted(text: str | None) -> str | None:
-        parts, at = [], 0
-        for start, _, end in all_spans(text or "", threshold):
-            if end > at:
-                parts += [text[at:start], mark] if start >= at else []
-                at = end
-        return "".join([*parts, text[at:]]) if parts else text
-
     def redact(texts: pa.Array) -> pa.Array:
-        parts = [texts[low : low + 256] for low in range(0, len(texts), 256)]
-        return pa.concat_arrays([pa.array(map(redacted, p.to_pylist()), pa.string()) for p in parts or [texts]])
+        return redact_texts(texts, threshold, mark)
 
     redact.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return documents.withColumn("text", F.arrow_udf(redact, "string")(F.col("text").cast("string")))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import one_by_one
 from quarry.llm.components import connected_components
 from quarry.llm.word_hashes import WordHasher, mix, shingles
 from quarry.operators.relational import bounded_broadcast
@@ -39,7 +40,7 @@ def _sign(batches: Iterator[pa.RecordBatch], separators: bytes, size: int, signe
     hasher = WordHasher(separators)
     for batch in batches:
         counts, sums, xors, signs = [], [], [], []
-        for text in batch.column(1).to_pylist():
+        for text in one_by_one(batch.column(1)):
             own = shingle_set(hasher, text, size)
             counts.append(len(own))
             sums.append(np.add.reduce(own))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import subprocess
+import sys
 import time
 import tracemalloc
 
@@ -311,3 +313,30 @@ def test_secret_scans_hold_few_texts_at_a_time():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < texts.nbytes / 2
+
+
+def test_redacting_copies_no_batch_without_secrets():
+    plain = pa.array(["plain words " * 400, None, ""] * 300)
+    kept = secret_scan.redact_texts(plain, 10**6, "[secret]")
+    assert kept.equals(plain) and kept.buffers()[2].address == plain.buffers()[2].address
+    mixed = pa.array(["a", None, 'password: "abcdefgh" b', ""])
+    assert secret_scan.redact_texts(mixed, 10**6, "[secret]").to_pylist() == ["a", None, '[secret]" b', ""]
+
+
+def test_memory_of_encoded_texts_is_given_back():
+    script = """if True:
+        import random, re
+        import pyarrow as pa
+        from quarry.llm.encoding import text_encoder, tokenizer_path
+        held = lambda: int(re.search(r"Pss_Anon:\\s+(\\d+)", open("/proc/self/smaps_rollup").read())[1]) / 1024
+        encoder = text_encoder(open(tokenizer_path("byte_bpe_50k.json")).read())
+        words = ["".join(random.choices("abcdefgh", k=6)) for _ in range(3000)]
+        texts = pa.array([" ".join(random.choices(words, k=600)) for _ in range(4000)])
+        list(encoder.encode(texts[:10]))
+        before = held()
+        for ids in encoder.encode(texts):
+            pass
+        print(held() - before)
+    """
+    grown = float(subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, check=True).stdout)
+    assert grown < 60
