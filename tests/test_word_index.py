@@ -7,6 +7,7 @@ from collections import Counter
 
 from quarry.operators.inverted_index import look_up, read_index, write_index
 from quarry.operators.text import collocations, neighbour_pairs, normalized_tokens
+from quarry.plans import text, topics
 from quarry.plans.topics import group_files
 from quarry.runtime import ship_package
 
@@ -79,3 +80,21 @@ def test_files_on_one_subject_come_together(spark):
     assert [len({topics[f"file{i}"] for i in range(s, 30, 3)}) for s in range(3)] == [1, 1, 1]
     assert len(set(topics.values())) == 3
     assert all(r.files == 10 and all(t.startswith(f"s{int(r.source_file[4:]) % 3}x") for t in r.terms) for r in got if r.topic is not None)
+
+
+def test_larger_corpora_are_grouped_in_more_tasks(spark, tmp_path, monkeypatch):
+    rows = [(i, f"file{i % 4}", i, f"word{i % 7} word{i % 4}") for i in range(40)]
+    spark.createDataFrame(rows, "line_id long, source_file string, line_no long, line string").write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    setting, seen = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(setting)
+
+    def grouped(counts):
+        seen.append(int(spark.conf.get(setting)))
+        return counts
+
+    monkeypatch.setattr(topics, "group_files", grouped)
+    topics.file_topic_groups(spark, str(tmp_path))
+    monkeypatch.setattr(text, "TASK_BYTES", 50)
+    topics.file_topic_groups(spark, str(tmp_path))
+    assert seen[0] == int(before) < seen[1]
+    assert spark.conf.get(setting) == before
