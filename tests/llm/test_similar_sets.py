@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from quarry.llm import components
 from quarry.llm.components import connected_components
 from quarry.llm.minhash import near_duplicates
 from quarry.llm.ngram_join import PartitionSigner, ngram_jaccard_join
@@ -101,3 +102,14 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).selectExpr("id", "id + 1").union(spark.createDataFrame([(900, 800)], "a long, b long"))
     got = {r.id: r.component_id for r in connected_components(links).collect()}
     assert got == dict.fromkeys(range(1, 201), 1) | {800: 800, 900: 800}
+
+
+def test_components_that_are_stars_need_no_round(spark, monkeypatch):
+    def refuse(edges):
+        raise AssertionError("a round ran")
+
+    monkeypatch.setattr(components, "_small_star", refuse)
+    links = spark.createDataFrame([(5, 1), (1, 7), (9, 1), (3, 2), (2, 3), (4, 4), (None, 1)], "a long, b long")
+    got = sorted((r.id, r.component_id) for r in components.connected_components(links).collect())
+    assert got == [(1, 1), (2, 2), (3, 2), (5, 1), (7, 1), (9, 1)]
+    assert not components.connected_components(links.limit(0)).count()
