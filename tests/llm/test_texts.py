@@ -339,4 +339,4 @@ def test_memory_of_encoded_texts_is_given_back():
         print(held() - before)
     """
     grown = float(subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, check=True).stdout)
-    assert grown < 60
+    assert grown < 20
