Word sets of tweets: search larger sets only where pairs allow them

Symptom: tweet_word_sets spent three quarters of its time in FP-growth trees and normalised every tweet twice.
Evidence: On 303,000 tweets the two tree stages took 66 of 89 task seconds, and the plan held two ArrowEvalPython nodes, one for a filter pushed below the projection.
Fix: Words and pairs are counted directly; FP-growth sees only words with two frequent partners in their text. Words are normalised once, which also serves inverted_index and word_collocations.
Effect: at 1 GB of input CPU 1886 -> 585 s, shuffle 0.46 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 0.99 GB, longest task 90 -> 15 s, peak JVM execution memory of a task 217 -> 50 MB; at 6 GB of input CPU 15985 -> 2128 s, shuffle 2.77 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 18.45 -> 6.67 GB, longest task 488 -> 28 s, peak JVM execution memory of a task 756 -> 168 MB; with hot keys, at 1 GB of input CPU 1847 -> 562 s, shuffle 0.46 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 0.99 GB, longest task 92 -> 13 s, peak JVM execution memory of a task 217 -> 50 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.text import space_tokens, whitespace_tokens
 from quarry.operators.ranking import top_k, top_k_per_group
-from quarry.runtime import ship_package
+from quarry.runtime import ship_package, with_fields_once
 
 WHITESPACE = "whitespace"
 SPACE = "space"
@@ -140,8 +140,8 @@ def normalized_tokens(text_col: str = "line") -> Column:
 def with_normalized_tokens(lines: DataFrame, keep: Sequence[str], text_col: str = "line") -> DataFrame:
     """``keep...`` and ``words``, the normalised tokens; lines without any token are left out."""
     ship_package(lines.sparkSession)
-    words = lines.where(F.col(text_col).isNotNull()).select(*keep, normalized_tokens(text_col).alias("words"))
-    return words.where(F.size("words") > 0)
+    words = with_fields_once(lines.where(F.col(text_col).isNotNull()), {"words": normalized_tokens(text_col)})
+    return words.select(*keep, "words").where(F.size("words") > 0)
 
 
 def neighbour_pairs(lines: DataFrame, text_col: str = "line") -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import hashtags, whitespace_tokens
@@ -348,16 +348,40 @@ def word_sets(texts: DataFrame, least: int = 2, percent: float = 1.0) -> DataFra
 
     A set is returned if ``least`` texts and ``percent`` % of all texts with a word hold
     it whole; its words ascend, joined by spaces. Order, repeats and empty words
-    of a text don't count. Texts are cut to their frequent words and dealt by them.
+    of a text don't count.
+
+    Words and pairs are counted directly. In a larger set every two words are a frequent
+    pair, so only words with two such partners in their text are searched for larger
+    sets. Frequent words and pairs are lists in the plan: each takes ``percent`` % of the
+    texts, so longer texts make them more, but more texts don't.
     """
-    distinct = texts.select(F.array_distinct(F.filter("words", lambda w: w != "")).alias("items")).where(F.size("items") > 0)
-    distinct = cut_lineage(distinct)
-    total = distinct.count()
-    needed = max(least, math.ceil(total * percent / 100))
+
+    def stored(items: Column, texts: DataFrame, size: int) -> DataFrame:
+        # A filter before the checkpoint would compute the items twice.
+        return cut_lineage(texts.select(items.alias("items"))).where(F.size("items") >= size)
+
+    def frequent(sets: DataFrame) -> DataFrame:
+        counts = sets.groupBy(*sets.columns).agg(F.count("*").alias("freq")).where(F.col("freq") >= needed)
+        return cut_lineage(counts.select(F.array(*sets.columns).alias("items"), "freq"))
+
+    distinct = stored(F.array_distinct(F.filter("words", lambda w: w != "")), texts, 1)
+    needed = max(least, math.ceil(distinct.count() * percent / 100))
+    words = frequent(distinct.select(F.explode("items").alias("word")))
+    known = [row["items"][0] for row in words.collect()]
+    cut = stored(F.array_sort(F.filter("items", lambda w: w.isin(known))), distinct, 2)
+
+    later = F.slice("items", F.col("i") + 2, F.size("items"))
+    pairs = frequent(cut.select("items", F.posexplode("items").alias("i", "a")).select("a", F.explode(later).alias("b")))
+    linked = [" ".join(row["items"]) for row in pairs.collect()]
+
+    def partners(word: Column) -> Column:
+        return F.filter("items", lambda w: F.concat_ws(" ", F.least(word, w), F.greatest(word, w)).isin(linked))
+
+    cut = stored(F.filter("items", lambda w: F.size(partners(w)) > 1), cut, 3)
     # Half a text below the bound, so that rounding the share back to a number can't pass it.
-    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / max(total, 1))).fit(distinct).freqItemsets
-    words = F.array_join(F.array_sort("items"), " ").alias("words")
-    return found.where(F.col("freq") >= needed).select(words, F.size("items").alias("size"), F.col("freq").alias("cnt"))
+    larger = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / max(cut.count(), 1))).fit(cut).freqItemsets
+    found = words.union(pairs).union(larger.where((F.col("freq") >= needed) & (F.size("items") > 2)))
+    return found.select(F.array_join(F.array_sort("items"), " ").alias("words"), F.size("items").alias("size"), F.col("freq").alias("cnt"))
 
 
 def tweet_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as g
 from quarry.operators.spelling import nearest_known
+from quarry.operators.text import with_normalized_tokens
 from quarry.plans import graph, text, tweets
 from quarry.plans.iteration import pagerank, prepare_weights
 from quarry.runtime import cut_lineage
@@ -56,6 +57,13 @@ def test_word_counts_stay_in_the_jvm_and_prune_columns(spark, sf_small):
     assert "partial_count" in plan
 
 
+def test_words_of_a_line_are_normalised_once(spark):
+    lines = spark.createDataFrame([(1, "Été")], "line_id long, line string")
+    words = with_normalized_tokens(lines, ["line_id"])
+    assert plan_of(words).count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in words.collect()] == [(1, ["été"])]
+
+
 def test_city_lookup_is_broadcast(spark, sf_small):
     with conf(spark, **{"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(tweets.tweets_per_state(spark, sf_small))

@@ -33,6 +33,28 @@ def test_word_sets_of_few_texts(spark):
     assert [tuple(r) for r in tweets.word_sets(frame(["a"], ["a", "b"])).collect()] == [("a", 1, 2)]
 
 
+def test_odd_words_and_texts_of_word_sets(spark):
+    texts = [["b c", "a", None], ["a", "b c", "b c"], ["a b", "c"], ["c", "a b", ""], None, [None]]
+    got = tweets.word_sets(spark.createDataFrame([(t,) for t in texts], "words array<string>")).collect()
+    assert sorted(map(tuple, got)) == [("a", 1, 2), ("a b", 1, 2), ("a b c", 2, 2), ("a b c", 2, 2), ("b c", 1, 2), ("c", 1, 2)]
+
+
+def test_larger_word_sets_are_searched_in_texts_that_can_hold_them(spark, monkeypatch):
+    """Only three texts hold three words that are frequent pairs with each other."""
+    searched = []
+
+    class Search(tweets.FPGrowth):
+        def fit(self, dataset):
+            searched.extend(sorted(row["items"]) for row in dataset.collect())
+            return super().fit(dataset)
+
+    monkeypatch.setattr(tweets, "FPGrowth", Search)
+    texts = [list("abcx"), list("abcy"), list("abcx"), list("ab"), list("dey"), list("de"), ["z"]]
+    got = {r.words: r.cnt for r in tweets.word_sets(spark.createDataFrame([(t,) for t in texts], "words array<string>")).collect()}
+    assert searched == [list("abcx"), list("abc"), list("abcx")]
+    assert got["a b c"] == 3 and got["a b c x"] == 2 and got["a b"] == 4 and got["d e"] == 2
+
+
 def test_word_sets_of_a_feed(spark, odd_dir):
     rows = tweets.tweet_word_sets(spark, odd_dir).collect()
     sets = {frozenset(r.words.split(" ")): r.tweets for r in rows}
