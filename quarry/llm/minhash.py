@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.similar_sets import similar_documents
+from quarry.llm.similar_sets import MARKS, set_marks, similar_documents
 from quarry.llm.word_hashes import PUNCTUATION, WordHasher, mix, shingles
 from quarry.operators.relational import bounded_broadcast
 from quarry.runtime import cut_lineage, read_table, ship_package, work_path
@@ -47,11 +47,12 @@ class Fingerprinter:
     def __init__(self):
         self._hasher = WordHasher(PUNCTUATION)
 
-    def __call__(self, text: str) -> np.ndarray:
-        own = shingles(self._hasher.words(text), WORDS)
+    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The text's shingles and its fingerprint."""
+        own = hashed = shingles(self._hasher.words(text), WORDS)
         if not len(own):  # a text without words is its own only shingle
-            own = np.frombuffer(hashlib.sha256(text.encode("utf-8", "replace")).digest()[:8], np.uint64)
-        return mix(smallest_hashes(own)).astype(">u2")
+            hashed = np.frombuffer(hashlib.sha256(text.encode("utf-8", "replace")).digest()[:8], np.uint64)
+        return own, mix(smallest_hashes(hashed)).astype(">u2")
 
 
 def sign_bands(own: np.ndarray) -> np.ndarray:
@@ -60,15 +61,15 @@ def sign_bands(own: np.ndarray) -> np.ndarray:
     return mix((rows * _FACTORS[: rows.shape[1]]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
-def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 80, signed: DataFrame | None = None) -> DataFrame:
     """Group documents whose five-word shingle sets have a similarity of ``percent`` % or more.
 
     Documents that agree in a whole band are candidates; each is verified by its
     exact similarity. At 80 % a pair is missed with a probability below 1e-7.
-    For columns, nulls and repeated rows see
+    For columns, nulls, repeated rows and ``signed`` see
     :func:`quarry.llm.similar_sets.similar_documents`.
     """
-    return similar_documents(documents, sign_bands, percent, WORDS, PUNCTUATION)
+    return similar_documents(documents, sign_bands, percent, WORDS, PUNCTUATION, signed)
 
 
 def edit(text: str, following: str) -> str:
@@ -81,7 +82,11 @@ _ROW = (
     "doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
     "near_edited double, near_next double"
 )
-_PLACED = f"{_ROW}, part long, place string, text string"
+_MARKED_ROW = f"{_ROW}, {MARKS}"
+#: Signatures of the bands of a fingerprint, which has enough bits of each band.
+_BAND_BYTES = 2 * HASHES // BANDS
+_SIGNATURES = f"transform(sequence(0, {BANDS - 1}), band -> xxhash64(band, substring(fingerprint, {_BAND_BYTES} * band + 1, {_BAND_BYTES})))"
+_PLACED = f"{_MARKED_ROW}, part long, place string, text string"
 _KINDS = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64()}
 
 
@@ -89,9 +94,16 @@ def _schema(columns: str) -> pa.Schema:
     return pa.schema([(name, _KINDS[kind]) for name, kind in (c.split() for c in columns.split(", "))])
 
 
-def _row(doc_id: int | None, text: str, own: np.ndarray, following: str, after: np.ndarray, fingerprint: Fingerprinter) -> dict:
+def _names(columns: str) -> list[str]:
+    return [c.split()[0] for c in columns.split(", ")]
+
+
+def _row(
+    doc_id: int | None, text: str, hashed: tuple[np.ndarray, np.ndarray], following: str, after: np.ndarray, fingerprint: Fingerprinter
+) -> dict:
     edited = edit(text, following)
-    changed = fingerprint(edited)
+    _, changed = fingerprint(edited)
+    words, own = hashed
     return {
         "doc_id": doc_id,
         "n_chars": len(text),
@@ -100,6 +112,7 @@ def _row(doc_id: int | None, text: str, own: np.ndarray, following: str, after:
         "edited_fingerprint": changed.tobytes(),
         "near_edited": float((own == changed).mean()),
         "near_next": float((own == after).mean()),
+        **dict(zip(_names(MARKS), set_marks(np.unique(words)), strict=True)),
     }
 
 
@@ -114,7 +127,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if before is None:
                 rows.append({"part": part, "place": "first", "doc_id": doc_id, "text": text})
             else:
-                rows.append(_row(*before, text, own, fingerprint))
+                rows.append(_row(*before, text, own[1], fingerprint))
             before = (doc_id, text, own)
         yield pa.RecordBatch.from_pylist(rows, schema)
     if before:
@@ -125,13 +138,13 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     fingerprint = Fingerprinter()
     for batch in batches:
         rows = [
-            _row(doc_id, text, fingerprint(text), following, fingerprint(following), fingerprint)
+            _row(doc_id, text, fingerprint(text), following, fingerprint(following)[1], fingerprint)
             for doc_id, text, following in zip(*(c.to_pylist() for c in batch.columns), strict=True)
         ]
-        yield pa.RecordBatch.from_pylist(rows, _schema(_ROW))
+        yield pa.RecordBatch.from_pylist(rows, _schema(_MARKED_ROW))
 
 
-def fingerprint_documents(documents: DataFrame) -> DataFrame:
+def fingerprint_documents(documents: DataFrame, signed: bool = False) -> DataFrame:
     """Fingerprint each text, and the text that results from joining it to the next document.
 
     The next document is the one with the next larger doc_id, the first one after
@@ -139,7 +152,9 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     (code points), edited_sha256, fingerprint, edited_fingerprint, and as
     near_edited and near_next how alike the fingerprint is to the edited text's
     and to the next document's. Null texts are empty, a null doc_id comes first,
-    and rows that repeat a doc_id follow each other by their text's hash.
+    and rows that repeat a doc_id follow each other by their text's hash. With
+    ``signed``, the columns that :func:`with_likeness` would hash the texts for
+    again are added.
 
     Texts are shuffled once, into sorted parts. Only the first and last row of
     each part meet those of its neighbours.
@@ -166,11 +181,12 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
         .join(parts, "part")
         .join(firsts.select(F.col("part").alias("next_part"), F.col("text").alias("following")), "next_part")
         .select("doc_id", "text", "following")
-        .mapInArrow(_finish, _ROW)
+        .mapInArrow(_finish, _MARKED_ROW)
     )
+    finished = rows.where("place is null").select(_names(_MARKED_ROW)).union(cut_lineage(seams) if signed else seams)
     columns = [c.split() for c in _ROW.split(", ")]
-    finished = rows.where("place is null").select(*[name for name, _ in columns]).union(seams)
-    return finished.select(*[F.lower(F.hex(name)).alias(name) if kind == "binary" else name for name, kind in columns])
+    extra = [*_names(MARKS), F.expr(_SIGNATURES).alias("signatures")] if signed else []
+    return finished.select(*[F.lower(F.hex(name)).alias(name) if kind == "binary" else name for name, kind in columns], *extra)
 
 
 def with_likeness(fingerprints: DataFrame, documents: DataFrame) -> DataFrame:
@@ -182,14 +198,20 @@ def with_likeness(fingerprints: DataFrame, documents: DataFrame) -> DataFrame:
     shingles and no links, but like_id leads to the first equal text, with a
     similarity of 1. Without an earlier near duplicate both are null. Rows that
     repeat a doc_id stand for one document; a null doc_id is like nothing.
+    Signed fingerprints save hashing the texts again; the columns for it are left out.
     """
+    signed = None
+    if "signatures" in fingerprints.columns:
+        extra = [*_names(MARKS), "signatures"]
+        signed = fingerprints.select("doc_id", *extra)
+        fingerprints = fingerprints.drop(*extra)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     plain = documents.where("doc_id is not null").where(text.rlike(_WORDLESS))
     plain = plain.select(F.col("doc_id").cast("long").alias("doc_id"), F.sha2(text, 256).alias("digest"))
     first = plain.groupBy("digest").agg(F.min("doc_id").alias("like_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     equal = plain.join(bounded_broadcast(cut_lineage(first)), "digest").where("doc_id != like_id")
     equal = equal.select("doc_id", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"), "like_id", F.lit(1.0).alias("similarity"))
-    near = near_duplicates(documents).where("n_links > 0 and doc_id is not null").select(equal.columns)
+    near = near_duplicates(documents, signed=signed).where("n_links > 0 and doc_id is not null").select(equal.columns)
     most_alike = F.max(F.struct("similarity", (-F.col("like_id")).alias("before"))).alias("like")
     found = near.union(equal).groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.max("n_links").alias("n_links"), most_alike)
     return fingerprints.join(bounded_broadcast(cut_lineage(found)), "doc_id", "left").select(
@@ -204,4 +226,4 @@ def with_likeness(fingerprints: DataFrame, documents: DataFrame) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all ``documents`` and of their edited texts, each with its near duplicates."""
     documents = read_table(spark, data_dir, "documents")
-    return with_likeness(fingerprint_documents(documents), documents)
+    return with_likeness(fingerprint_documents(documents, signed=True), documents)

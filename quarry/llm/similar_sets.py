@@ -28,6 +28,9 @@ from quarry.runtime import cut_lineage, ship_package, work_path
 #: Distinct sets, and shingles, that one block of a group holds on average.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1_000_000
 
+#: What :func:`set_marks` returns.
+MARKS = "n_shingles long, set_sum long, set_xor long"
+
 Signer = Callable[[np.ndarray], np.ndarray]
 
 
@@ -36,26 +39,25 @@ def shingle_set(hasher: WordHasher, text: str | None, size: int) -> np.ndarray:
     return np.unique(shingles(hasher.words(text), size))
 
 
+def set_marks(own: np.ndarray) -> tuple[int, int, int]:
+    """Size, sum and combined hash of a shingle set; sets that agree in all three count as equal."""
+    total, combined = np.array([np.add.reduce(own), np.bitwise_xor.reduce(mix(own))], np.uint64).view(np.int64).tolist()
+    return len(own), total, combined
+
+
 def _sign(batches: Iterator[pa.RecordBatch], separators: bytes, size: int, signer: Signer) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher(separators)
     for batch in batches:
-        counts, sums, xors, signs = [], [], [], []
+        marks, signs = [], []
         for text in one_by_one(batch.column(1)):
             own = shingle_set(hasher, text, size)
-            counts.append(len(own))
-            sums.append(np.add.reduce(own))
-            xors.append(np.bitwise_xor.reduce(mix(own)))
+            marks.append(set_marks(own))
             signs.append(signer(own) if len(own) else own)
         ends = np.cumsum([0, *map(len, signs)], dtype=np.int32)
         flat = np.concatenate([*signs, np.empty(0, np.uint64)]).view(np.int64)
+        columns = np.array(marks, np.int64).reshape(-1, 3).T
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0),
-                pa.array(counts, pa.int64()),
-                pa.array(np.array(sums, np.uint64).view(np.int64)),
-                pa.array(np.array(xors, np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
-            ],
+            [batch.column(0), *[pa.array(column) for column in columns], pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
             ["doc_id", "n_shingles", "set_sum", "set_xor", "signatures"],
         )
 
@@ -155,7 +157,7 @@ def _compare(batches: Iterator[pa.RecordBatch], separators: bytes, size: int, pe
 
 
 def similar_documents(
-    documents: DataFrame, signer: Signer, percent: int, size: int, separators: bytes
+    documents: DataFrame, signer: Signer, percent: int, size: int, separators: bytes, signed: DataFrame | None = None
 ) -> DataFrame:
     """Group documents by links between similar shingle sets.
 
@@ -170,16 +172,18 @@ def similar_documents(
     Null and empty texts have no shingles and no links. Rows that repeat a
     doc_id stand for one document with several texts. A null doc_id links with
     nothing and has a null component_id.
+
+    ``signed`` has doc_id, the columns MARKS and the array signatures for every row of
+    ``documents``, if the caller has hashed the texts already; otherwise it is made here.
     """
     spark = documents.sparkSession
     ship_package(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    path = work_path(spark, "shingle-sets")
-    texts.mapInArrow(
-        partial(_sign, separators=separators, size=size, signer=signer),
-        "doc_id long, n_shingles long, set_sum long, set_xor long, signatures array<long>",
-    ).write.parquet(path)
-    signed = spark.read.parquet(path)
+    if signed is None:
+        path = work_path(spark, "shingle-sets")
+        sign = partial(_sign, separators=separators, size=size, signer=signer)
+        texts.mapInArrow(sign, f"doc_id long, {MARKS}, signatures array<long>").write.parquet(path)
+        signed = spark.read.parquet(path)
 
     # One document stands for each distinct set; only its signatures are looked at.
     same = ["n_shingles", "set_sum", "set_xor"]

@@ -7,6 +7,8 @@ end at a word's end, so memory stays bounded for very long texts.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
 #: White space that separates words in the plain split.
@@ -73,6 +75,11 @@ class WordHasher:
         return mix(sums * self._down[starts])
 
 
+@cache
+def _place_factors(size: int) -> np.ndarray:
+    return _powers(0xD6E8FEB86659FD93, size + 1)[1 : size + 1]
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` words; a shorter text is one run of all its words."""
     size = min(size, len(words))
@@ -80,6 +87,6 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
         return words
     last = len(words) - size + 1
     total = np.full(last, size, np.uint64)
-    for i, factor in enumerate(_powers(0xD6E8FEB86659FD93, size + 1)[1 : size + 1]):
+    for i, factor in enumerate(_place_factors(size)):
         total += words[i : i + last] * factor
     return mix(total)

@@ -9,12 +9,13 @@ import subprocess
 import sys
 import time
 import tracemalloc
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, language_id, license_scan, main_text, minhash, secret_scan, warc
+from quarry.llm import decontamination, language_id, license_scan, main_text, minhash, secret_scan, similar_sets, warc
 from tests.llm.test_similar_sets import brute_force, near_copies
 
 RANDOM_TOKEN = "q7Zt0LxW3mVb9RkPf2HsYd8NcJ5gUa1E"
@@ -239,6 +240,17 @@ def test_fingerprints_come_with_all_near_duplicates(spark):
         assert (got[i].like_id, got[i].similarity) == (like, pytest.approx(best) if best >= 0.8 else None)
 
 
+def test_signed_fingerprints_save_hashing_texts_again(spark, tmp_path, monkeypatch):
+    rows = [r[:2] for r in near_copies()] + [(None, "a b c d e f"), (1, "twice"), (10**6, None), (10**6 + 1, " ?! "), (10**6 + 2, " ?! ")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    plain = minhash.with_likeness(minhash.fingerprint_documents(table), table)
+    expected = Counter(map(tuple, plain.collect()))
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(similar_sets, "_sign", None)
+    got = minhash.document_fingerprints(spark, str(tmp_path))
+    assert got.columns == plain.columns and Counter(map(tuple, got.collect())) == expected
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p><p>no";</script></head><body class="post">
 <nav><ul><li><a href="/">Home</a><li>News</ul></nav><div class="cookie-notice">We use cookies on this site to improve it for you.</div>
 <article><h1>Head &amp; line</h1><p>First <b>para</b>graph<p>a&nbsp;&lt; b.<br>Next</article>
